@@ -69,12 +69,13 @@ def drop_blank_columns(df: DataFrame, protect=(), prof: Profile | None = None) -
     return df.select(*keep)
 
 
-def narrow_timestamps(df: DataFrame, prof: Profile | None = None) -> DataFrame:
-    """Turn timestamp columns whose every non-null value is midnight into dates."""
+def narrow_timestamps(df: DataFrame, prof: Profile | None = None, never=()) -> DataFrame:
+    """Turn timestamp columns whose every non-null value is midnight into dates
+    (except the columns in ``never``)."""
     prof = prof or profile(df)
     cols = []
     for f in df.schema.fields:
-        if _is_timestamp(f) and prof.non_midnight.get(f.name, 1) == 0:
+        if _is_timestamp(f) and f.name not in never and prof.non_midnight.get(f.name, 1) == 0:
             cols.append(F.to_date(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
@@ -90,13 +91,13 @@ def null_sentinels(df: DataFrame, markers=EXACT_MARKERS) -> DataFrame:
 
 
 def clean_release(df: DataFrame, protect=(), null_exact_markers: bool = True,
-                  keep_times=()) -> DataFrame:
+                  never_narrow=()) -> DataFrame:
     """Drop uninformative columns and narrow all-midnight timestamps with one profiling job,
-    then (optionally) null the exact markers.  ``keep_times`` are copied under
-    ``<name>_time`` before narrowing so that both forms can be published."""
+    then (optionally) null the exact markers.  ``protect`` columns are never dropped and
+    ``never_narrow`` columns stay timestamps."""
     prof = profile(df)
     out = drop_blank_columns(df, protect, prof)
-    out = narrow_timestamps(out, prof)
+    out = narrow_timestamps(out, prof, never_narrow)
     if null_exact_markers:
         out = null_sentinels(out)
     return out
