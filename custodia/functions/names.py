@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Letters that do not decompose into an ASCII base letter, with their plain spelling.
 _SPECIAL_LETTERS = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ø": "o", "Ø": "O",
@@ -31,7 +32,7 @@ def snake_case(name: str | None) -> str | None:
     return text
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def snake_case_col(names: pd.Series) -> pd.Series:
     """Vectorised :func:`snake_case` for header cells."""
     return names.map(snake_case)

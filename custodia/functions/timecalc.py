@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +20,17 @@ def hours_between(start: Column, end: Column) -> Column:
 
 
 def ts_literal(value: str) -> Column:
-    """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.lit(dt.datetime.fromisoformat(value))
+    """A ``timestamp_ntz`` literal from ``yyyy-MM-dd HH:mm:ss`` text (no time zone involved)."""
+    return F.lit(value).cast("timestamp_ntz")
+
+
+# Origin of the time buckets used to spread a person's rows over tasks.
+EPOCH = "1970-01-01 00:00:00"
+
+
+def micros_since_epoch(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 wall clock; independent of the session time zone."""
+    return micros_between(ts_literal(EPOCH), c)
 
 
 def is_midnight(c: Column) -> Column:

@@ -22,7 +22,7 @@ def parse_month_day_year(month_day: Column, year: Column | None = None) -> Colum
     day = F.regexp_extract(text, pattern, 2)
     yr = F.regexp_extract(text, pattern, 3)
     cleaned = F.concat_ws(" ", month, day, yr)
-    return F.when(text.rlike(pattern), F.try_to_date(cleaned, F.lit("MMM d yyyy")))
+    return F.when(text.rlike(pattern), F.try_to_date(cleaned, "MMM d yyyy"))
 
 
 def parse_slash_date(text: Column) -> Column:
@@ -39,7 +39,7 @@ def parse_slash_date(text: Column) -> Column:
             F.concat_ws("-", F.regexp_extract(s, pattern, 3),
                         F.lpad(F.regexp_extract(s, pattern, 1), 2, "0"),
                         F.lpad(F.regexp_extract(s, pattern, 2), 2, "0")),
-            F.lit("yyyy-MM-dd"),
+            "yyyy-MM-dd",
         ),
     )
 

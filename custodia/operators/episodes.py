@@ -9,19 +9,15 @@ result is exact whatever the bucket width.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custodia.functions.timecalc import MICROS_PER_HOUR, micros_between
+from custodia.functions.timecalc import MICROS_PER_HOUR, micros_between, micros_since_epoch
 from custodia.operators.grouping import with_group_aggs
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
 
 def _bucket(ts: Column, bucket_micros: int) -> Column:
-    return F.floor(micros_between(F.lit(_EPOCH), ts) / F.lit(bucket_micros))
+    return F.floor(micros_since_epoch(ts) / F.lit(bucket_micros))
 
 
 def neighbour_times(df: DataFrame, key: str, ts: str, order: list[Column],

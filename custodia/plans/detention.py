@@ -363,3 +363,43 @@ def distinct_persons_per_facility(spark: SparkSession, root: str) -> DataFrame:
     s = s.where(F.col(PERSON).isNotNull())
     return s.groupBy("detention_facility_code", month_start(F.col("book_in_date_time")).alias("month")).agg(
         F.approx_count_distinct(PERSON, 0.01).alias("persons"), F.count(F.lit(1)).alias("n_stints"))
+
+
+# ---------------------------------------------------------------- older (legacy) rules
+
+LEGACY_CENSOR_AT = "2025-07-28 23:59:59"
+
+
+def with_lowest_bond_survivor(stints: DataFrame, person: str = PERSON, out: str = "likely_duplicate") -> DataFrame:
+    """Older rule, per (person, stint_ID): the survivor is the last row holding the lowest
+    non-null initial bond, or the last row when no bond is recorded; the others are flagged.
+    Null for an unknown person.
+
+    One aggregate picks the survivor: rows are compared by (negated bond, nulls lowest) and
+    then by stint order, so the maximum is the last row with the lowest bond.
+    """
+    order = [F.col(c) for c in (person, "book_in_date_time", "detention_facility_code", *PROVENANCE)] + [F.col(ROW_ID)]
+    key = F.struct((-F.col("initial_bond_set_amount")).alias("b"), order_struct(*order).alias("o"))
+    known = stints.where(F.col(person).isNotNull())
+    kept = known.groupBy(person, "stint_ID").agg(F.max_by(ROW_ID, key).alias(ROW_ID)).select(
+        ROW_ID, F.lit(True).alias("_kept"))
+    joined = stints.join(kept, ROW_ID, "left")
+    return joined.withColumn(out, F.when(F.col(person).isNotNull(), F.col("_kept").isNull())).drop("_kept")
+
+
+def build_legacy_stints(spark: SparkSession, root: str) -> DataFrame:
+    """Stints flagged by the older lowest-bond rule."""
+    s = with_lowest_bond_survivor(_raw_stints(spark, root))
+    return s.select("stint_ID", "likely_duplicate", *PROVENANCE)
+
+
+def build_legacy_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Older stay roll-up: lowest-bond survivors, facility code in the stint order, the last
+    stint's bond values, and the 2025-07-28 cut-off for ranking open stints."""
+    s = with_lowest_bond_survivor(_raw_stints(spark, root)).where(F.col("likely_duplicate") == F.lit(False))
+    s = s.drop("likely_duplicate").withColumnRenamed(PERSON, "unique_identifier")
+    return rollup_spells(
+        s, "stay_ID", "unique_identifier", "book_in_date_time", "book_out_date_time",
+        ["detention_facility_code", *PROVENANCE], stint_cols=STINT_FACTS, carry_exclude=STINT_ONLY,
+        censor_at=LEGACY_CENSOR_AT,
+    )
