@@ -34,9 +34,12 @@ def global_row_id(df: DataFrame, order: list[Column], out: str = "row_id", parti
         "_mid", "_part", "_base", "_offset")
 
 
-def assign_chunks(df: DataFrame, order: list[Column], rows: int = 1_000_000, label_prefix: str = "Sheet ") -> DataFrame:
-    """Cut ordered rows into numbered chunks of at most ``rows`` rows with a label."""
+def assign_chunks(df: DataFrame, order: list[Column], rows: int = 1_000_000, label_prefix: str = "Sheet ",
+                  keep_position: bool = False) -> DataFrame:
+    """Cut ordered rows into numbered chunks of at most ``rows`` rows with a label; with
+    ``keep_position`` the 1-based position is kept as ``_pos``."""
     numbered = global_row_id(df, order, "_pos")
     chunk = F.ceil(F.col("_pos") / F.lit(rows)).cast("int")
-    return numbered.withColumn("chunk", chunk).withColumn(
-        "sheet_label", F.concat(F.lit(label_prefix), F.col("chunk").cast("string"))).drop("_pos")
+    out = numbered.withColumn("chunk", chunk).withColumn(
+        "sheet_label", F.concat(F.lit(label_prefix), F.col("chunk").cast("string")))
+    return out if keep_position else out.drop("_pos")
