@@ -115,3 +115,122 @@ def build_legacy_arrests(spark: SparkSession, root: str) -> DataFrame:
                                    [F.col(c).asc_nulls_last() for c in PROVENANCE], hours=24.0)
     return flagged.select(F.col("anonymized_identifier").alias("unique_identifier"), "apprehension_date",
                           "duplicate_likely", *PROVENANCE)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations of the queries above over the raw tables, registered as views
+# under their table names; the tests compare each query with its SQL.
+
+ARREST_EPISODES_SQL = """
+WITH a AS (
+  SELECT anonymized_identifier AS uid, apprehension_date AS ts,
+         apprehension_method = 'ERO Reprocessed Arrest' AS rep,
+         file_original, sheet_original, row_original
+  FROM arrest_records
+), known AS (
+  SELECT *, lag(ts) OVER w AS prev_ts
+  FROM a WHERE uid IS NOT NULL
+  WINDOW w AS (PARTITION BY uid ORDER BY ts ASC NULLS LAST, rep ASC NULLS LAST, file_original ASC NULLS LAST,
+                                         sheet_original ASC NULLS LAST, row_original ASC NULLS LAST)
+), opened AS (
+  SELECT *, (prev_ts IS NULL OR ts IS NULL OR epoch_us(ts) - epoch_us(prev_ts) > 86400000000) AS opens
+  FROM known
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (
+           PARTITION BY uid ORDER BY ts ASC NULLS LAST, rep ASC NULLS LAST, file_original ASC NULLS LAST,
+                                      sheet_original ASC NULLS LAST, row_original ASC NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
+  FROM opened
+), sized AS (
+  SELECT *, count(*) OVER (PARTITION BY uid, ep) AS n FROM numbered
+)
+SELECT uid AS unique_identifier, ts AS apprehension_date, CAST(ep AS INTEGER) AS duplicate_episode_identifier,
+       opens AS duplicate_episode_first, n > 1 AS duplicate_likely, n > 1 AND NOT opens AS duplicate_drop_row,
+       file_original, sheet_original, row_original
+FROM sized
+UNION ALL
+SELECT NULL, ts, 1, TRUE, CAST(NULL AS BOOLEAN), FALSE, file_original, sheet_original, row_original
+FROM a WHERE uid IS NULL
+"""
+
+EPISODE_COUNTS_PER_PERSON_SQL = f"""
+WITH e AS ({ARREST_EPISODES_SQL})
+SELECT unique_identifier, count(*) AS n_records, count(DISTINCT duplicate_episode_identifier) AS n_episodes,
+       count(*) FILTER (WHERE duplicate_drop_row) AS n_repeats
+FROM e WHERE unique_identifier IS NOT NULL GROUP BY unique_identifier
+"""
+
+MONTHLY_ARRESTS_BY_PROGRAM_SQL = f"""
+WITH e AS ({ARREST_EPISODES_SQL}),
+r AS (SELECT e.*, a.apprehension_final_program FROM e JOIN arrest_records a
+      USING (file_original, sheet_original, row_original))
+SELECT CAST(date_trunc('month', apprehension_date) AS DATE) AS month, apprehension_final_program,
+       count(*) AS n_arrests, count(DISTINCT unique_identifier) AS n_persons
+FROM r WHERE NOT duplicate_drop_row AND apprehension_date IS NOT NULL
+GROUP BY ALL
+"""
+
+BUILD_LEGACY_ARRESTS_SQL = """
+WITH o AS (
+  SELECT anonymized_identifier AS uid, apprehension_date AS ts, file_original, sheet_original, row_original,
+         lag(apprehension_date) OVER w AS prev_ts, lead(apprehension_date) OVER w AS next_ts
+  FROM arrest_records
+  WINDOW w AS (PARTITION BY anonymized_identifier ORDER BY apprehension_date ASC NULLS LAST,
+               file_original, sheet_original, row_original)
+)
+SELECT uid AS unique_identifier, ts AS apprehension_date,
+       CASE WHEN uid IS NULL THEN NULL
+            ELSE coalesce(epoch_us(ts) - epoch_us(prev_ts) <= 86400000000, FALSE)
+              OR coalesce(epoch_us(next_ts) - epoch_us(ts) <= 86400000000, FALSE) END AS duplicate_likely,
+       file_original, sheet_original, row_original
+FROM o
+"""
+
+
+def _state_case(expr: str) -> str:
+    from custodia.functions.states import STATES
+    whens = " ".join(f"WHEN '{a}' THEN '{n.upper()}'" for a, n in STATES)
+    return f"CASE {expr} {whens} END"
+
+
+def _impute_sql() -> str:
+    from custodia.functions.states import STATES
+    abbreviations = "|".join(a for a, _ in STATES)
+    names = "|".join(n.upper() for _, n in STATES)
+    site = "upper(toa_current_duty_site)"
+    by_abbreviation = _state_case(
+        f"nullif(regexp_extract({site}, '(?:^|[^\\pL\\pN])({abbreviations})(?:[^\\pL\\pN]|$)', 1), '')")
+    by_name = f"nullif(regexp_extract({site}, '(?:^|[^\\pL\\pN])({names})(?:[^\\pL\\pN]|$)', 1), '')"
+    return f"""
+SELECT state, toa_current_duty_site, coalesce(state, {by_abbreviation}, {by_name}) AS apprehension_state_filled_in,
+       file_original, sheet_original, row_original
+FROM arrest_records
+"""
+
+
+IMPUTE_APPREHENSION_STATE_SQL = _impute_sql()
+
+IMPUTATION_VALUE_CHECK_SQL = f"""
+WITH i AS ({IMPUTE_APPREHENSION_STATE_SQL}),
+c AS (
+  SELECT count(*) FILTER (WHERE state IS NULL AND apprehension_state_filled_in IS NOT NULL) AS n_filled,
+         count(*) FILTER (WHERE state IS NOT NULL AND state IS DISTINCT FROM apprehension_state_filled_in)
+           AS n_overwritten
+  FROM i
+), n AS (
+  SELECT coalesce(list_sort(list(DISTINCT apprehension_state_filled_in)), []) AS new_values
+  FROM i WHERE apprehension_state_filled_in IS NOT NULL
+    AND apprehension_state_filled_in NOT IN (SELECT state FROM i WHERE state IS NOT NULL)
+)
+SELECT n_filled, n_overwritten, new_values, n_filled > 0 AND n_overwritten = 0 AND len(new_values) = 0 AS ok
+FROM c, n
+"""
+
+VALUE_SET_DIFFERENCE_SQL = f"""
+WITH i AS ({IMPUTE_APPREHENSION_STATE_SQL}),
+a AS (SELECT DISTINCT state AS value FROM i WHERE state IS NOT NULL),
+b AS (SELECT DISTINCT apprehension_state_filled_in AS value FROM i WHERE apprehension_state_filled_in IS NOT NULL)
+SELECT value, 'only_a' AS side FROM (SELECT value FROM a EXCEPT SELECT value FROM b)
+UNION ALL
+SELECT value, 'only_b' AS side FROM (SELECT value FROM b EXCEPT SELECT value FROM a)
+"""

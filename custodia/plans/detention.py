@@ -403,3 +403,245 @@ def build_legacy_stays(spark: SparkSession, root: str) -> DataFrame:
         ["detention_facility_code", *PROVENANCE], stint_cols=STINT_FACTS, carry_exclude=STINT_ONLY,
         censor_at=LEGACY_CENSOR_AT,
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations over the raw tables (registered as views under their names).
+
+# Columns of the stint release, in file order.
+STINT_COLUMNS = [
+    "stay_book_in_date_time", "book_in_date_time", "detention_facility", "book_out_date_time",
+    "stay_book_out_date_time", "detention_release_reason", "stay_book_out_date", "stay_release_reason", "religion",
+    "gender", "marital_status", "ethnicity", "birth_country", "citizenship_country", "entry_status",
+    "known_terrorist_yes_no", "msc_charge", "msc_sentence_days", "aggravated_felon_yes_no", "bond_posted_date",
+    "bond_posted_amount", "case_status", "case_category", "final_order_yes_no", "case_threat_level",
+    "departed_date", "departure_country", "initial_bond_set_amount", "initial_bond_set_date",
+    "detention_facility_code", "birth_date", "birth_year", "book_in_criminality", "apprehension_final_program",
+    "book_in_aor", "anonymized_identifier", "file_original", "sheet_original", "row_original",
+]
+_NUMERIC_OR_TIME = {"stay_book_in_date_time", "book_in_date_time", "book_out_date_time", "stay_book_out_date_time",
+                    "stay_book_out_date", "msc_sentence_days", "bond_posted_date", "bond_posted_amount",
+                    "departed_date", "initial_bond_set_amount", "initial_bond_set_date", "birth_year", "row_original"}
+_TEXT = [c for c in STINT_COLUMNS if c not in _NUMERIC_OR_TIME]
+_NULLED = ", ".join(f"CASE WHEN {c} IN ('b(6), b(7)c', 'b(6), b(7)C') THEN NULL ELSE {c} END AS {c}" for c in _TEXT)
+_STAGE1 = ", ".join(c for c in STINT_COLUMNS if c not in set(PROVENANCE) | set(BOND_COLUMNS))
+_ORDER_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in DEDUPE_ORDER if c in STINT_COLUMNS) + \
+    ", file_original ASC NULLS FIRST, sheet_original ASC NULLS FIRST, row_original ASC NULLS FIRST"
+_ORDER_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in DEDUPE_ORDER if c in STINT_COLUMNS) + \
+    ", file_original DESC NULLS LAST, sheet_original DESC NULLS LAST, row_original DESC NULLS LAST"
+
+STINT_KEYS_CTE = f"""
+clean AS (SELECT * REPLACE ({_NULLED}) FROM detention_stints),
+keyed AS (
+  SELECT *,
+    anonymized_identifier || '_' || strftime(stay_book_in_date_time, '%Y-%m-%d %H:%M:%S') AS stay_ID,
+    anonymized_identifier || '_' || strftime(book_in_date_time, '%Y-%m-%d %H:%M:%S') || '_'
+      || detention_facility_code AS stint_ID
+  FROM clean
+)"""
+
+STINT_FLAGS_CTE = STINT_KEYS_CTE + f""",
+s1 AS (SELECT *, row_number() OVER (PARTITION BY {_STAGE1} ORDER BY {_ORDER_ASC}) AS rn1 FROM keyed),
+s2 AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY anonymized_identifier, detention_facility_code, CAST(book_in_date_time AS DATE), stay_ID,
+                   (anonymized_identifier IS NOT NULL AND rn1 = 1)
+      ORDER BY {_ORDER_DESC}) AS rn2
+  FROM s1
+),
+flags AS (
+  SELECT *,
+    anonymized_identifier IS NOT NULL AND rn1 > 1 AS duplicate_likely_bond,
+    anonymized_identifier IS NOT NULL AND rn1 = 1 AND rn2 > 1 AS duplicate_likely_sameday
+  FROM s2
+),
+surv AS (
+  SELECT * FROM flags
+  WHERE anonymized_identifier IS NOT NULL AND NOT duplicate_likely_bond AND NOT duplicate_likely_sameday
+),
+ord AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY stay_ID ORDER BY book_in_date_time ASC NULLS FIRST,
+                       book_out_date_time ASC NULLS FIRST, file_original, sheet_original, row_original) AS pos,
+    count(*) OVER (PARTITION BY stay_ID) AS n,
+    epoch_us(coalesce(book_out_date_time, TIMESTAMP '2026-03-10 23:59:59')) - epoch_us(book_in_date_time) AS len
+  FROM surv
+),
+lng AS (
+  SELECT stay_ID, pos AS longest_pos FROM (
+    SELECT stay_ID, pos, row_number() OVER (PARTITION BY stay_ID ORDER BY len DESC, pos DESC) AS r
+    FROM ord WHERE len IS NOT NULL) WHERE r = 1
+)"""
+
+STINT_AND_STAY_KEYS_SQL = f"WITH {STINT_KEYS_CTE} SELECT stay_ID, stint_ID, file_original, sheet_original, row_original FROM keyed"
+
+STINT_BOND_MINIMA_SQL = f"""
+WITH {STINT_KEYS_CTE}
+SELECT stint_ID,
+  CASE WHEN anonymized_identifier IS NOT NULL THEN min(initial_bond_set_amount) OVER w END
+    AS initial_bond_set_amount_lowest_seen,
+  CASE WHEN anonymized_identifier IS NOT NULL THEN min(initial_bond_set_date) OVER w END
+    AS initial_bond_set_date_earliest_seen,
+  CASE WHEN anonymized_identifier IS NOT NULL THEN min(bond_posted_amount) OVER w END
+    AS bond_posted_amount_lowest_seen,
+  CASE WHEN anonymized_identifier IS NOT NULL THEN min(bond_posted_date) OVER w END
+    AS bond_posted_date_earliest_seen,
+  file_original, sheet_original, row_original
+FROM keyed WINDOW w AS (PARTITION BY anonymized_identifier, stint_ID)
+"""
+
+STINT_DUPLICATE_FLAGS_SQL = f"""
+WITH {STINT_FLAGS_CTE}
+SELECT duplicate_likely_bond, duplicate_likely_sameday,
+  duplicate_likely_bond OR duplicate_likely_sameday AS duplicate_drop_row,
+  CASE WHEN anonymized_identifier IS NULL THEN NULL ELSE duplicate_likely_bond OR duplicate_likely_sameday END
+    AS duplicate_likely,
+  file_original, sheet_original, row_original
+FROM flags
+"""
+
+CHECK_UNIQUE_KEYS_SQL = f"""
+WITH {STINT_FLAGS_CTE}
+SELECT stint_ID, count(*) AS n_rows FROM surv GROUP BY stint_ID HAVING count(*) >= 2
+"""
+
+FIRST_LAST_STINTS_SQL = f"""
+WITH {STINT_FLAGS_CTE}
+SELECT stay_ID, pos = 1 AS first_stint, pos = n AS last_stint, file_original, sheet_original, row_original FROM ord
+"""
+
+LONGEST_STINT_PER_STAY_SQL = f"""
+WITH {STINT_FLAGS_CTE}
+SELECT ord.stay_ID, coalesce(ord.pos = lng.longest_pos, FALSE) AS longest_stint,
+       file_original, sheet_original, row_original
+FROM ord LEFT JOIN lng ON ord.stay_ID IS NOT DISTINCT FROM lng.stay_ID
+"""
+
+STAY_FACILITY_SEQUENCE_SQL = f"""
+WITH {STINT_FLAGS_CTE}
+SELECT stay_ID,
+  CASE WHEN count(detention_facility_code) = count(*)
+       THEN string_agg(detention_facility_code, '; ' ORDER BY pos) END AS detention_facility_codes_all
+FROM ord GROUP BY stay_ID
+"""
+
+STAY_ROLLUP_CTE = STINT_FLAGS_CTE + """,
+stays AS (
+  SELECT o.stay_ID,
+    max(CASE WHEN o.pos = o.n THEN o.anonymized_identifier END) AS unique_identifier,
+    count(*) AS n_stints,
+    CASE WHEN count(o.detention_facility_code) = count(*)
+         THEN string_agg(o.detention_facility_code, '; ' ORDER BY o.pos) END AS detention_facility_codes_all,
+    min(o.initial_bond_set_amount) AS initial_bond_set_amount,
+    max(CASE WHEN o.pos = o.n THEN o.case_status END) AS case_status,
+    max(CASE WHEN o.pos = o.n THEN o.stay_release_reason END) AS stay_release_reason,
+    max(CASE WHEN o.pos = 1 THEN o.detention_facility_code END) AS detention_facility_code_first,
+    max(CASE WHEN o.pos = l.longest_pos THEN o.detention_facility_code END) AS detention_facility_code_longest,
+    max(CASE WHEN o.pos = o.n THEN o.detention_facility_code END) AS detention_facility_code_last,
+    max(CASE WHEN o.pos = 1 THEN o.book_in_date_time END) AS book_in_date_time_first,
+    max(CASE WHEN o.pos = l.longest_pos THEN o.book_out_date_time END) AS book_out_date_time_longest,
+    max(CASE WHEN o.pos = o.n THEN o.book_out_date_time END) AS book_out_date_time_last
+  FROM ord o LEFT JOIN lng l ON o.stay_ID IS NOT DISTINCT FROM l.stay_ID
+  GROUP BY o.stay_ID
+),
+stays_n AS (
+  SELECT s.*, p.n_stays FROM stays s
+  LEFT JOIN (SELECT anonymized_identifier, count(DISTINCT stay_ID) AS n_stays FROM surv GROUP BY 1) p
+    ON s.unique_identifier = p.anonymized_identifier
+)"""
+
+STAY_ROLLUP_SQL = f"""
+WITH {STAY_ROLLUP_CTE}
+SELECT stay_ID, unique_identifier, n_stints, n_stays, detention_facility_codes_all, initial_bond_set_amount,
+       case_status, detention_facility_code_first, detention_facility_code_longest, detention_facility_code_last,
+       book_in_date_time_first, book_out_date_time_longest, book_out_date_time_last
+FROM stays_n
+"""
+
+STINTS_PER_STAY_COUNTS_SQL = f"""
+WITH {STAY_ROLLUP_CTE}
+SELECT stay_ID, unique_identifier, n_stints, n_stays FROM stays_n
+"""
+
+RELEASE_REASONS_MONTHLY_SQL = f"""
+WITH {STAY_ROLLUP_CTE}
+SELECT CAST(date_trunc('month', book_out_date_time_last) AS DATE) AS month, stay_release_reason,
+       count(*) AS n_stays,
+       avg((epoch_us(book_out_date_time_last) - epoch_us(book_in_date_time_first)) / 86400000000.0) AS mean_days
+FROM stays_n WHERE book_out_date_time_last IS NOT NULL GROUP BY ALL
+"""
+
+FACILITY_TRANSFER_FLOWS_SQL = f"""
+WITH {STINT_FLAGS_CTE},
+moves AS (
+  SELECT lag(detention_facility_code) OVER (PARTITION BY stay_ID ORDER BY pos) AS from_code,
+         detention_facility_code AS to_code, anonymized_identifier, pos
+  FROM ord
+)
+SELECT from_code, to_code, count(*) AS n_moves, count(DISTINCT anonymized_identifier) AS n_persons
+FROM moves WHERE pos > 1 GROUP BY ALL
+"""
+
+FACILITY_DAILY_POPULATION_SQL = f"""
+WITH {STINT_FLAGS_CTE},
+days AS (SELECT CAST(d AS DATE) AS day
+         FROM generate_series(TIMESTAMP '2023-10-01', TIMESTAMP '2026-03-10', INTERVAL 1 DAY) t(d))
+SELECT detention_facility_code, day, count(DISTINCT anonymized_identifier) AS population
+FROM surv JOIN days
+  ON surv.book_in_date_time <= CAST(days.day AS TIMESTAMP) + INTERVAL '23:59:59'
+ AND (surv.book_out_date_time IS NULL OR surv.book_out_date_time > CAST(days.day AS TIMESTAMP) + INTERVAL '23:59:59')
+GROUP BY ALL
+"""
+
+GLOBAL_ROW_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY file_original, sheet_original, row_original) AS row_id,
+       file_original, sheet_original, row_original
+FROM detention_stints
+"""
+
+EXPORT_CHUNKS_SQL = """
+SELECT file_original, sheet_original, row_original, CAST(ceil(pos / 1000000.0) AS INTEGER) AS chunk,
+       'Sheet ' || CAST(CAST(ceil(pos / 1000000.0) AS INTEGER) AS VARCHAR) AS sheet_label
+FROM (SELECT *, row_number() OVER (ORDER BY anonymized_identifier ASC NULLS LAST, book_in_date_time ASC NULLS LAST,
+                                    file_original, sheet_original, row_original) AS pos
+      FROM detention_stints)
+"""
+
+FACILITY_CODE_CONFLICTS_SQL = """
+SELECT detention_facility_code, count(*) AS n_rows,
+       count(DISTINCT {'f': detention_facility, 'c': city, 's': state, 'k': county}) AS n_variants
+FROM facility_codes GROUP BY detention_facility_code HAVING count(*) >= 2
+"""
+
+_NON_PROVENANCE = ", ".join(c for c in STINT_COLUMNS if c not in PROVENANCE)
+EXACT_REPEAT_ROWS_SQL = f"""
+SELECT f.file_original AS first_file, f.sheet_original AS first_sheet, f.row_original AS first_row, n AS n_copies
+FROM (
+  SELECT min({{'file_original': file_original, 'sheet_original': sheet_original, 'row_original': row_original}})
+           AS f, count(*) AS n
+  FROM detention_stints GROUP BY {_NON_PROVENANCE} HAVING count(*) >= 2
+)
+"""
+
+CHECK_JOIN_ROW_COUNT_SQL = """
+SELECT rows_before, rows_after, rows_before = rows_after AS ok
+FROM (SELECT count(*) AS rows_before FROM detention_stints),
+     (SELECT count(*) AS rows_after FROM detention_stints s
+        LEFT JOIN (SELECT DISTINCT detention_facility_code FROM facility_codes) f
+        ON s.detention_facility_code = f.detention_facility_code)
+"""
+
+BUILD_LEGACY_STINTS_SQL = f"""
+WITH {STINT_KEYS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY anonymized_identifier, stint_ID
+      ORDER BY initial_bond_set_amount ASC NULLS LAST, anonymized_identifier DESC NULLS LAST,
+               book_in_date_time DESC NULLS LAST, detention_facility_code DESC NULLS LAST,
+               file_original DESC NULLS LAST, sheet_original DESC NULLS LAST, row_original DESC NULLS LAST) AS r
+  FROM keyed
+)
+SELECT stint_ID, CASE WHEN anonymized_identifier IS NULL THEN NULL ELSE r > 1 END AS likely_duplicate,
+       file_original, sheet_original, row_original
+FROM ranked
+"""
