@@ -179,3 +179,31 @@ def union_release_workbooks(spark: SparkSession, root: str) -> DataFrame:
         "encounters": read_table(spark, root, "encounter_records"),
         "removals": read_table(spark, root, "removal_records"),
     }, "source")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SAME_DAY_REPEATS_SQL = """
+WITH r AS (
+  SELECT 'encounter_records' AS source, event_date AS d, unique_identifier AS p,
+         file_original AS file, sheet_original AS sheet, row_original AS row FROM encounter_records
+  UNION ALL
+  SELECT 'detainer_records', detainer_prepare_date, anonymized_identifier, file_original, sheet_original,
+         row_original FROM detainer_records
+  UNION ALL
+  SELECT 'removal_records', departed_date, unique_identifier, file_original, sheet_original, row_original
+  FROM removal_records
+  UNION ALL
+  SELECT 'arrests_history', CAST(CAST(apprehension_date AS DATE) AS TIMESTAMP), unique_identifier, file, sheet, row
+  FROM arrests_history
+)
+SELECT source, file, sheet, row,
+       CASE WHEN p IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY source, d, p) > 1 END AS repeated
+FROM r
+"""
+
+UNION_RELEASE_WORKBOOKS_SQL = """
+SELECT 'encounters' AS source, * FROM encounter_records
+UNION ALL BY NAME
+SELECT 'removals' AS source, * FROM removal_records
+"""

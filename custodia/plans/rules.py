@@ -73,9 +73,19 @@ CASE_CATEGORIES = [
     "[H] Historical Category For Migration Only",
 ]
 
-TODAY = F.current_date()
-THIS_YEAR = F.year(F.current_date())
-NOW = F.current_timestamp().cast("timestamp_ntz")
+
+
+def _today():
+    return F.current_date()
+
+
+def _this_year():
+    return F.year(F.current_date())
+
+
+def _now():
+    return F.current_timestamp().cast("timestamp_ntz")
+
 
 # Usual levels: domains, ranges, soft consistency.
 DOMAIN = (0.0001, 0.001)
@@ -115,9 +125,9 @@ def flag_set_for_known(person: str) -> q.Rule:
 
 def common_person_rules(gender=True) -> list[q.Rule]:
     rules = [
-        q.between("departed_date", _d("2022-09-01"), TODAY, *RANGE, name="departed_date in range", as_date=True),
-        q.between("final_order_date", _d("1990-01-01"), TODAY, *RANGE, name="final_order_date in range", as_date=True),
-        q.between("birth_year", F.lit(1900), THIS_YEAR, *RANGE, name="birth_year in range"),
+        q.between("departed_date", _d("2022-09-01"), _today(), *RANGE, name="departed_date in range", as_date=True),
+        q.between("final_order_date", _d("1990-01-01"), _today(), *RANGE, name="final_order_date in range", as_date=True),
+        q.between("birth_year", F.lit(1900), _this_year(), *RANGE, name="birth_year in range"),
         q.in_set("final_order_yes_no", YES_NO, *DOMAIN, name="final_order_yes_no in domain"),
         q.in_set("case_status", CASE_STATUSES, *DOMAIN, name="case_status in domain"),
         q.in_set("case_category", CASE_CATEGORIES, *DOMAIN, name="case_category in domain"),
@@ -144,7 +154,7 @@ def arrest_rules() -> list[q.Rule]:
         q.in_set("duplicate_likely", [True, False], *DOMAIN, name="duplicate_likely is a flag"),
         q.not_null(person, 0.02, 0.05),
         q.not_null("apprehension_date", *RANGE),
-        q.between("apprehension_date", _d("2022-09-01"), TODAY, *RANGE, name="apprehension_date in range"),
+        q.between("apprehension_date", _d("2022-09-01"), _today(), *RANGE, name="apprehension_date in range"),
         *common_person_rules(),
         q.in_set("apprehension_criminality", CRIMINALITY, *DOMAIN, name="apprehension_criminality in domain"),
         q.in_set("case_threat_level", THREAT_LEVELS, *DOMAIN, name="case_threat_level in domain"),
@@ -171,11 +181,11 @@ def detainer_rules() -> list[q.Rule]:
         q.not_null(person, 0.15, 0.20, name="unknown persons"),
         q.not_null("detainer_prepare_date", *RANGE),
         q.not_null("detainer_facility_code", *SOFT),
-        q.between("detainer_prepare_date", _d("2022-09-01"), TODAY, *RANGE, name="detainer_prepare_date in range",
+        q.between("detainer_prepare_date", _d("2022-09-01"), _today(), *RANGE, name="detainer_prepare_date in range",
                   as_date=True),
-        q.between("apprehension_date", _d("1980-01-01"), F.date_add(TODAY, 1), *RANGE,
+        q.between("apprehension_date", _d("1980-01-01"), F.date_add(_today(), 1), *RANGE,
                   name="apprehension_date in range", as_date=True),
-        q.between("entry_date", _d("1900-01-01"), TODAY, *RANGE, name="entry_date in range", as_date=True),
+        q.between("entry_date", _d("1900-01-01"), _today(), *RANGE, name="entry_date in range", as_date=True),
         *common_person_rules(),
         q.in_set("detainer_criminality", CRIMINALITY, *DOMAIN, name="detainer_criminality in domain"),
         q.in_set("detainer_threat_level", THREAT_LEVELS, *DOMAIN, name="detainer_threat_level in domain"),
@@ -191,7 +201,7 @@ def detainer_rules() -> list[q.Rule]:
                     lambda df: F.col("detainer_prepare_date").isNull() | F.col("departed_date").isNull()
                     | (F.to_date("detainer_prepare_date") <= F.to_date("departed_date")),
                     ["detainer_prepare_date", "departed_date"], *SOFT),
-        q.between("msc_charge_date", _d("1950-01-01"), TODAY, *SOFT, name="msc_charge_date in range", as_date=True),
+        q.between("msc_charge_date", _d("1950-01-01"), _today(), *SOFT, name="msc_charge_date in range", as_date=True),
         q.not_null("duplicate_likely", *RANGE, where=_known(person), name="duplicate_likely set for known persons"),
         q.unique(["file_original", "sheet_original", "row_original"], *DOMAIN, name="provenance unique"),
     ]
@@ -223,8 +233,8 @@ def stint_rules() -> list[q.Rule]:
         q.not_null("stint_ID", 0.005, 0.01),
         q.not_null("detention_facility_code", *RANGE),
         q.not_null("book_in_date_time", *RANGE),
-        q.between("book_in_date_time", _ts("2000-01-01 00:00:00"), NOW, *RANGE, name="book_in_date_time in range"),
-        q.between("book_out_date_time", _ts("2022-09-01 00:00:00"), NOW, *RANGE, name="book_out_date_time in range"),
+        q.between("book_in_date_time", _ts("2000-01-01 00:00:00"), _now(), *RANGE, name="book_in_date_time in range"),
+        q.between("book_out_date_time", _ts("2022-09-01 00:00:00"), _now(), *RANGE, name="book_out_date_time in range"),
         *common_person_rules(),
         q.in_set("marital_status", MARITAL_STATUSES, *DOMAIN, name="marital_status in domain"),
         q.in_set("ethnicity", ETHNICITIES, *DOMAIN, name="ethnicity in domain"),
@@ -397,3 +407,33 @@ def validate_arrest_stays(spark: SparkSession, root: str) -> DataFrame:
         F.lit(1.0).alias("warn"), F.lit(1.0).alias("stop"))
     extra = q.finish_report(count_rule.unionByName(rate))
     return report.unionByName(extra)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+GRADE_RULE_REPORT_SQL = """
+WITH c AS (
+  SELECT 'gender in {Male, Female, Unknown} or null' AS rule, count(*) AS units,
+         count(*) FILTER (WHERE gender IS NOT NULL AND gender NOT IN ('Male', 'Female', 'Unknown')) AS failed,
+         0.0001 AS warn, 0.001 AS stop FROM arrest_records
+  UNION ALL
+  SELECT 'final_order_yes_no in {YES, NO} or null', count(*),
+         count(*) FILTER (WHERE final_order_yes_no IS NOT NULL AND final_order_yes_no NOT IN ('YES', 'NO')),
+         0.0001, 0.001 FROM arrest_records
+  UNION ALL
+  SELECT 'apprehension_date not null', count(*), count(*) FILTER (WHERE apprehension_date IS NULL), 0.001, 0.01
+  FROM arrest_records
+  UNION ALL
+  SELECT 'apprehension_date between 2023-09-01 and 2026-03-11', count(*),
+         count(*) FILTER (WHERE apprehension_date IS NULL
+                          OR NOT CAST(apprehension_date AS DATE) BETWEEN DATE '2023-09-01' AND DATE '2026-03-11'),
+         0.001, 0.01 FROM arrest_records
+  UNION ALL
+  SELECT 'case_threat_level in {1,2,3,NA} or null', count(*),
+         count(*) FILTER (WHERE case_threat_level IS NOT NULL AND case_threat_level NOT IN ('1', '2', '3', 'NA')),
+         0.0001, 0.001 FROM arrest_records
+)
+SELECT rule, units, failed, CASE WHEN units = 0 THEN 0.0 ELSE failed / units END AS fraction,
+       CASE WHEN failed / units >= stop THEN 'stop' WHEN failed / units >= warn THEN 'warn' ELSE 'pass' END AS status
+FROM c
+"""
