@@ -130,7 +130,22 @@ def finish_report(report: DataFrame) -> DataFrame:
 
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The report of ``rules`` over ``df``: one aggregate for every row rule, one ``groupBy``
-    per uniqueness rule, and schema checks without a job."""
+    per uniqueness rule, and schema checks without a job.
+
+    The table is persisted while the report is computed, so a table with a long lineage is
+    built once however many uniqueness rules read it; the report itself (one row per rule) is
+    returned as a small DataFrame.
+    """
+    spark = df.sparkSession
+    cached = df.persist()
+    try:
+        rows = _report(cached, rules).collect()
+    finally:
+        cached.unpersist()
+    return spark.createDataFrame(rows, "rule string, units long, failed long, fraction double, status string")
+
+
+def _report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     spark = df.sparkSession
     present = set(df.columns)
     parts: list[DataFrame] = []

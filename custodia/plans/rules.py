@@ -389,23 +389,28 @@ def validate_stays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_arrest_stays(spark: SparkSession, root: str) -> DataFrame:
-    """The linked table's rules, plus the row-count guard and the match-rate band."""
-    from custodia.plans.linkage import arrest_stay_match_rate, build_arrest_stays, first_of_episode_arrests
-    linked = build_arrest_stays(spark, root)
-    report = q.validate(linked, arrest_stay_rules())
-    # Both counts in one job: label the rows of each side and count the labels.
-    sides = first_of_episode_arrests(spark, root).select(F.lit(1).alias("e"), F.lit(0).alias("g")).unionByName(
-        linked.select(F.lit(0).alias("e"), F.lit(1).alias("g")))
-    count_rule = sides.agg(F.sum("e").alias("n"), F.sum("g").alias("m")).select(
-        F.lit("row count equals first-of-episode arrests").alias("rule"), F.col("n").alias("units"),
-        F.abs(F.col("n") - F.col("m")).alias("failed"), F.lit(None).cast("string").alias("status"),
-        F.lit(1.0).alias("warn"), F.lit(1.0).alias("stop"))
-    rate = arrest_stay_match_rate(spark, root).select(
-        F.lit("match rate within 20% to 95%").alias("rule"), F.col("n_arrests").alias("units"),
-        (F.col("n_arrests") - F.col("n_matched")).alias("failed"),
-        F.when(F.col("warn"), "warn").otherwise("pass").alias("status"),
-        F.lit(1.0).alias("warn"), F.lit(1.0).alias("stop"))
-    extra = q.finish_report(count_rule.unionByName(rate))
+    """The linked table's rules, plus the row-count guard and the match-rate band, all read
+    from the linked table and the published arrests it was built from."""
+    from custodia.plans.linkage import link_frame, published_inputs
+    arrests, stays = published_inputs(spark, root)
+    linked = link_frame(arrests, stays).persist()
+    try:
+        report = q.validate(linked, arrest_stay_rules())
+        # Both counts and the match rate in one job: label the rows of each side.
+        sides = arrests.where(F.col("duplicate_episode_first")).select(
+            F.lit(1).alias("e"), F.lit(0).alias("g"), F.lit(0).alias("m")).unionByName(
+            linked.select(F.lit(0).alias("e"), F.lit(1).alias("g"), F.col("has_detention_stay").cast("int").alias("m")))
+        totals = sides.agg(F.sum("e").alias("n"), F.sum("g").alias("g"), F.sum("m").alias("m")).first()
+    finally:
+        linked.unpersist()
+    n, g, m = totals["n"] or 0, totals["g"] or 0, totals["m"] or 0
+    rate = m / g if g else 0.0
+    extra = spark.createDataFrame([
+        ("row count equals first-of-episode arrests", n, abs(n - g), abs(n - g) / n if n else 0.0,
+         "stop" if n != g else "pass"),
+        ("match rate within 20% to 95%", g, g - m, 1.0 - rate if g else 0.0,
+         "warn" if rate < 0.20 or rate > 0.95 else "pass"),
+    ], "rule string, units long, failed long, fraction double, status string")
     return report.unionByName(extra)
 
 

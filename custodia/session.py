@@ -8,10 +8,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "custodia") -> SparkSession:
-    """A session configured the way the jobs expect: UTC wall clock, AQE on, no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "custodia",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC wall clock, AQE on, no web UI.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``; on a cluster it must be a folder every
+    executor can reach, and it is where jobs write the tables that cut long lineages.
+    """
+    builder = SparkSession.builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -37,12 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="custodia-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -18,9 +18,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from custodia.session import build_session
 
-    session = build_session("local[4]", 8, app="custodia-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="custodia-test-ckpt-"))
+    session = build_session("local[4]", 8, app="custodia-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="custodia-test-ckpt-"))
     yield session
     session.stop()
 
