@@ -1,49 +1,49 @@
 """Order-sensitive duplicate flags that keep every row.
 
-"Keep the first (or last) row of each group" is answered with an aggregate that picks the
-winning row id per group (partial aggregation makes a hot group cheap), and the winners are
-joined back to the rows by id.  No window ever holds a whole group.
+"Keep the first (or last) row of each group" is a ``row_number`` window partitioned by the
+group and ordered by a total order, so the table flows through one shuffle per step with no
+join back to itself.  The groups these jobs use are fine-grained (a booking, a row's full
+content, a person's day at a facility), so no group holds a large share of the table.  Rows
+outside the flagged subset (unknown persons, whose keys are null) would otherwise form one
+large null-key group; they get a ``spread`` value unique to the row, which scatters them over
+tasks while their results are discarded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custodia.operators.grouping import order_struct
+SPREAD = "_spread"
 
-ROW_ID = "_rid"
 
+def spread_key(within: Column, identity: list[Column]) -> Column:
+    """0 for rows inside ``within``; a hash of the row's identity for the rest, so that rows
+    whose group does not matter never pile into one task."""
+    return F.when(F.coalesce(within, F.lit(False)), F.lit(0)).otherwise(F.xxhash64(*identity))
 
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Attach a row identity (taken right after the scan, so it is stable for that scan)."""
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
+def descending(order: list[Column]) -> list[Column]:
+    """The reverse of an ascending nulls-first order (nulls come last)."""
+    return [c.desc_nulls_last() for c in order]
 
-def winners(df: DataFrame, group, order: list[Column], last: bool = False) -> DataFrame:
-    """Row ids of the first (or last) row of each group under ``order`` then row id."""
-    key = order_struct(*order, F.col(ROW_ID))
-    pick = F.max_by(ROW_ID, key) if last else F.min_by(ROW_ID, key)
-    return df.groupBy(*group).agg(pick.alias(ROW_ID)).select(ROW_ID)
 
-
-def flag_not_kept(df: DataFrame, group, order: list[Column], out: str, last: bool = False,
-                  where: Column | None = None) -> DataFrame:
-    """``out`` is true for rows (within ``where``) that are not the kept row of their group,
-    false otherwise.  Groups compare null-safely because ``groupBy`` groups nulls together."""
-    candidates = df if where is None else df.where(where)
-    kept = winners(candidates, group, order, last).withColumn("_kept", F.lit(True))
-    joined = df.join(kept, ROW_ID, "left")
-    flag = F.col("_kept").isNull()
-    if where is not None:
-        flag = F.coalesce(where, F.lit(False)) & flag
-    return joined.withColumn(out, flag).drop("_kept")
+def flag_not_kept(df: DataFrame, group, order: list[Column], out: str, identity: list[Column],
+                  last: bool = False, where: Column | None = None) -> DataFrame:
+    """``out`` is true for rows (within ``where``) that are not the first (or, with ``last``,
+    the last) row of their group under ``order`` (ascending, nulls first); false otherwise.
+    Null group values compare equal, as in ``groupBy``."""
+    inside = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+    keyed = df.withColumn(SPREAD, spread_key(inside, identity))
+    sort = descending(order) if last else [c.asc_nulls_first() for c in order]
+    w = Window.partitionBy(*group, inside, F.col(SPREAD)).orderBy(*sort)
+    return keyed.withColumn(out, inside & (F.row_number().over(w) > 1)).drop(SPREAD)
 
 
 def exact_repeat_groups(df: DataFrame, ignore, provenance) -> DataFrame:
     """Groups of two or more rows equal on every column except ``ignore``: the earliest copy's
-    provenance and the number of copies."""
-    cols = [c for c in df.columns if c not in set(ignore) and c != ROW_ID]
+    provenance and the number of copies (one aggregate with partial aggregation)."""
+    cols = [c for c in df.columns if c not in set(ignore)]
     first = F.min(F.struct(*[F.col(p) for p in provenance]))
     return (
         df.groupBy(*cols)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodia.functions.timecalc import MICROS_PER_HOUR, micros_between, micros_since_epoch
-from custodia.operators.grouping import with_group_aggs
+from custodia.operators.dedupe import spread_key
 
 
 def _bucket(ts: Column, bucket_micros: int) -> Column:
@@ -128,7 +128,11 @@ def flag_near_neighbours(df: DataFrame, person: str, ts: str, order: list[Column
 
 def flag_same_key(df: DataFrame, person: str, keys, out: str = "duplicate_likely") -> DataFrame:
     """True for every row whose (keys, person) occurs more than once, the first included;
-    null for an unknown person.  Null values in ``keys`` group together."""
-    group = [*keys, person]
-    flagged = with_group_aggs(df, group, {"_n": F.count(F.lit(1))}, where=F.col(person).isNotNull())
-    return flagged.withColumn(out, F.when(F.col(person).isNotNull(), F.col("_n") > 1)).drop("_n")
+    null for an unknown person.  Null values in ``keys`` group together.
+
+    One count window over (keys, person): a person's day, never a whole person; rows of
+    unknown persons are scattered by a hash of their content instead of forming one group."""
+    known = F.col(person).isNotNull()
+    spread = spread_key(known, [F.col(c) for c in df.columns])
+    w = Window.partitionBy(*[F.col(k) if isinstance(k, str) else k for k in keys], F.col(person), spread)
+    return df.withColumn(out, F.when(known, F.count(F.lit(1)).over(w) > 1))

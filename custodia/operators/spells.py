@@ -2,26 +2,25 @@
 
 Everything a stay needs - counts, the ordered code list, minima, the last row's values and
 the first, longest and last stint - comes out of one ``groupBy(spell).agg`` built from
-``min_by`` / ``max_by`` over a struct that encodes the stint order.  Stint-level flags are
-the same winners joined back by row id.
+``min_by`` / ``max_by`` over a struct that encodes the stint order, so partial aggregation
+runs before the shuffle.  Stint-level flags are ``row_number`` windows over the spell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custodia.functions.timecalc import micros_between, ts_literal
-from custodia.operators.dedupe import ROW_ID
-from custodia.operators.grouping import null_safe_join, order_struct
+from custodia.operators.grouping import order_struct
 
 # Open stints end here when ranking stint length (the published book-out stays null).
 CENSOR_AT = "2026-03-10 23:59:59"
 
 
 def stint_order(start: str, end: str, provenance) -> list[Column]:
-    """Book-in then book-out (nulls first), then provenance and row id."""
-    return [F.col(start), F.col(end), *[F.col(p) for p in provenance], F.col(ROW_ID)]
+    """Book-in then book-out (nulls first), then provenance (unique per row)."""
+    return [F.col(start), F.col(end), *[F.col(p) for p in provenance]]
 
 
 def stint_length(start: str, end: str, censor_at: str = CENSOR_AT) -> Column:
@@ -36,30 +35,23 @@ def ordered_concat(value: Column, order: Column, sep: str = "; ") -> Column:
     return F.when(F.count(value) == F.count(F.lit(1)), joined)
 
 
-def spell_winners(start: str, end: str, provenance, censor_at: str = CENSOR_AT) -> dict[str, Column]:
-    """Aggregates giving the row ids of the first, longest and last stint of a spell.
-    Ties in length go to the later stint; a spell with no computable length has none."""
-    order = order_struct(*stint_order(start, end, provenance))
-    length = stint_length(start, end, censor_at)
-    return {
-        "_first_rid": F.min_by(F.col(ROW_ID), order),
-        "_last_rid": F.max_by(F.col(ROW_ID), order),
-        "_longest_rid": F.max_by(F.col(ROW_ID), F.when(length.isNotNull(), F.struct(length.alias("l"), order.alias("o")))),
-    }
-
-
 def flag_first_last_longest(stints: DataFrame, spell: str, start: str, end: str, provenance,
                             censor_at: str = CENSOR_AT) -> DataFrame:
-    """Add ``first_stint``, ``last_stint`` and ``longest_stint`` flags to every stint."""
-    agg = stints.groupBy(spell).agg(*[e.alias(n) for n, e in spell_winners(start, end, provenance, censor_at).items()])
-    joined = null_safe_join(stints, agg, [spell], "left")
-    rid = F.col(ROW_ID)
-    return (
-        joined.withColumn("first_stint", rid == F.col("_first_rid"))
-        .withColumn("last_stint", rid == F.col("_last_rid"))
-        .withColumn("longest_stint", F.coalesce(rid == F.col("_longest_rid"), F.lit(False)))
-        .drop("_first_rid", "_last_rid", "_longest_rid")
-    )
+    """Add ``first_stint``, ``last_stint`` and ``longest_stint`` to every stint.
+
+    Longest is the greatest length (open stints end at ``censor_at``), ties to the later stint;
+    a spell with no computable length has no longest stint."""
+    order = stint_order(start, end, provenance)
+    length = stint_length(start, end, censor_at)
+    w = Window.partitionBy(spell)
+    ascending = w.orderBy(*[c.asc_nulls_first() for c in order])
+    descending = w.orderBy(*[c.desc_nulls_last() for c in order])
+    by_length = w.orderBy(length.desc_nulls_last(), *[c.desc_nulls_last() for c in order])
+    return stints.withColumns({
+        "first_stint": F.row_number().over(ascending) == 1,
+        "last_stint": F.row_number().over(descending) == 1,
+        "longest_stint": length.isNotNull() & (F.row_number().over(by_length) == 1),
+    })
 
 
 def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: str, provenance,
@@ -77,7 +69,7 @@ def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: s
     order = order_struct(*stint_order(start, end, provenance))
     length = stint_length(start, end, censor_at)
     facts = F.struct(*[F.col(c) for c in stint_cols])
-    skip = {spell, ROW_ID, *provenance, *stint_cols, *carry_exclude, *min_cols}
+    skip = {spell, *provenance, *stint_cols, *carry_exclude, *min_cols}
     carried = [c for c in stints.columns if c not in skip]
     aggs = [
         F.count(F.lit(1)).alias("n_stints"),
@@ -90,7 +82,6 @@ def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: s
     if carried:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in carried]), order).alias("_carry"))
     spells = stints.groupBy(spell).agg(*aggs)
-    per_entity = stints.groupBy(entity).agg(F.count_distinct(spell).alias("n_stays"))
     cols = [F.col(spell)]
     cols += [F.col(f"_carry.{c}").alias(c) for c in carried]
     cols += [F.col("n_stints"), F.col("detention_facility_codes_all")]
@@ -98,5 +89,9 @@ def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: s
     for tag in ("first", "longest", "last"):
         cols += [F.col(f"_{tag}.{c}").alias(f"{c}_{tag}") for c in stint_cols]
     out = spells.select(*cols)
-    out = out.join(per_entity, entity, "left") if entity in carried else out
+    if entity in carried:
+        # Spells per entity: a count over the (much smaller) spell rows of each entity, so the
+        # stint rows are aggregated once and never read a second time.
+        per_entity = Window.partitionBy(entity)
+        out = out.withColumn("n_stays", F.count(F.col(spell)).over(per_entity))
     return out

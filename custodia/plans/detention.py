@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from custodia.functions.keys import composite_key, ts_text
 from custodia.functions.timecalc import MICROS_PER_DAY, micros_between, month_start
 from custodia.operators.clean import clean_release, null_sentinels, truncate_to_int
-from custodia.operators.dedupe import ROW_ID, exact_repeat_groups, flag_not_kept, with_row_id
-from custodia.operators.grouping import order_struct, with_group_aggs
+from custodia.operators.dedupe import SPREAD, descending, exact_repeat_groups, flag_not_kept, spread_key
 from custodia.operators.lookup import conflicting_keys, first_rows_in_stored_order, lookup_join
 from custodia.operators.numbering import assign_chunks, global_row_id
 from custodia.operators.spells import CENSOR_AT, flag_first_last_longest, rollup_spells
@@ -51,12 +50,20 @@ def with_keys(stints: DataFrame, person: str = PERSON) -> DataFrame:
     })
 
 
+def _identity() -> list[Column]:
+    return [F.col(p) for p in PROVENANCE]
+
+
 def with_bond_minima(stints: DataFrame, person: str = PERSON) -> DataFrame:
     """Lowest bond amounts and earliest bond dates per (person, stint_ID) on each row of a
-    known person; unknown persons get nulls.  A null stint_ID groups on the person alone."""
+    known person; unknown persons get nulls.  A null stint_ID groups on the person alone.
+
+    One window over (person, stint_ID): a booking's rows, never a whole person."""
     present = {c: m for c, m in MINIMA.items() if c in stints.columns}
-    aggs = {m: F.min(c) for c, m in present.items()}
-    return with_group_aggs(stints, [person, "stint_ID"], aggs, where=F.col(person).isNotNull())
+    known = F.col(person).isNotNull()
+    keyed = stints.withColumn(SPREAD, spread_key(known, _identity()))
+    w = Window.partitionBy(person, "stint_ID", SPREAD)
+    return keyed.withColumns({m: F.when(known, F.min(c).over(w)) for c, m in present.items()}).drop(SPREAD)
 
 
 def dedupe_order(df: DataFrame) -> list[Column]:
@@ -72,16 +79,18 @@ def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
        ``duplicate_likely_sameday``.
 
     ``duplicate_drop_row`` is either flag and ``duplicate_likely`` equals it; for unknown
-    persons the three flags are false and ``duplicate_likely`` is null.
+    persons the three flags are false and ``duplicate_likely`` is null.  Each stage is one
+    window, so the table passes through two shuffles on fine-grained keys.
     """
     known = F.col(person).isNotNull()
-    ignore = set(PROVENANCE) | set(BOND_COLUMNS) | {ROW_ID, "stay_ID", "stint_ID", *MINIMA.values()}
+    ignore = set(PROVENANCE) | set(BOND_COLUMNS) | {"stay_ID", "stint_ID", *MINIMA.values()}
     group1 = [c for c in stints.columns if c not in ignore]
     order = dedupe_order(stints)
-    flagged = flag_not_kept(stints, group1, order, "duplicate_likely_bond", where=known)
+    flagged = flag_not_kept(stints, group1, order, "duplicate_likely_bond", _identity(), where=known)
     survivor = known & ~F.col("duplicate_likely_bond")
-    group2 = [person, "detention_facility_code", F.to_date("book_in_date_time").alias("_book_in_day"), "stay_ID"]
-    flagged = flag_not_kept(flagged, group2, order, "duplicate_likely_sameday", last=True, where=survivor)
+    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID")]
+    flagged = flag_not_kept(flagged, group2, order, "duplicate_likely_sameday", _identity(), last=True,
+                            where=survivor)
     drop = F.col("duplicate_likely_bond") | F.col("duplicate_likely_sameday")
     return flagged.withColumns({
         "duplicate_drop_row": drop,
@@ -90,8 +99,8 @@ def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
 
 
 def _raw_stints(spark: SparkSession, root: str) -> DataFrame:
-    """Stints with the exact markers nulled, keys, and a row identity."""
-    return with_keys(with_row_id(null_sentinels(read_table(spark, root, "detention_stints"))))
+    """Stints with the exact markers nulled and their stay and stint keys."""
+    return with_keys(null_sentinels(read_table(spark, root, "detention_stints")))
 
 
 def flagged_stints(spark: SparkSession, root: str) -> DataFrame:
@@ -244,11 +253,11 @@ def build_stints_frame(stints: DataFrame, facilities: DataFrame) -> DataFrame:
     cleaned = clean_release(stints, protect=PROVENANCE + [PERSON, "book_in_date_time", "stay_book_in_date_time",
                                                           "detention_facility_code"])
     cleaned = truncate_to_int(cleaned, ["birth_year"])
-    keyed = with_keys(with_row_id(cleaned))
+    keyed = with_keys(cleaned)
     flagged = with_duplicate_flags(with_bond_minima(keyed))
     firsts = first_rows_in_stored_order(facilities, "detention_facility_code")
     located = with_location(flagged, firsts)
-    front = [c for c in located.columns if c not in PROVENANCE and c != ROW_ID]
+    front = [c for c in located.columns if c not in PROVENANCE]
     return located.select(*front, *PROVENANCE)
 
 
@@ -261,7 +270,6 @@ def build_stays_frame(published_stints: DataFrame, facilities: DataFrame) -> Dat
     """The published stay table: roll-up of surviving stints plus location of the first,
     longest and last stint's facility."""
     s = published_stints.where(F.col(PERSON).isNotNull() & ~F.col("duplicate_drop_row"))
-    s = with_row_id(s)
     stays = rollup(s)
     firsts = first_rows_in_stored_order(facilities, "detention_facility_code")
     for tag in ("first", "longest", "last"):
@@ -325,8 +333,8 @@ def facility_daily_population(spark: SparkSession, root: str, first_day: str = "
 def facility_transfer_flows(spark: SparkSession, root: str) -> DataFrame:
     """Moves between consecutive facilities within stays, counted per (from, to) pair."""
     s = _stay_rows(spark, root).select("stay_ID", PERSON, "detention_facility_code", "book_in_date_time",
-                                        "book_out_date_time", *PROVENANCE, ROW_ID)
-    w = Window.partitionBy("stay_ID").orderBy("book_in_date_time", "book_out_date_time", *PROVENANCE, ROW_ID)
+                                        "book_out_date_time", *PROVENANCE)
+    w = Window.partitionBy("stay_ID").orderBy("book_in_date_time", "book_out_date_time", *PROVENANCE)
     moves = s.select(PERSON, F.col("detention_facility_code").alias("to_code"),
                      F.lag("detention_facility_code").over(w).alias("from_code"),
                      F.row_number().over(w).alias("_pos")).where(F.col("_pos") > 1)
@@ -373,18 +381,13 @@ LEGACY_CENSOR_AT = "2025-07-28 23:59:59"
 def with_lowest_bond_survivor(stints: DataFrame, person: str = PERSON, out: str = "likely_duplicate") -> DataFrame:
     """Older rule, per (person, stint_ID): the survivor is the last row holding the lowest
     non-null initial bond, or the last row when no bond is recorded; the others are flagged.
-    Null for an unknown person.
-
-    One aggregate picks the survivor: rows are compared by (negated bond, nulls lowest) and
-    then by stint order, so the maximum is the last row with the lowest bond.
-    """
-    order = [F.col(c) for c in (person, "book_in_date_time", "detention_facility_code", *PROVENANCE)] + [F.col(ROW_ID)]
-    key = F.struct((-F.col("initial_bond_set_amount")).alias("b"), order_struct(*order).alias("o"))
-    known = stints.where(F.col(person).isNotNull())
-    kept = known.groupBy(person, "stint_ID").agg(F.max_by(ROW_ID, key).alias(ROW_ID)).select(
-        ROW_ID, F.lit(True).alias("_kept"))
-    joined = stints.join(kept, ROW_ID, "left")
-    return joined.withColumn(out, F.when(F.col(person).isNotNull(), F.col("_kept").isNull())).drop("_kept")
+    Null for an unknown person.  One window over the booking's rows."""
+    known = F.col(person).isNotNull()
+    order = [F.col(c) for c in (person, "book_in_date_time", "detention_facility_code", *PROVENANCE)]
+    keyed = stints.withColumn(SPREAD, spread_key(known, _identity()))
+    w = Window.partitionBy(person, "stint_ID", SPREAD).orderBy(
+        F.col("initial_bond_set_amount").asc_nulls_last(), *descending(order))
+    return keyed.withColumn(out, F.when(known, F.row_number().over(w) > 1)).drop(SPREAD)
 
 
 def build_legacy_stints(spark: SparkSession, root: str) -> DataFrame:

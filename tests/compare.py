@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -41,9 +41,19 @@ def _norm(v):
     return v
 
 
+def _sort_text(x) -> str:
+    return f"{x:.4f}" if isinstance(x, float) else str(x)
+
+
 def rows_of(records, columns) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df, columns):
@@ -62,4 +72,5 @@ def assert_same(df, con, sql, columns=None):
     got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (g, w) in enumerate(zip(got, want)):
-        assert g == w, f"row {i} differs:\n spark {g}\n sql   {w}"
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), \
+            f"row {i} differs:\n spark {g}\n sql   {w}"
