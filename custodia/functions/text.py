@@ -17,15 +17,20 @@ def squish(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
+# Empty or exactly NA once white space (non-breaking included) is collapsed and trimmed.
+BLANK_PATTERN = r"(?U)^\s*(NA)?\s*$"
+
+
 def is_redacted(c: Column) -> Column:
-    """True when the squished text contains a redaction pattern; null for a null cell."""
-    return squish(c).rlike(REDACTION_PATTERN)
+    """True when the text, white space collapsed, contains a redaction pattern; null for a
+    null cell.  Collapsing white space cannot create or remove ``(b)`` or ``b(<digit>)``, so
+    the pattern is tested on the cell as it is."""
+    return c.rlike(REDACTION_PATTERN)
 
 
 def is_blank(c: Column) -> Column:
-    """True for null, empty after squishing, or exactly ``NA``."""
-    s = squish(c)
-    return c.isNull() | (s == "") | (s == "NA")
+    """True for null, empty after collapsing white space and trimming, or exactly ``NA``."""
+    return c.isNull() | c.rlike(BLANK_PATTERN)
 
 
 def is_uninformative(c: Column, is_string: bool) -> Column:

@@ -143,3 +143,16 @@ def test_names():
     assert all(len(s) <= 32 for s in short)
     assert len({s.lower() for s in short}) == len(short)
     assert short[-1] == "short"
+
+
+def test_blank_and_redacted_cells(spark):
+    from custodia.functions.text import is_blank, is_redacted, is_uninformative
+
+    # Cell values below are made up for the test, including redaction-like markers.
+    cells = [None, "", "   ", " NA ", " NA ", "na", "N A", "(B)(6)", "b(7)C", "x b( 6)", "B(x)", "Texas"]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = df.select(is_blank(F.col("c")).alias("b"), F.coalesce(is_redacted(F.col("c")), F.lit(False)).alias("r"),
+                    is_uninformative(F.col("c"), True).alias("u")).collect()
+    assert [r["b"] for r in got] == [True, True, True, True, True, False, False, False, False, False, False, False]
+    assert [r["r"] for r in got] == [False, False, False, False, False, False, False, True, True, False, False, False]
+    assert [r["u"] for r in got] == [True] * 5 + [False, False, True, True, False, False, False]
