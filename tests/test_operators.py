@@ -149,7 +149,7 @@ def test_blank_and_redacted_cells(spark):
     from custodia.functions.text import is_blank, is_redacted, is_uninformative
 
     # Cell values below are made up for the test, including redaction-like markers.
-    cells = [None, "", "   ", " NA ", " NA ", "na", "N A", "(B)(6)", "b(7)C", "x b( 6)", "B(x)", "Texas"]
+    cells = [None, "", "   ", " NA ", "\u00a0NA\u00a0\t", "na", "N A", "(B)(6)", "b(7)C", "x b( 6)", "B(x)", "Texas"]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = df.select(is_blank(F.col("c")).alias("b"), F.coalesce(is_redacted(F.col("c")), F.lit(False)).alias("r"),
                     is_uninformative(F.col("c"), True).alias("u")).collect()
