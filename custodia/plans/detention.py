@@ -648,3 +648,37 @@ SELECT stint_ID, CASE WHEN anonymized_identifier IS NULL THEN NULL ELSE r > 1 EN
        file_original, sheet_original, row_original
 FROM ranked
 """
+
+BUILD_LEGACY_STAYS_SQL = f"""
+WITH {STINT_KEYS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY anonymized_identifier, stint_ID
+      ORDER BY initial_bond_set_amount ASC NULLS LAST, anonymized_identifier DESC NULLS LAST,
+               book_in_date_time DESC NULLS LAST, detention_facility_code DESC NULLS LAST,
+               file_original DESC NULLS LAST, sheet_original DESC NULLS LAST, row_original DESC NULLS LAST) AS r
+  FROM keyed
+),
+surv AS (SELECT * FROM ranked WHERE anonymized_identifier IS NOT NULL AND r = 1),
+ord AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY stay_ID ORDER BY book_in_date_time ASC NULLS FIRST,
+                       book_out_date_time ASC NULLS FIRST, detention_facility_code ASC NULLS FIRST,
+                       file_original, sheet_original, row_original) AS pos,
+    count(*) OVER (PARTITION BY stay_ID) AS n,
+    epoch_us(coalesce(book_out_date_time, TIMESTAMP '2025-07-28 23:59:59')) - epoch_us(book_in_date_time) AS len
+  FROM surv
+),
+lng AS (
+  SELECT stay_ID, pos AS longest_pos FROM (
+    SELECT stay_ID, pos, row_number() OVER (PARTITION BY stay_ID ORDER BY len DESC, pos DESC) AS rr
+    FROM ord WHERE len IS NOT NULL) WHERE rr = 1
+)
+SELECT o.stay_ID, count(*) AS n_stints,
+  CASE WHEN count(o.detention_facility_code) = count(*)
+       THEN string_agg(o.detention_facility_code, '; ' ORDER BY o.pos) END AS detention_facility_codes_all,
+  max(CASE WHEN o.pos = l.longest_pos THEN o.detention_facility_code END) AS detention_facility_code_longest,
+  max(CASE WHEN o.pos = o.n THEN o.initial_bond_set_amount END) AS initial_bond_set_amount
+FROM ord o LEFT JOIN lng l ON o.stay_ID IS NOT DISTINCT FROM l.stay_ID
+GROUP BY o.stay_ID
+"""

@@ -207,3 +207,85 @@ SELECT 'encounters' AS source, * FROM encounter_records
 UNION ALL BY NAME
 SELECT 'removals' AS source, * FROM removal_records
 """
+
+
+def _nulled(col: str) -> str:
+    return f"CASE WHEN {col} IN ('b(6), b(7)c', 'b(6), b(7)C') THEN NULL ELSE {col} END"
+
+
+def _same_day_sql(table: str, date_expr: str, person: str, out: str, extra: str, provenance: str) -> str:
+    return f"""
+SELECT {extra}
+       CASE WHEN {person} IS NULL THEN NULL
+            ELSE count(*) OVER (PARTITION BY {date_expr}, {person}) > 1 END AS {out},
+       {provenance}
+FROM {table}
+"""
+
+
+BUILD_ENCOUNTERS_SQL = _same_day_sql(
+    "encounter_records", "event_date", "unique_identifier", "duplicate_likely",
+    "CAST(event_date AS DATE) AS event_date, unique_identifier,", "file_original, sheet_original, row_original")
+
+BUILD_REMOVALS_SQL = _same_day_sql(
+    "removal_records", "departed_date", "unique_identifier", "duplicate_likely",
+    "CAST(departed_date AS DATE) AS departed_date, unique_identifier, CAST(trunc(birth_year) AS INTEGER) AS birth_year,",
+    "file_original, sheet_original, row_original")
+
+BUILD_HISTORICAL_ARRESTS_SQL = _same_day_sql(
+    "arrests_history", "CAST(apprehension_date AS DATE)", "unique_identifier", "dupe_flag_day",
+    "apprehension_date, unique_identifier, case_id,", "file, sheet, row")
+
+BUILD_DETAINERS_SQL = f"""
+WITH d AS (
+  SELECT detainer_prepare_date, {_nulled('anonymized_identifier')} AS unique_identifier, birth_year,
+         file_original, sheet_original, row_original
+  FROM detainer_records
+)
+SELECT detainer_prepare_date, unique_identifier, CAST(trunc(birth_year) AS INTEGER) AS birth_year,
+       CASE WHEN unique_identifier IS NULL THEN NULL
+            ELSE count(*) OVER (PARTITION BY detainer_prepare_date, unique_identifier) > 1 END AS duplicate_likely,
+       file_original, sheet_original, row_original
+FROM d
+"""
+
+BUILD_LEGACY_DETAINERS_SQL = f"""
+WITH d AS (
+  SELECT {_nulled('detainer_criminality')} AS detainer_prepared_criminality,
+         {_nulled('detainer_threat_level')} AS detainer_prep_threat_level,
+         {_nulled('detainer_facility')} AS detention_facility,
+         detainer_prepare_date, {_nulled('anonymized_identifier')} AS person,
+         file_original, sheet_original, row_original
+  FROM detainer_records
+)
+SELECT detainer_prepared_criminality, detainer_prep_threat_level, detention_facility,
+       CASE WHEN person IS NULL THEN NULL
+            ELSE count(*) OVER (PARTITION BY detainer_prepare_date, person) > 1 END AS duplicate_likely,
+       file_original, sheet_original, row_original
+FROM d
+"""
+
+
+def _build_arrests_sql() -> str:
+    from custodia.plans.arrests import ARREST_EPISODES_SQL, IMPUTE_APPREHENSION_STATE_SQL
+    imputed = IMPUTE_APPREHENSION_STATE_SQL.replace(
+        "FROM arrest_records",
+        "FROM (SELECT * REPLACE (" + ", ".join(f"{_nulled(c)} AS {c}" for c in ("state", "toa_current_duty_site"))
+        + ") FROM arrest_records)")
+    return f"""
+WITH e AS ({ARREST_EPISODES_SQL}),
+i AS ({imputed})
+SELECT CAST(a.apprehension_date AS DATE) AS apprehension_date, a.apprehension_date AS apprehension_date_time,
+       i.apprehension_state_filled_in, i.state AS apprehension_state_original,
+       {_nulled('a.toa_current_duty_aor')} AS apprehension_aor,
+       {_nulled('a.apprehension_final_program')} AS final_program,
+       CAST(trunc(a.birth_year) AS INTEGER) AS birth_year, e.unique_identifier,
+       e.duplicate_episode_identifier, e.duplicate_episode_first, e.duplicate_likely, e.duplicate_drop_row,
+       a.file_original, a.sheet_original, a.row_original
+FROM arrest_records a
+JOIN e USING (file_original, sheet_original, row_original)
+JOIN i USING (file_original, sheet_original, row_original)
+"""
+
+
+BUILD_ARRESTS_SQL = _build_arrests_sql()
