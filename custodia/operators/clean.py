@@ -139,3 +139,53 @@ def truncate_to_int(df: DataFrame, cols) -> DataFrame:
     """Double to integer by truncation; values out of range become null."""
     return df.withColumns({c: F.col(c).try_cast("int") if hasattr(F.col(c), "try_cast")
                            else F.expr(f"try_cast(`{c}` as int)") for c in cols if c in df.columns})
+
+
+def clean_names(df: DataFrame) -> DataFrame:
+    """Headers to unique snake_case names; repeats get ``_2``, ``_3`` in column order."""
+    from custodia.functions.names import snake_case, unique_names
+    return df.toDF(*unique_names([snake_case(c) for c in df.columns]))
+
+
+def tag_source(df: DataFrame, file: str | Column | None = None, sheet: str | Column | None = None,
+               file_col: str = "file_original", sheet_col: str = "sheet_original") -> DataFrame:
+    """Provenance columns: the given file and sheet (text or columns), or the base name of the
+    file each row was read from when ``file`` is not given (the scan must be a file source)."""
+    def as_col(v):
+        return v if isinstance(v, Column) else F.lit(v)
+
+    source = as_col(file) if file is not None else F.regexp_extract(F.col("_metadata.file_name"), r"([^/]*)$", 1)
+    out = df.withColumn(file_col, source)
+    return out.withColumn(sheet_col, as_col(sheet)) if sheet is not None else out
+
+
+def select_columns(df: DataFrame, keep=None, drop=(), drop_prefix: str | None = None) -> DataFrame:
+    """Keep (in order, renaming with ``{new: old}`` pairs allowed), then drop by name if
+    present and by prefix."""
+    out = df
+    if keep is not None:
+        cols = []
+        for k in keep:
+            if isinstance(k, dict):
+                cols += [F.col(old).alias(new) for new, old in k.items()]
+            else:
+                cols.append(F.col(k))
+        out = out.select(*cols)
+    gone = [c for c in out.columns if c in set(drop) or (drop_prefix and c.startswith(drop_prefix))]
+    return out.drop(*gone)
+
+
+def filter_rows(df: DataFrame, *conditions: Column) -> DataFrame:
+    """Rows for which every condition is true; a null condition drops the row."""
+    out = df
+    for c in conditions:
+        out = out.where(F.coalesce(c, F.lit(False)))
+    return out
+
+
+def sort_rows(df: DataFrame, keys, nulls_first: bool = True) -> DataFrame:
+    """Total sort on ``keys`` (ascending) with nulls first or last; range-partitioned, so
+    no single task sorts the table."""
+    order = [(F.col(k) if isinstance(k, str) else k) for k in keys]
+    order = [c.asc_nulls_first() if nulls_first else c.asc_nulls_last() for c in order]
+    return df.orderBy(*order)

@@ -54,3 +54,12 @@ def last_per_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
 def distinct_keys(df: DataFrame, keys) -> DataFrame:
     """Distinct key list."""
     return df.select(*keys).distinct()
+
+
+def flag_membership(df: DataFrame, kept: DataFrame, on, out: str = "is_member") -> DataFrame:
+    """Mark rows whose key appears in ``kept`` (left join to its distinct keys, null-safe);
+    use ``join(kept, on, "left_semi" | "left_anti")`` to filter instead of flagging."""
+    keys = list(on)
+    marks = kept.select(*keys).distinct().withColumn(out, F.lit(True))
+    joined = null_safe_join(df, marks, keys, "left")
+    return joined.withColumn(out, F.coalesce(F.col(out), F.lit(False)))

@@ -43,3 +43,12 @@ def assign_chunks(df: DataFrame, order: list[Column], rows: int = 1_000_000, lab
     out = numbered.withColumn("chunk", chunk).withColumn(
         "sheet_label", F.concat(F.lit(label_prefix), F.col("chunk").cast("string")))
     return out if keep_position else out.drop("_pos")
+
+
+def number_source_rows(df: DataFrame, order: list[Column], by=("file_original", "sheet_original"),
+                       offset: int = 7, out: str = "row_original") -> DataFrame:
+    """Spreadsheet row number of each row: its position within (file, sheet) in ``order`` plus
+    the preamble and header rows.  One sheet holds at most about a million rows, which bounds
+    each window partition."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn(out, (F.row_number().over(w) + F.lit(offset)).cast("int"))

@@ -17,3 +17,29 @@ def read_table_in_stored_order(spark: SparkSession, root: str, name: str) -> Dat
     return read_table(spark, root, name).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
     )
+
+
+def list_release_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Files under ``folder`` whose base name matches ``pattern`` (lock files ``~...`` skipped),
+    with ``label`` (base name without extension).  Only file metadata is read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", "length", "modificationTime"))
+    base = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    return files.where(base.rlike(pattern) & ~base.startswith("~")).select(
+        "path", base.alias("file_name"), F.regexp_replace(base, r"\.[^.]*$", "").alias("label"), "length")
+
+
+def read_arrow_ipc(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Arrow IPC (Feather v2) files under ``folder`` decoded on executors, one file per task
+    call; ``schema`` is the Spark schema of the rows."""
+    def decode(batches):
+        import pyarrow as pa
+        import pyarrow.ipc as ipc
+
+        for batch in batches:
+            for content in batch.column("content").to_pylist():
+                table = ipc.open_file(pa.BufferReader(content)).read_all()
+                yield from table.to_batches()
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.arrow").load(folder).select("content")
+    return files.mapInArrow(decode, schema)

@@ -168,3 +168,38 @@ def test_plans_avoid_cartesian_products_and_python_in_hot_paths(spark, sf001):
         plan = q(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_arrow_ipc_round_trip_and_file_listing(spark, data_dir):
+    from custodia.sources.tables import list_release_files, read_arrow_ipc
+    from custodia.sources.writers import write_arrow_ipc
+
+    root = os.path.join(data_dir, "sf0.001")
+    df = read_table(spark, root, "encounter_records")
+    folder = tempfile.mkdtemp(prefix="custodia-ipc-")
+    written = write_arrow_ipc(df.repartition(3), folder).collect()
+    assert sum(r["rows"] for r in written) == df.count()
+    back = read_arrow_ipc(spark, folder, df.schema)
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    listed = list_release_files(spark, folder, r"^part-.*\.arrow$").collect()
+    assert len(listed) == len(written)
+    assert all(r["label"] == r["file_name"][:-len(".arrow")] for r in listed)
+
+
+def test_small_column_operators(spark):
+    from custodia.operators.clean import clean_names, filter_rows, select_columns, sort_rows, tag_source
+    from custodia.operators.grouping import flag_membership
+    from custodia.operators.numbering import number_source_rows
+
+    df = spark.createDataFrame([(1, "a", None), (2, "b", True), (3, None, False)], "`Row ID` int, `Row-ID` string, ok boolean")
+    named = clean_names(df)
+    assert named.columns == ["row_id", "row_id_2", "ok"]
+    assert filter_rows(named, F.col("ok")).count() == 1
+    assert select_columns(named, keep=["row_id", {"name": "row_id_2"}], drop_prefix="row").columns == ["name"]
+    assert [r[0] for r in sort_rows(named, ["row_id_2"]).collect()] == [3, 1, 2]
+    tagged = tag_source(named, "f.xlsx", "S1")
+    numbered = number_source_rows(tagged, [F.col("row_id")])
+    assert [r["row_original"] for r in numbered.orderBy("row_id").collect()] == [8, 9, 10]
+    kept = spark.createDataFrame([("a",), (None,)], "row_id_2 string")
+    flags = {r["row_id"]: r["is_member"] for r in flag_membership(named, kept, ["row_id_2"]).collect()}
+    assert flags == {1: True, 2: False, 3: True}
