@@ -26,8 +26,9 @@ MANIFEST = T.StructType([T.StructField("path", T.StringType()), T.StructField("r
 
 
 def write_parquet(df: DataFrame, path: str, level: int | None = None) -> None:
-    """Zstandard Parquet, replacing what is at ``path``; ``level`` sets the Zstandard level."""
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+    """Zstandard Parquet at ``path``, which must not exist yet (nothing is ever deleted);
+    ``level`` sets the Zstandard level."""
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if level is not None:
         writer = writer.option("parquet.compression.codec.zstd.level", str(level))
     writer.parquet(path)

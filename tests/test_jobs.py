@@ -102,6 +102,7 @@ def test_publish_round_trip(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="custodia-publish-")
     manifest = publish.publish_release(spark, root, out).collect()
+    assert all(r["path"].startswith(publish.latest_run(spark, out)) for r in manifest)
     n = read_table(spark, root, "arrest_records").count()
     by_format: dict = {}
     for r in manifest:
@@ -203,3 +204,41 @@ def test_small_column_operators(spark):
     kept = spark.createDataFrame([("a",), (None,)], "row_id_2 string")
     flags = {r["row_id"]: r["is_member"] for r in flag_membership(named, kept, ["row_id_2"]).collect()}
     assert flags == {1: True, 2: False, 3: True}
+
+
+def test_refresh_adds_a_run_and_keeps_the_previous_one(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="custodia-refresh-")
+    first = publish.refresh_release_outputs(spark, root, out).collect()
+    run1 = publish.latest_run(spark, out)
+    second = publish.refresh_release_outputs(spark, root, out).collect()
+    run2 = publish.latest_run(spark, out)
+    assert run1 != run2 and os.path.isdir(run1)
+    assert [r["rows"] for r in first] == [r["rows"] for r in second]
+    names = {r["table_name"] for r in second}
+    assert names == {"arrests", "detainers", "encounters", "removals", "detention_stints", "detention_stays",
+                     "arrests_with_stays"}
+    a = spark.read.parquet(os.path.join(run1, "arrests_with_stays.parquet"))
+    b = spark.read.parquet(os.path.join(run2, "arrests_with_stays.parquet"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_replayed_batch_adds_no_rows(spark, sf001):
+    from custodia.operators.episodes import flag_same_key
+    from custodia.streaming.incremental import BUCKET, BucketedRecompute, person_bucket
+
+    prov = ["file_original", "sheet_original", "row_original"]
+
+    def bucket_of(df):
+        return person_bucket(F.col("unique_identifier"), [F.col(c) for c in prov], 4)
+
+    def transform(df):
+        return flag_same_key(df, "unique_identifier", ["event_date"], out="repeated").select(*prov, "repeated", BUCKET)
+
+    rows = read_table(spark, sf001, "encounter_records")
+    handler = BucketedRecompute(tempfile.mkdtemp(prefix="custodia-replay-"), transform, bucket_of)
+    handler(rows, 0)
+    handler(rows, 0)
+    current = handler.current(spark)
+    assert current.count() == rows.count()
+    assert current.select(*prov).distinct().count() == rows.count()
