@@ -537,6 +537,8 @@ stays AS (
          THEN string_agg(o.detention_facility_code, '; ' ORDER BY o.pos) END AS detention_facility_codes_all,
     min(o.initial_bond_set_amount) AS initial_bond_set_amount,
     max(CASE WHEN o.pos = o.n THEN o.case_status END) AS case_status,
+    max(CASE WHEN o.pos = o.n THEN o.gender END) AS gender,
+    max(CASE WHEN o.pos = o.n THEN o.birth_year END) AS birth_year,
     max(CASE WHEN o.pos = o.n THEN o.stay_release_reason END) AS stay_release_reason,
     max(CASE WHEN o.pos = 1 THEN o.detention_facility_code END) AS detention_facility_code_first,
     max(CASE WHEN o.pos = l.longest_pos THEN o.detention_facility_code END) AS detention_facility_code_longest,
