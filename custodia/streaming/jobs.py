@@ -52,3 +52,24 @@ def streaming_arrest_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_same_day_encounters(spark: SparkSession, root: str) -> DataFrame:
     return same_day_encounter_stream(spark, root, name_glob="encounter_records.parquet")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# After all input has arrived, the streamed results equal the batch results over the table.
+
+def _streaming_sql():
+    from custodia.plans.arrests import ARREST_EPISODES_SQL
+    from custodia.plans.releases import SAME_DAY_REPEATS_SQL
+    episodes = f"""
+SELECT unique_identifier, duplicate_episode_identifier, duplicate_episode_first, duplicate_likely,
+       duplicate_drop_row, file_original, sheet_original, row_original
+FROM ({ARREST_EPISODES_SQL})
+"""
+    same_day = f"""
+SELECT file AS file_original, sheet AS sheet_original, row AS row_original, repeated
+FROM ({SAME_DAY_REPEATS_SQL}) WHERE source = 'encounter_records'
+"""
+    return episodes, same_day
+
+
+STREAMING_ARREST_EPISODES_SQL, STREAMING_SAME_DAY_ENCOUNTERS_SQL = _streaming_sql()
