@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custodia.session import checkpoint_root
+from custodia.session import scratch_dir
 
 
 def global_row_id(df: DataFrame, order: list[Column], out: str = "row_id", partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in ``order`` (which must be total) with no gaps.
 
-    Rows are range-partitioned and sorted inside each partition; a per-partition position is
-    taken and the result is checkpointed, because range bounds come from sampling and must
-    not change if a task is recomputed.  Partition sizes (one row per partition, a proven
-    small table) give each partition's offset, which is broadcast back.
+    Rows are range-partitioned and sorted inside each partition, and each row's partition and
+    position are written once as Parquet under the checkpoint folder, because range bounds come
+    from sampling and must not change between the job that counts partitions and the job that
+    numbers rows.  Partition sizes (one row per partition, a table bounded by the partition
+    count) give each partition's offset, which is broadcast back.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    path = scratch_dir(spark, "numbered")
+    (df.repartitionByRange(n, *order)
+     .sortWithinPartitions(*order)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .withColumn("_part", F.spark_partition_id())
+     .write.parquet(path))
+    staged = spark.read.parquet(path)
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_base", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
