@@ -16,8 +16,13 @@ from custodia.functions.timecalc import MICROS_PER_HOUR, micros_between, micros_
 from custodia.operators.dedupe import spread_key
 
 
+# Bucket of rows without a time: after every timed bucket, so "nulls last" holds and joins on
+# the bucket stay plain equi-joins (a null-safe key would force the rows to be shuffled again).
+NO_TIME_BUCKET = 2**62
+
+
 def _bucket(ts: Column, bucket_micros: int) -> Column:
-    return F.floor(micros_since_epoch(ts) / F.lit(bucket_micros))
+    return F.coalesce(F.floor(micros_since_epoch(ts) / F.lit(bucket_micros)), F.lit(NO_TIME_BUCKET))
 
 
 def neighbour_times(df: DataFrame, key: str, ts: str, order: list[Column],
@@ -29,7 +34,7 @@ def neighbour_times(df: DataFrame, key: str, ts: str, order: list[Column],
     bucket_micros = int(bucket_hours * MICROS_PER_HOUR)
     rows = df.withColumn("_bucket", _bucket(F.col(ts), bucket_micros))
     per_bucket = (
-        rows.where(F.col("_bucket").isNotNull())
+        rows.where(F.col(ts).isNotNull())
         .groupBy(key, "_bucket")
         .agg(F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax"))
     )
@@ -74,14 +79,13 @@ def sessionize(df: DataFrame, key: str, ts: str, order: list[Column], gap_hours:
     # Episodes opened in earlier buckets of the same key: a prefix sum over a small table
     # with one row per (key, bucket); null-time rows come after every timed bucket.
     starts = rows.groupBy(key, "_bucket").agg(F.sum(F.col("_first").cast("long")).alias("_n"))
-    before = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
+    before = Window.partitionBy(key).orderBy(F.col("_bucket")).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = starts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    o = offsets.select(F.col(key).alias("_okey"), F.col("_bucket").alias("_obucket"), "_offset")
-    rows = rows.join(o, (rows[key] == o["_okey"]) & rows["_bucket"].eqNullSafe(o["_obucket"]), "left")
+    rows = rows.join(offsets, [key, "_bucket"], "left")
     return (
         rows.withColumn("_episode", (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_okey", "_obucket", "_offset", "_local", "_bucket", "_pos", "_prev_ts", "_next_ts")
+        .drop("_offset", "_local", "_bucket", "_pos", "_prev_ts", "_next_ts")
     )
 
 
