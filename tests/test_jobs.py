@@ -214,7 +214,16 @@ def test_refresh_adds_a_run_and_keeps_the_previous_one(spark, data_dir):
     second = publish.refresh_release_outputs(spark, root, out).collect()
     run2 = publish.latest_run(spark, out)
     assert run1 != run2 and os.path.isdir(run1)
-    assert [r["rows"] for r in first] == [r["rows"] for r in second]
+    def totals(manifest):
+        out: dict = {}
+        for r in manifest:
+            out[(r["table_name"], r["format"])] = out.get((r["table_name"], r["format"]), 0) + r["rows"]
+        return out
+
+    assert totals(first) == totals(second)
+    for (table, fmt), rows in totals(second).items():
+        assert rows == totals(second)[(table, "parquet")], (table, fmt)
+    assert ("detention_stints", "sheets") in totals(second) and ("encounters", "arrow") in totals(second)
     names = {r["table_name"] for r in second}
     assert names == {"arrests", "detainers", "encounters", "removals", "detention_stints", "detention_stays",
                      "arrests_with_stays"}
