@@ -117,7 +117,7 @@ def build_legacy_arrests(spark: SparkSession, root: str) -> DataFrame:
                           "duplicate_likely", *PROVENANCE)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # Independent formulations of the queries above over the raw tables, registered as views
 # under their table names; the tests compare each query with its SQL.
 

@@ -408,7 +408,7 @@ def build_legacy_stays(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # Independent formulations over the raw tables (registered as views under their names).
 
 # Columns of the stint release, in file order.

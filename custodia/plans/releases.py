@@ -181,7 +181,7 @@ def union_release_workbooks(spark: SparkSession, root: str) -> DataFrame:
     }, "source")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 SAME_DAY_REPEATS_SQL = """
 WITH r AS (

@@ -414,7 +414,7 @@ def validate_arrest_stays(spark: SparkSession, root: str) -> DataFrame:
     return report.unionByName(extra)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 GRADE_RULE_REPORT_SQL = """
 WITH c AS (

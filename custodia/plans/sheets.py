@@ -58,7 +58,7 @@ def build_facility_documents(spark: SparkSession, root: str) -> DataFrame:
     return listings.facility_documents(_items(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 SELECT_RELEASE_FILES_SQL = r"""
 SELECT DISTINCT file_name, regexp_replace(file_name, '\.[^.]*$', '') AS label

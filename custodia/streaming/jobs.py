@@ -54,7 +54,7 @@ def streaming_same_day_encounters(spark: SparkSession, root: str) -> DataFrame:
     return same_day_encounter_stream(spark, root, name_glob="encounter_records.parquet")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB)
 # After all input has arrived, the streamed results equal the batch results over the table.
 
 def _streaming_sql():
