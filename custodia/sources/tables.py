@@ -43,3 +43,37 @@ def read_arrow_ipc(spark: SparkSession, folder: str, schema) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.arrow").load(folder).select("content")
     return files.mapInArrow(decode, schema)
+
+
+def scan_zip_members(spark: SparkSession, folder: str, member_pattern: str = r"\.xlsx$",
+                     bundle_glob: str = "*.zip") -> DataFrame:
+    """Members of the zip bundles under ``folder`` whose name matches ``member_pattern``:
+    ``(bundle, member, content)``.  Bundles are opened on executors; a bundle is one task's
+    work, and each member becomes its own row for the jobs downstream."""
+    import re
+
+    pattern = re.compile(member_pattern)
+
+    def expand(batches):
+        import io
+        import zipfile
+
+        import pyarrow as pa
+
+        schema = pa.schema([("bundle", pa.string()), ("member", pa.string()), ("content", pa.binary())])
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for path, content in zip(paths, contents):
+                with zipfile.ZipFile(io.BytesIO(content)) as bundle:
+                    for info in bundle.infolist():
+                        name = info.filename.rsplit("/", 1)[-1]
+                        if info.is_dir() or name.startswith("~") or not pattern.search(name):
+                            continue
+                        yield pa.RecordBatch.from_pydict(
+                            {"bundle": [path], "member": [info.filename], "content": [bundle.read(info)]},
+                            schema=schema)
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", bundle_glob)
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    return files.mapInArrow(expand, "bundle string, member string, content binary")

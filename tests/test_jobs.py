@@ -251,3 +251,17 @@ def test_a_replayed_batch_adds_no_rows(spark, sf001):
     current = handler.current(spark)
     assert current.count() == rows.count()
     assert current.select(*prov).distinct().count() == rows.count()
+
+
+def test_zip_members_are_expanded(spark):
+    from custodia.sources.tables import scan_zip_members
+
+    folder = tempfile.mkdtemp(prefix="custodia-zip-")
+    # A made-up bundle: two workbook members, a lock file and a text file.
+    with zipfile.ZipFile(os.path.join(folder, "bundle.zip"), "w") as z:
+        z.writestr("fy2012/arrests-a.xlsx", b"first")
+        z.writestr("fy2013/arrests-b.xlsx", b"second")
+        z.writestr("fy2013/~$arrests-b.xlsx", b"lock")
+        z.writestr("readme.txt", b"text")
+    rows = sorted((r["member"], bytes(r["content"])) for r in scan_zip_members(spark, folder).collect())
+    assert rows == [("fy2012/arrests-a.xlsx", b"first"), ("fy2013/arrests-b.xlsx", b"second")]
