@@ -265,3 +265,74 @@ def test_zip_members_are_expanded(spark):
         z.writestr("readme.txt", b"text")
     rows = sorted((r["member"], bytes(r["content"])) for r in scan_zip_members(spark, folder).collect())
     assert rows == [("fy2012/arrests-a.xlsx", b"first"), ("fy2013/arrests-b.xlsx", b"second")]
+
+
+def _workbook_with_shared_strings(path):
+    """A made-up workbook written by hand: shared strings, a skipped cell, a boolean, a serial
+    date and a second sheet, in the 1904 date system."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><workbookPr date1904="1"/>'
+                   '<sheets><sheet name="First" sheetId="1" r:id="rId1"/><sheet name="Second" sheetId="2" '
+                   'r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">'
+                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="/xl/worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}"><si><t>Name</t></si><si><r><t>Ri</t></r>'
+                   '<r><t>ch</t></r></si></sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
+                   '<row r="3"><c r="A3" t="b"><v>1</v></c><c r="B3"><v>45207.5</v></c>'
+                   '<c r="D3" t="inlineStr"><is><t>x &amp; y</t></is></c><c r="E3"/></row>'
+                   '</sheetData></worksheet>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{main}"><sheetData><row r="2">'
+                   '<c r="B2" t="str"><v>only</v></c></row></sheetData></worksheet>')
+
+
+def test_workbooks_read_back_as_cells(spark):
+    import pandas as pd
+
+    from custodia.sources.writers import write_workbook
+    from custodia.sources.xlsx import read_workbooks
+
+    folder = tempfile.mkdtemp(prefix="custodia-xlsx-")
+    frame = pd.DataFrame({"Case ID": ["000123", None, "b(6), b(7)c"], "Amount": [1.5, None, 7.0],
+                          "Flag": [True, False, None]})
+    write_workbook(frame, os.path.join(folder, "written.xlsx"), "Sheet 1")
+    _workbook_with_shared_strings(os.path.join(folder, "handmade.xlsx"))
+    with open(os.path.join(folder, "~$written.xlsx"), "wb") as fh:
+        fh.write(b"lock")
+    got = {(r["file_name"], r["sheet_name"], r["row_number"]): (r["cells"], r["epoch_1904"])
+           for r in read_workbooks(spark, folder).collect()}
+    assert got[("written.xlsx", "Sheet 1", 1)] == (["Case ID", "Amount", "Flag"], False)
+    assert got[("written.xlsx", "Sheet 1", 2)][0] == ["000123", "1.5", "TRUE"]
+    assert got[("written.xlsx", "Sheet 1", 3)][0] == [None, None, "FALSE"]
+    assert got[("written.xlsx", "Sheet 1", 4)][0] == ["b(6), b(7)c", "7.0"]
+    assert got[("handmade.xlsx", "First", 1)] == (["Name", None, "Rich"], True)
+    assert got[("handmade.xlsx", "First", 3)][0] == ["TRUE", "45207.5", None, "x & y"]
+    assert got[("handmade.xlsx", "Second", 2)][0] == [None, "only"]
+    assert len(got) == 7
+
+
+def test_workbook_bytes_to_typed_rows(spark):
+    import pandas as pd
+
+    from custodia.sources.workbooks import decode_sheet_rows
+    from custodia.sources.writers import write_workbook
+    from custodia.sources.xlsx import read_workbooks
+
+    folder = tempfile.mkdtemp(prefix="custodia-xlsx-typed-")
+    # Made-up rows: a serial date, a text date, an unparseable date, a short row.
+    frame = pd.DataFrame({"Detainer Prepare Date": ["45207.65597", "2023-10-08 15:44:36", "unknown", None],
+                          "Birth Year": ["1990", "x", None, "1985.0"],
+                          "Unique Identifier": ["a1", None, "c3", None]})
+    write_workbook(frame, os.path.join(folder, "detainers-test.xlsx"), "Detainers")
+    cells = read_workbooks(spark, folder)
+    typed = {r["row_original"]: r for r in decode_sheet_rows(cells, header_row=1, stage=False).collect()}
+    when = dt.datetime(2023, 10, 8, 15, 44, 36)
+    assert [typed[i]["detainer_prepare_date"] for i in (2, 3, 4, 5)] == [when, when, None, None]
+    assert [typed[i]["birth_year"] for i in (2, 3, 4, 5)] == [1990.0, None, None, 1985.0]
+    assert [typed[i]["unique_identifier"] for i in (2, 3, 4, 5)] == ["a1", None, "c3", None]
+    assert {typed[i]["file_original"] for i in typed} == {"detainers-test.xlsx"}

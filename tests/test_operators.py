@@ -156,3 +156,12 @@ def test_blank_and_redacted_cells(spark):
     assert [r["b"] for r in got] == [True, True, True, True, True, False, False, False, False, False, False, False]
     assert [r["r"] for r in got] == [False, False, False, False, False, False, False, True, True, False, False, False]
     assert [r["u"] for r in got] == [True] * 5 + [False, False, True, True, False, False, False]
+
+
+def test_serial_dates_follow_the_workbook_epoch(spark):
+    from custodia.sources.workbooks import spreadsheet_time
+
+    got = spark.range(1).select(spreadsheet_time(F.lit("1.5")).alias("a"),
+                                spreadsheet_time(F.lit("1.5"), F.lit(True)).alias("b")).first()
+    assert got["a"] == dt.datetime(1899, 12, 31, 12, 0, 0)
+    assert got["b"] == dt.datetime(1904, 1, 2, 12, 0, 0)
