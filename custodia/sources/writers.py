@@ -25,6 +25,22 @@ from custodia.operators.numbering import assign_chunks
 MANIFEST = T.StructType([T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _file_system(path: str):
+    """The Arrow file system and inner path for a local path or a URI (``file:``, ``hdfs://``,
+    ``s3://`` and the other schemes Arrow knows), so tasks write where Spark writes."""
+    import pyarrow.fs as pafs
+
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    return pafs.LocalFileSystem(), os.path.abspath(path)
+
+
+def _join(folder: str, name: str) -> str:
+    return folder.rstrip("/") + "/" + name
+
+
 def write_parquet(df: DataFrame, path: str, level: int | None = None) -> None:
     """Zstandard Parquet at ``path``, which must not exist yet (nothing is ever deleted);
     ``level`` sets the Zstandard level."""
@@ -44,13 +60,12 @@ def write_arrow_ipc(df: DataFrame, folder: str) -> DataFrame:
 
     def write(batches):
         import pyarrow as pa
-        import pyarrow.fs as pafs
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        path = os.path.join(folder, f"part-{part:05d}-{token}.arrow")
-        fs, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + os.path.abspath(path))
-        fs.create_dir(os.path.dirname(inner), recursive=True)
+        path = _join(folder, f"part-{part:05d}-{token}.arrow")
+        fs, inner = _file_system(path)
+        fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         rows = 0
         with fs.open_output_stream(inner) as sink, pa.ipc.new_file(sink, schema) as out:
             for batch in batches:
@@ -110,8 +125,11 @@ def _cell(value) -> str:
 
 def write_workbook(frame: pd.DataFrame, path: str, sheet: str) -> None:
     """One sheet of rows with a header row; text is inline, numbers and booleans typed,
-    dates and times written as ISO text.  Rows are streamed into the archive."""
-    with zipfile.ZipFile(path, "w", compression=zipfile.ZIP_DEFLATED) as z:
+    dates and times written as ISO text.  Rows are streamed into the archive, which is
+    written through the file system of ``path`` (a local path or a URI)."""
+    fs, inner = _file_system(path)
+    fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(inner) as sink, zipfile.ZipFile(sink, "w", compression=zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", _workbook_xml(sheet))
@@ -132,14 +150,12 @@ def write_sheets(df: DataFrame, folder: str, order: list[Column], rows: int = 1_
     chunked = assign_chunks(df, order, rows, label_prefix, keep_position=True)
     cols = df.columns
     token = uuid.uuid4().hex[:12]
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
 
     def write(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("_pos")
         chunk = int(frame["chunk"].iloc[0])
         label = str(frame["sheet_label"].iloc[0])
-        path = os.path.join(folder, f"chunk-{chunk:05d}-{token}.xlsx")
+        path = _join(folder, f"chunk-{chunk:05d}-{token}.xlsx")
         write_workbook(frame[cols], path, label)
         return pd.DataFrame({"path": [path], "rows": [len(frame)]})
 

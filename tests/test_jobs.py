@@ -336,3 +336,19 @@ def test_workbook_bytes_to_typed_rows(spark):
     assert [typed[i]["birth_year"] for i in (2, 3, 4, 5)] == [1990.0, None, None, 1985.0]
     assert [typed[i]["unique_identifier"] for i in (2, 3, 4, 5)] == ["a1", None, "c3", None]
     assert {typed[i]["file_original"] for i in typed} == {"detainers-test.xlsx"}
+
+
+def test_writers_accept_file_uris(spark, data_dir):
+    from custodia.sources.writers import write_arrow_ipc, write_sheets
+
+    root = os.path.join(data_dir, "sf0.001")
+    df = read_table(spark, root, "removal_records")
+    folder = tempfile.mkdtemp(prefix="custodia-uri-")
+    uri = "file:" + folder
+    arrow = write_arrow_ipc(df, uri + "/ipc").collect()
+    sheets_written = write_sheets(df, uri + "/xlsx", [F.col("row_original")], rows=100).collect()
+    assert all(r["path"].startswith(uri) for r in arrow + sheets_written)
+    assert sum(r["rows"] for r in arrow) == sum(r["rows"] for r in sheets_written) == df.count()
+    assert len(os.listdir(os.path.join(folder, "ipc"))) == len(arrow)
+    assert len(os.listdir(os.path.join(folder, "xlsx"))) == len(sheets_written)
+    assert not os.path.exists("file:")
