@@ -352,3 +352,13 @@ def test_writers_accept_file_uris(spark, data_dir):
     assert len(os.listdir(os.path.join(folder, "ipc"))) == len(arrow)
     assert len(os.listdir(os.path.join(folder, "xlsx"))) == len(sheets_written)
     assert not os.path.exists("file:")
+
+
+def test_scans_prune_columns_and_push_filters(spark, sf001):
+    from custodia.plans import linkage
+
+    monthly = arrests.monthly_arrests_by_program(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in monthly.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert schemas and all("toa_current_duty_site" not in line for line in schemas)
+    candidates = linkage.arrest_stay_candidates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(anonymized_identifier)" in candidates
