@@ -21,24 +21,31 @@ FLUSH = 1_000_000
 LAST_ORDER = (1 << 63) - 1
 
 #: What a task found out about an anchor before sending it.
-ALONE, SEEN_TWICE, SETTLED = 0, 1, 2
+ALONE, SEEN_TWICE, SETTLED, DROPPED = 0, 1, 2, 3
 
 
 def identified(docs: DataFrame, key: str, text: str, shards: int) -> DataFrame:
     """``docs`` with internal columns: ``_rid`` (identity of the id and text, shared by repeated rows),
-    ``_order`` (the id; null last), ``_text`` and ``_shard``.  Other columns keep their place as
-    ``_0, _1, ...`` so that no name can clash."""
-    plain = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
-    key, text = (F.col(f"_{docs.columns.index(name)}") for name in (key, text))
+    ``_order`` (the id; null last), ``_text`` and ``_shard``.  Columns other than the text keep their place
+    as ``_0, _1, ...`` so that no name can clash."""
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    at = docs.columns.index(text)
+    key, text = F.col(f"_{docs.columns.index(key)}"), F.col(names.pop(at))
     rid = F.xxhash64(F.coalesce(text, F.lit("")), key)
-    return plain.select(
-        "*", rid.alias("_rid"), F.coalesce(key.cast("long"), F.lit(LAST_ORDER)).alias("_order"),
-        F.coalesce(text, F.lit("")).alias("_text"), F.pmod(rid, F.lit(shards)).cast("int").alias("_shard"))
+    return docs.toDF(*[f"_{i}" for i in range(len(docs.columns))]).select(
+        *names, rid.alias("_rid"), F.coalesce(key.cast("long"), F.lit(LAST_ORDER)).alias("_order"), text.alias("_text"),
+        F.pmod(rid, F.lit(shards)).cast("int").alias("_shard"))
+
+
+def shortened(keys: np.ndarray) -> np.ndarray:
+    """Five bytes of an anchor hash.  With the bucket they tell the anchors of a bucket apart; a chance
+    match only means that an anchor is looked at more closely."""
+    return keys >> np.uint64(24)
 
 
 def tags(keys: np.ndarray, rids: np.ndarray) -> np.ndarray:
     """One hash for an anchor in a document."""
-    return mix(keys ^ mix(rids.view(np.uint64)))
+    return mix(shortened(keys) ^ mix(rids.view(np.uint64)))
 
 
 def repeated_anchors(docs: DataFrame, choose: Callable, shards: int, within: bool) -> DataFrame:
@@ -49,23 +56,24 @@ def repeated_anchors(docs: DataFrame, choose: Callable, shards: int, within: boo
     def flush(held: list) -> Iterator[pa.RecordBatch]:
         keys, rids = (np.concatenate(x) for x in zip(*held))
         order = np.argsort(keys, kind="stable")
-        keys, rids = keys[order], rids[order]
         again = np.zeros(len(keys), bool)  # the same anchor in the same document
-        again[1:] = (keys[1:] == keys[:-1]) & (rids[1:] == rids[:-1])
+        again[1:] = (keys[order[1:]] == keys[order[:-1]]) & (rids[order[1:]] == rids[order[:-1]])
         twice = np.zeros(len(keys), bool)
         if within:
             twice[:-1] = again[1:]
-        keys, rids, twice = keys[~again], rids[~again], twice[~again]
-        first = np.ones(len(keys), bool)
-        first[1:] = keys[1:] != keys[:-1]
-        more = np.zeros(len(keys), bool)
-        more[:-1] = ~first[1:]
-        state = np.where(first, np.where(more | twice, SEEN_TWICE, ALONE), SETTLED).astype(np.uint8)
-        if within:  # a copy in a later document may be the one that repeats
-            starts = np.flatnonzero(first)
-            state[starts[np.logical_or.reduceat(twice, starts)]] = SEEN_TWICE
-        target = np.where(first, keys, mix(rids.view(np.uint64))) % np.uint64(shards)
-        rows = list(dealt(target.astype(np.int32), key=keys, rid=rids, state=state))
+        order, twice = order[~again], twice[~again]
+        first = np.append(True, keys[order[1:]] != keys[order[:-1]])
+        starts = np.flatnonzero(first)
+        shared = np.diff(np.append(starts, len(order))) > 1
+        state = np.full(len(keys), DROPPED, np.uint8)
+        state[order] = SETTLED
+        state[order[starts]] = np.where(shared | np.logical_or.reduceat(twice, starts), SEEN_TWICE, ALONE)
+        # In the order of the documents, so that their ids compress.
+        sent_on = state != DROPPED
+        keys, rids, state = keys[sent_on], rids[sent_on], state[sent_on]
+        target = np.where(state == SETTLED, mix(rids.view(np.uint64)), keys) % np.uint64(shards)
+        short = shortened(keys).view(np.uint8).reshape(-1, 8)[:, :5]
+        rows = list(dealt(target.astype(np.int32), key=short, rid=rids, state=state))
         yield pa.RecordBatch.from_pylist(rows, schema=sent)
 
     def send(batches):
@@ -84,7 +92,10 @@ def repeated_anchors(docs: DataFrame, choose: Callable, shards: int, within: boo
             yield from flush(held)
 
     def compare(table: pa.Table) -> pa.Table:
-        keys, rids = unpack(table["key"], np.uint64), unpack(table["rid"], np.int64)
+        rids = unpack(table["rid"], np.int64)
+        keys = np.zeros((len(rids), 8), np.uint8)
+        keys[:, :5] = unpack(table["key"], np.uint8).reshape(-1, 5)
+        keys = keys.view(np.uint64).ravel()
         state = unpack(table["state"], np.uint8)
         order = np.argsort(keys, kind="stable")
         order = order[state[order] != SETTLED]
@@ -98,7 +109,7 @@ def repeated_anchors(docs: DataFrame, choose: Callable, shards: int, within: boo
             found = order[np.repeat(repeats, sizes)]
         found = np.concatenate([found, np.flatnonzero(state == SETTLED)])
         shard = np.mod(rids[found], shards).astype(np.int32)
-        return pa.Table.from_pylist(list(dealt(shard, tag=tags(keys[found], rids[found]))), schema=kept)
+        return pa.Table.from_pylist(list(dealt(shard, tag=tags(keys[found] << np.uint64(24), rids[found]))), schema=kept)
 
     sent = pa.schema([("bucket", pa.int32()), ("key", pa.binary()), ("rid", pa.binary()), ("state", pa.binary())])
     kept = pa.schema([("bucket", pa.int32()), ("tag", pa.binary())])

@@ -92,15 +92,14 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
             return sent.empty_table()
         hashes, doc, start = (np.concatenate(x) for x in zip(*found))
         at, later = _settle(hashes, orders[doc], rids[doc], start)
-        hashes, doc, start = hashes[at], doc[at].astype(np.int32), start[at].astype(np.int32)
-        open_ = ~later
+        doc, start, open_ = doc.astype(np.int32), start.astype(np.int32), np.sort(at[~later])
+        later = np.sort(at[later])  # in the order of the documents, so that places compress
         rows = [{"shard": shard, **row} for row in dealt(
             (hashes[open_] % np.uint64(shards)).astype(np.int32), hash=hashes[open_], order=orders[doc[open_]],
             doc=doc[open_], start=start[open_])]
-        if later.any():
-            back = np.lexsort((start[later], doc[later]))
+        if len(later):
             rows.append({"shard": shard, "bucket": shard, "hash": None, "order": None,
-                         "doc": doc[later][back].tobytes(), "start": start[later][back].tobytes()})
+                         "doc": doc[later].tobytes(), "start": start[later].tobytes()})
         return pa.Table.from_pylist(rows, schema=sent)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -146,8 +145,8 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
             None, pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int64).tobytes()),
             pa.py_buffer(np.concatenate([x for x, _ in kept]).tobytes())]).cast(pa.large_string()).cast(pa.string())
         at = pa.array(place)
-        null = pa.compute.is_null(table[text_column])
-        out = {name: table[name] for name in names}
+        null = pa.compute.is_null(table["_text"])
+        out = {name: None if name == text_column else table[name] for name in names}
         out[text_column] = pa.compute.if_else(null, pa.scalar(None, pa.string()), joined.take(at))
         out["n_words"] = pa.array(np.concatenate(counts).astype(np.int64)).take(at)
         out["n_removed"] = pa.array(np.concatenate(removed).astype(np.int64)).take(at)

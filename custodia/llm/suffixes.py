@@ -114,14 +114,14 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         begin = np.append(True, hashes[by_hash][1:] != hashes[by_hash][:-1]) if len(doc) else np.zeros(0, bool)
         least = np.maximum.accumulate(np.where(begin, np.arange(len(doc)), 0))
         later = orders[doc[by_hash]] > orders[doc[by_hash[least]]]
-        rows, open_, settled = [], by_hash[begin | ~later], by_hash[later]
+        # In the order of the documents, so that places compress.
+        rows, open_, settled = [], np.sort(by_hash[~later]), np.sort(by_hash[later])
         if len(open_):
             bucket = np.searchsorted(splitters, _leading(around[open_, left:]), "right").astype(np.int32)
-            rows += [{"shard": shard, **row} for row in dealt(
-                bucket, around=np.ascontiguousarray(around[open_]).view(f"V{left + length}").ravel(), before=before[open_],
-                after=after[open_], order=orders[doc[open_]], doc=doc[open_].astype(np.int32), start=start[open_].astype(np.int32))]
+            rows += [{"shard": shard, **row, "around": pa.compress(row["around"], "zstd", asbytes=True)} for row in dealt(
+                bucket, around=around[open_], before=before[open_], after=after[open_], order=orders[doc[open_]],
+                doc=doc[open_].astype(np.int32), start=start[open_].astype(np.int32))]
         if len(settled):
-            settled = settled[np.lexsort((start[settled], doc[settled]))]
             full = offsets_of(before[settled].astype(int), after[settled].astype(int))
             rows.append({"shard": shard, "bucket": shard, "doc": doc[settled].astype(np.int32).tobytes(),
                          "start": start[settled].astype(np.int32).tobytes(), "order": full.tobytes()})
@@ -138,7 +138,9 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         table = table.filter(pa.compute.is_valid(table["around"]))
         if not table.num_rows:
             return settled
-        around = unpack(table["around"], np.uint8).reshape(-1, left + length)
+        width = left + length
+        around = np.concatenate([np.frombuffer(pa.decompress(packed, len(one) * width, "zstd"), np.uint8).reshape(-1, width)
+                                 for packed, one in zip(table["around"].to_pylist(), table["before"].to_pylist())])
         before, after = (unpack(table[x], np.uint8).astype(int) for x in ("before", "after"))
         order = unpack(table["order"], np.int64)
         padded = np.zeros((len(around), -(-length // 8) * 8), np.uint8)
