@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
-    """``(node, root)`` for every node of ``links`` (``a``, ``b``, longs): ``root`` is the least node that it
-    can reach.  Each step takes the least label among a node's neighbours, then the label of that label, so
-    chains shorten quickly.  Steps are written below ``folder``, which cuts the lineage."""
-    spark = links.sparkSession
-    both = links.where("a <> b").select("a", "b").distinct()
-    both.union(both.select("b", "a")).distinct().write.parquet(f"{folder}/links")
-    both = spark.read.parquet(f"{folder}/links")
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root"))
-    step = 0
+    """``(node, root)`` for every node of ``links`` (``a``, ``b``, longs): connected nodes share a ``root``.
+
+    Each step merges every node into its least neighbour, or itself, and goes on with the links between
+    what is left.  Nodes should be hashes: then a fair part of them goes in every step, whatever the shape
+    of the links.  Steps are written below ``folder``, which cuts the lineage.
+    """
+    spark, step, labels = links.sparkSession, 0, None
+
+    def written(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}{step}")
+        return spark.read.parquet(f"{folder}/{name}{step}")
+
     while True:
-        labels.write.parquet(f"{folder}/step{step}")
-        labels = spark.read.parquet(f"{folder}/step{step}")
-        near = (both.join(labels.select(F.col("node").alias("b"), "root"), "b").groupBy(F.col("a").alias("node"))
-                .agg(F.min("root").alias("near")))
-        lower = labels.join(near, "node").select("node", "root", F.least("root", "near").alias("least"))
-        if lower.where("least < root").isEmpty():
+        links = written(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        if labels is not None and links.isEmpty():
             return labels
-        further = labels.select(F.col("node").alias("least"), F.col("root").alias("further"))
-        labels = lower.join(further, "least", "left").select("node", F.least("least", "further").alias("root"))
+        both = links.union(links.select("b", "a"))
+        merged = written(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("into")), "merged")
+        if labels is None:
+            labels = merged.withColumnRenamed("into", "root")
+        else:
+            labels = labels.join(merged.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("into", "root").alias("root"))
+            labels = written(labels, "labels")
+        for end in ("a", "b"):
+            links = links.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
         step += 1

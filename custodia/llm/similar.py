@@ -247,9 +247,22 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     rows with its own set.  ``leads`` marks a row with the least key of its class (rows that are repeated
     exactly all lead).  A text without words, or null, is alone in its class.  A null key comes last.
     """
+    return _linked(docs, key, text, similarity, recall).drop("_row")
+
+
+def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                 recall: float = RECALL) -> DataFrame:
+    """``docs`` with one row of each class of ``link_similar``: the one with the least key."""
+    linked = _linked(docs, key, text, similarity, recall).where("leads")
+    # Rows that are repeated exactly already share a partition, so this moves nothing.
+    return linked.dropDuplicates(["_row"]).select(docs.columns)
+
+
+def _linked(docs: DataFrame, key: str, text: str, similarity: float, recall: float) -> DataFrame:
+    """``link_similar`` with the hash ``_row`` that repeated rows share."""
     spark = docs.sparkSession
     folder = scratch_dir(spark, "similar")
-    docs = docs.drop("class_id", "n_links", "n_copies", "leads")
+    docs = docs.drop("class_id", "n_links", "n_copies", "leads", "_row")
     row = F.xxhash64(F.col(text), F.col(key))
     texts = docs.select(row.alias("row"), F.col(text).alias("text"))
     _sketches(texts).write.parquet(f"{folder}/texts")
@@ -269,7 +282,7 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     first = keyed.groupBy("root").agg(F.min("key").alias("class_id"), F.min_by("row", F.struct(F.col("key").isNull(), "key", "row")).alias("leader"))
     found = keyed.join(first, "root").select(
         F.col("row").alias("_row"), "class_id", "n_links", "n_copies", (F.col("row") == F.col("leader")).alias("leads"))
-    return docs.withColumn("_row", row).join(found, "_row", "left").drop("_row").withColumns({
+    return docs.withColumn("_row", row).join(found, "_row", "left").withColumns({
         "class_id": F.coalesce("class_id", key), "n_links": F.coalesce("n_links", F.lit(0).cast("long")),
         "n_copies": F.coalesce("n_copies", F.lit(1).cast("long")), "leads": F.coalesce("leads", F.lit(True))})
 
