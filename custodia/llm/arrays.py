@@ -14,7 +14,7 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}

@@ -31,7 +31,7 @@ RECALL = 0.99
 #: tokens agree about as often as sets do.
 FOLLOWED = 0.7
 #: Buckets up to this size are compared directly; splitting ends after so many steps.
-BUCKET, DEPTH = 64, 4
+BUCKET, DEPTH = 64, 3
 #: Minhash tokens that agree for a pair to be a candidate: three deviations under the similarity.
 AGREE = int(TOKENS * (SIMILARITY - 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)))
 BLOCK = 512
