@@ -15,15 +15,22 @@ _SPECIAL_LETTERS = {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE",
                     "ł": "l", "Ł": "L", "đ": "d", "Đ": "D", "þ": "th", "Þ": "TH", "ð": "d", "Ð": "D"}
 
 
+def _plain(ch: str) -> str:
+    """A letter in ASCII: its base letter, or for other scripts the name that Unicode gives it."""
+    if ch.isascii() or not ch.isalpha():
+        return ch if ch.isascii() else "" if unicodedata.combining(ch) else "_"
+    words = unicodedata.name(ch, "").split()
+    return words[words.index("LETTER") + 1].lower() if "LETTER" in words[:-1] else f"u{ord(ch):x}"
+
+
 def snake_case(name: str | None) -> str | None:
-    """Lower case, ASCII, runs of other characters to one underscore, no edge underscores,
+    """Lower case, ASCII, runs of anything but letters and digits to one underscore, no edge underscores,
     a leading digit prefixed with ``x`` and an empty result named ``x``."""
     if name is None:
         return None
     text = "".join(_SPECIAL_LETTERS.get(ch, ch) for ch in name)
     text = unicodedata.normalize("NFKD", text)
-    text = "".join(ch for ch in text if not unicodedata.combining(ch))
-    text = text.encode("ascii", "ignore").decode("ascii").lower()
+    text = "".join(_plain(ch) for ch in text).lower()
     text = re.sub(r"[^a-z0-9]+", "_", text).strip("_")
     if not text:
         return "x"

@@ -13,11 +13,16 @@ def _substr(c: Column, pattern: str, group: int) -> Column:
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
 
 
+#: A month's usual abbreviation or its full name.
+_MONTH = ("Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sept?(?:ember)?|Oct(?:ober)?"
+          "|Nov(?:ember)?|Dec(?:ember)?")
+
+
 def parse_month_day_year(month_day: Column, year: Column | None = None) -> Column:
-    """Date from ``Mon D[, YYYY]`` text; the month is cut to three letters so that
-    ``Sept.``, ``June`` and ``Mar.`` all parse.  Null when it does not parse."""
+    """Date from ``Mon D[, YYYY]`` text, where ``Mon`` is a month's abbreviation (``Sept.`` too) or
+    full name.  Null when it does not parse."""
     text = squish(month_day if year is None else F.concat_ws(" ", month_day, year))
-    pattern = r"^([A-Za-z]+)\.?\s*(\d{1,2}),?\s+(\d{4})$"
+    pattern = rf"^(?i)({_MONTH})\.?\s*(\d{{1,2}}),?\s+(\d{{4}})$"
     month = F.initcap(F.substring(F.regexp_extract(text, pattern, 1), 1, 3))
     day = F.regexp_extract(text, pattern, 2)
     yr = F.regexp_extract(text, pattern, 3)

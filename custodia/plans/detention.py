@@ -366,11 +366,11 @@ def release_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_persons_per_facility(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct people booked into each facility per month (HyperLogLog++)."""
+    """Approximate distinct people booked into each facility per month, from HyperLogLog sketches that count small groups exactly."""
     s = read_table(spark, root, "detention_stints").select(PERSON, "detention_facility_code", "book_in_date_time")
     s = s.where(F.col(PERSON).isNotNull())
     return s.groupBy("detention_facility_code", month_start(F.col("book_in_date_time")).alias("month")).agg(
-        F.approx_count_distinct(PERSON, 0.01).alias("persons"), F.count(F.lit(1)).alias("n_stints"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, 14)).alias("persons"), F.count(F.lit(1)).alias("n_stints"))
 
 
 # ---------------------------------------------------------------- older (legacy) rules

@@ -50,6 +50,10 @@ class _ItemParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             return
+        if tag == "li":  # a list item may end without its tag, where the next one of the same list starts
+            inner = next((name for name, _ in reversed(self.stack) if name in ("li", "ul", "ol")), None)
+            if inner == "li":
+                self.handle_endtag("li")
         classes = self._classes(attrs)
         self.stack.append((tag, classes))
         depth = len(self.stack)

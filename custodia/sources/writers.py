@@ -16,7 +16,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,12 @@ def _file_system(path: str):
     return pafs.LocalFileSystem(), os.path.abspath(path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: without one it is in Spark's default file system, for tasks as well."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def _join(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
 
@@ -57,21 +63,22 @@ def write_arrow_ipc(df: DataFrame, folder: str) -> DataFrame:
 
     schema = to_arrow_schema(df.schema)
     token = uuid.uuid4().hex[:12]
+    target = qualified(df.sparkSession, folder)
 
     def write(batches):
         import pyarrow as pa
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        path = _join(folder, f"part-{part:05d}-{token}.arrow")
-        fs, inner = _file_system(path)
+        name = f"part-{part:05d}-{token}.arrow"
+        fs, inner = _file_system(_join(target, name))
         fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         rows = 0
         with fs.open_output_stream(inner) as sink, pa.ipc.new_file(sink, schema) as out:
             for batch in batches:
                 out.write_batch(batch.cast(schema) if batch.schema != schema else batch)
                 rows += batch.num_rows
-        yield pa.RecordBatch.from_pydict({"path": [path], "rows": [rows]},
+        yield pa.RecordBatch.from_pydict({"path": [_join(folder, name)], "rows": [rows]},
                                          schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]))
 
     return df.mapInArrow(write, MANIFEST)
@@ -150,14 +157,15 @@ def write_sheets(df: DataFrame, folder: str, order: list[Column], rows: int = 1_
     chunked = assign_chunks(df, order, rows, label_prefix, keep_position=True)
     cols = df.columns
     token = uuid.uuid4().hex[:12]
+    target = qualified(df.sparkSession, folder)
 
     def write(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("_pos")
         chunk = int(frame["chunk"].iloc[0])
         label = str(frame["sheet_label"].iloc[0])
-        path = _join(folder, f"chunk-{chunk:05d}-{token}.xlsx")
-        write_workbook(frame[cols], path, label)
-        return pd.DataFrame({"path": [path], "rows": [len(frame)]})
+        name = f"chunk-{chunk:05d}-{token}.xlsx"
+        write_workbook(frame[cols], _join(target, name), label)
+        return pd.DataFrame({"path": [_join(folder, name)], "rows": [len(frame)]})
 
     texts = chunked.select(*[F.col(c).cast("string") if isinstance(df.schema[c].dataType,
                                                                      (T.DateType, T.TimestampType, T.TimestampNTZType))
