@@ -25,9 +25,9 @@ from custodia.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Documents share this many segmentations of a word, so a frequent word is worked out only so often.
-VARIANTS = 4
-#: Words whose pieces a Python worker keeps, some hundred megabytes at most; others are worked out each time.
-CACHED_WORDS = 800_000
+VARIANTS = 2
+#: Words whose pieces a Python worker keeps, under a hundred megabytes; others are worked out each time.
+CACHED_WORDS = 300_000
 SPACE = "▁"
 #: Characters up to which words are worked out together.
 FEW = 32
@@ -247,12 +247,13 @@ def decode(encoded: DataFrame, model: bytes, pieces: str = "pieces", output: str
     def task(batches):
         table = _vocabulary(model).decoded
         for batch in batches:
-            lists = batch.column(at)
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            # The first blank is the mark that the first word got when it was encoded.
-            texts = [b"".join([table[i] for i in ids[a:b].tolist()])[1:].decode("utf-8", "replace") if known else None
-                     for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "_text"])
+            for part in (batch.slice(first, 512) for first in range(0, batch.num_rows, 512)):
+                lists = part.column(at)
+                ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                # The first blank is the mark that the first word got when it was encoded.
+                texts = [b"".join([table[i] for i in ids[a:b].tolist()])[1:].decode("utf-8", "replace") if known else None
+                         for a, b, known in zip(ends, ends[1:], lists.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*names, "_text"])
 
     schema = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(names, encoded.schema.fields))
     return encoded.toDF(*names).mapInArrow(task, f"{schema}, _text string").toDF(*encoded.columns, output)
