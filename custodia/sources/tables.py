@@ -48,8 +48,15 @@ def read_arrow_ipc(spark: SparkSession, folder: str, schema) -> DataFrame:
 def scan_zip_members(spark: SparkSession, folder: str, member_pattern: str = r"\.xlsx$",
                      bundle_glob: str = "*.zip") -> DataFrame:
     """Members of the zip bundles under ``folder`` whose name matches ``member_pattern``:
-    ``(bundle, member, content)``.  Bundles are opened on executors; a bundle is one task's
-    work, and each member becomes its own row for the jobs downstream."""
+    ``(bundle, member, content)``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", bundle_glob)
+             .option("recursiveFileLookup", "true").load(folder))
+    return zip_members(files, member_pattern)
+
+
+def zip_members(files: DataFrame, member_pattern: str = r"\.xlsx$") -> DataFrame:
+    """Members of the zip bundles in ``files`` (``path``, ``content``).  Bundles are opened on executors; a
+    bundle is one task's work, and each member becomes its own row for the jobs downstream."""
     import re
 
     pattern = re.compile(member_pattern)
@@ -74,6 +81,4 @@ def scan_zip_members(spark: SparkSession, folder: str, member_pattern: str = r"\
                             {"bundle": [path], "member": [info.filename], "content": [bundle.read(info)]},
                             schema=schema)
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", bundle_glob)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInArrow(expand, "bundle string, member string, content binary")
+    return files.select("path", "content").mapInArrow(expand, "bundle string, member string, content binary")

@@ -76,6 +76,17 @@ def _column_index(ref: str | None) -> int | None:
     return n
 
 
+def plain_number(text: str) -> str:
+    """A number cell in plain digits: ``1.2E3`` is ``1200`` and ``7.0`` is ``7``."""
+    from decimal import Decimal
+
+    text = text.strip()
+    if text.lstrip("-").isdigit():
+        return text
+    digits = format(Decimal(repr(float(text))), "f")
+    return digits.rstrip("0").rstrip(".") if "." in digits else digits
+
+
 def sheet_rows(xml: bytes, shared: list[str]):
     """(row number, cells) for every row element of a sheet, streamed."""
     import io
@@ -102,6 +113,8 @@ def sheet_rows(xml: bytes, shared: list[str]):
                 text = shared[int(value.text)]
             elif kind == "b":
                 text = "TRUE" if value.text.strip() in ("1", "true") else "FALSE"
+            elif kind in (None, "n"):
+                text = plain_number(value.text)
             else:
                 text = value.text
             while len(cells) < position - 1:
@@ -116,6 +129,14 @@ def sheet_rows(xml: bytes, shared: list[str]):
 def read_workbooks(spark: SparkSession, folder: str, name_pattern: str = r"\.xlsx$") -> DataFrame:
     """Decoded cells of every sheet of every workbook under ``folder`` whose base name matches
     ``name_pattern`` (lock files ``~$...`` skipped)."""
+    base = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .where(base.rlike(name_pattern) & ~base.startswith("~")).select("path", "content"))
+    return workbook_cells(files)
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """Decoded cells of every sheet of the workbooks in ``files`` (``path``, ``content``)."""
     def parts(batches):
         import pyarrow as pa
 
@@ -147,8 +168,5 @@ def read_workbooks(spark: SparkSession, folder: str, name_pattern: str = r"\.xls
                 if out["row_number"]:
                     yield pa.RecordBatch.from_pydict(out, schema=schema)
 
-    base = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .where(base.rlike(name_pattern) & ~base.startswith("~")).select("path", "content"))
-    sheets = files.mapInArrow(parts, SHEET_PARTS)
+    sheets = files.select("path", "content").mapInArrow(parts, SHEET_PARTS)
     return sheets.repartition("file_name", "sheet_name").mapInArrow(rows, SHEET_ROWS)

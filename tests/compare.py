@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["arrest_records", "detention_stints", "detainer_records", "encounter_records", "removal_records",
-          "arrests_history", "risk_assessments", "listing_pages", "sheet_rows", "facility_codes"]
+          "arrests_history", "risk_assessments", "listing_pages", "sheet_rows", "facility_codes",
+          "facility_history"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
