@@ -36,7 +36,7 @@ def history_table(files: DataFrame) -> DataFrame:
     Columns without an informative cell are dropped and dates that never carry a time become dates."""
     spark = files.sparkSession
     path = scratch_dir(spark, "cells")
-    workbook_cells(sent_workbooks(files)).write.parquet(path)
+    workbook_cells(sent_workbooks(files), plain_numbers=True).write.parquet(path)
     typed = decode_sheet_rows(spark.read.parquet(path), HEADER_ROW, NUMERIC, as_text=TEXT)
     named = rename_columns(typed, dict(zip(PROVENANCE, HISTORY_PROVENANCE)))
     return provenance_last(clean_release(named, protect=HISTORY_PROVENANCE, null_exact_markers=False), HISTORY_PROVENANCE)

@@ -87,7 +87,7 @@ def plain_number(text: str) -> str:
     return digits.rstrip("0").rstrip(".") if "." in digits else digits
 
 
-def sheet_rows(xml: bytes, shared: list[str]):
+def sheet_rows(xml: bytes, shared: list[str], plain_numbers: bool = False):
     """(row number, cells) for every row element of a sheet, streamed."""
     import io
     from xml.etree import ElementTree as ET
@@ -113,7 +113,7 @@ def sheet_rows(xml: bytes, shared: list[str]):
                 text = shared[int(value.text)]
             elif kind == "b":
                 text = "TRUE" if value.text.strip() in ("1", "true") else "FALSE"
-            elif kind in (None, "n"):
+            elif plain_numbers and kind in (None, "n"):
                 text = plain_number(value.text)
             else:
                 text = value.text
@@ -135,8 +135,9 @@ def read_workbooks(spark: SparkSession, folder: str, name_pattern: str = r"\.xls
     return workbook_cells(files)
 
 
-def workbook_cells(files: DataFrame) -> DataFrame:
-    """Decoded cells of every sheet of the workbooks in ``files`` (``path``, ``content``)."""
+def workbook_cells(files: DataFrame, plain_numbers: bool = False) -> DataFrame:
+    """Decoded cells of every sheet of the workbooks in ``files`` (``path``, ``content``); with
+    ``plain_numbers`` number cells are rewritten in plain digits."""
     def parts(batches):
         import pyarrow as pa
 
@@ -156,7 +157,7 @@ def workbook_cells(files: DataFrame) -> DataFrame:
         for batch in batches:
             for entry in batch.to_pylist():
                 out = {k: [] for k in schema.names}
-                for number, cells in sheet_rows(entry["xml"], entry["shared"] or []):
+                for number, cells in sheet_rows(entry["xml"], entry["shared"] or [], plain_numbers):
                     out["file_name"].append(entry["file_name"])
                     out["sheet_name"].append(entry["sheet_name"])
                     out["row_number"].append(number)
