@@ -13,7 +13,7 @@ a count of failing units; reaching a level is inclusive.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custodia.functions.text import is_redacted
+from custodia.sources.writers import write_parquet
 
 REPORT_COLUMNS = ["rule", "units", "failed", "fraction", "status"]
 
@@ -30,7 +31,9 @@ class Rule:
     """One check.  ``fails`` builds, for a table, a boolean column that is true on failing rows
     (null results are resolved by the constructors below); ``applies`` limits the rule and its
     denominator to a subset.  ``needs`` lists the columns the rule reads; when one is absent
-    the rule is reported as ``skipped``.  ``keys`` makes it a uniqueness rule instead."""
+    the rule is reported as ``skipped``.  ``keys`` makes it a uniqueness rule instead, and ``counts``
+    one over the whole table: it returns one row ``(units, failed)``.  A table that breaks a
+    ``structural`` rule is wrong however it is used, so such a failure can't be accepted."""
 
     name: str
     warn: float
@@ -40,6 +43,8 @@ class Rule:
     needs: tuple[str, ...] = ()
     keys: tuple = ()
     required: tuple[str, ...] = field(default=())
+    counts: Callable[[DataFrame], DataFrame] | None = None
+    structural: bool = False
 
 
 class RuleStop(RuntimeError):
@@ -81,21 +86,37 @@ def in_set(col: str, values: Sequence, warn: float, stop: float, null_ok: bool =
 
 
 def expr_rule(name: str, cond: Callable[[DataFrame], Column], needs: Sequence[str], warn: float, stop: float,
-              null_ok: bool = False, where: Callable | None = None) -> Rule:
+              null_ok: bool = False, where: Callable | None = None, structural: bool = False) -> Rule:
     """Cross-column rule; a null result fails unless ``null_ok``."""
-    return Rule(name, warn, stop, lambda df: ~F.coalesce(cond(df), F.lit(null_ok)), where, tuple(needs))
+    return Rule(name, warn, stop, lambda df: ~F.coalesce(cond(df), F.lit(null_ok)), where, tuple(needs), structural=structural)
 
 
-def unique(keys: Sequence, warn: float, stop: float, where: Callable | None = None, name: str | None = None) -> Rule:
+def fills_more(filled: str, original: str, name: str) -> Rule:
+    """``filled`` has more values than ``original``."""
+    return Rule(name, 1, 1, needs=(filled, original), counts=lambda df: df.agg(
+        F.lit(1).alias("units"), (F.count(filled) <= F.count(original)).cast("long").alias("failed")))
+
+
+def same_values(a: str, b: str, name: str) -> Rule:
+    """Both columns hold the same values; units are the values, failures those in one column only."""
+    def counts(df):
+        sides = F.array(F.struct(F.col(a).alias("value"), F.lit(1).alias("side")), F.struct(F.col(b).alias("value"), F.lit(2).alias("side")))
+        values = df.select(F.inline(sides)).where("value is not null").groupBy("value").agg((F.min("side") == F.max("side")).alias("alone"))
+        return values.agg(F.count("*").alias("units"), F.count_if("alone").alias("failed"))
+    return Rule(name, 1, 1, needs=(a, b), counts=counts)
+
+
+def unique(keys: Sequence, warn: float, stop: float, where: Callable | None = None, name: str | None = None,
+           structural: bool = False) -> Rule:
     """Key uniqueness: every row of a repeated key fails; null keys form one group."""
     names = [k if isinstance(k, str) else str(k) for k in keys]
     return Rule(name or f"unique {', '.join(names)}", warn, stop, None, where,
-                tuple(k for k in keys if isinstance(k, str)), tuple(keys))
+                tuple(k for k in keys if isinstance(k, str)), tuple(keys), structural=structural)
 
 
 def columns_exist(cols: Sequence[str], name: str | None = None) -> Rule:
     """Required columns: units are the names, failures the absent ones; any absence stops."""
-    return Rule(name or "required columns", 1, 1, required=tuple(cols))
+    return Rule(name or "required columns", 1, 1, required=tuple(cols), structural=True)
 
 
 def no_redactions(warn: float = 1, stop: float = 1, name: str = "no redaction markers") -> Rule:
@@ -129,23 +150,8 @@ def finish_report(report: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The report of ``rules`` over ``df``: one aggregate for every row rule, one ``groupBy``
-    per uniqueness rule, and schema checks without a job.
-
-    The table is persisted while the report is computed, so a table with a long lineage is
-    built once however many uniqueness rules read it; the report itself (one row per rule) is
-    returned as a small DataFrame.
-    """
-    spark = df.sparkSession
-    cached = df.persist()
-    try:
-        rows = _report(cached, rules).collect()
-    finally:
-        cached.unpersist()
-    return spark.createDataFrame(rows, "rule string, units long, failed long, fraction double, status string")
-
-
-def _report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The report of ``rules`` over ``df``: one aggregate for every row rule, one ``groupBy`` per uniqueness
+    rule, and schema checks without a job.  Each reads ``df`` again, so give it a written table."""
     spark = df.sparkSession
     present = set(df.columns)
     parts: list[DataFrame] = []
@@ -156,6 +162,10 @@ def _report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             static.append((r.name, len(r.required), len(missing), None, float(r.warn), float(r.stop)))
         elif any(c not in present for c in r.needs):
             static.append((r.name, 0, 0, "skipped", float(r.warn), float(r.stop)))
+        elif r.counts:
+            parts.append(r.counts(df).select(
+                F.lit(r.name).alias("rule"), "units", "failed", F.lit(None).cast("string").alias("status"),
+                F.lit(float(r.warn)).alias("warn"), F.lit(float(r.stop)).alias("stop")))
         elif r.keys:
             rows = df if r.applies is None else df.where(F.coalesce(r.applies(df), F.lit(False)))
             counts = rows.groupBy(*[F.col(k) if isinstance(k, str) else k for k in r.keys]).agg(
@@ -182,16 +192,41 @@ def _report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if static:
         parts.append(spark.createDataFrame(
             static, "rule string, units long, failed long, status string, warn double, stop double"))
+    if not parts:
+        return spark.createDataFrame([], "rule string, units long, failed long, fraction double, status string")
     report = reduce(lambda a, b: a.unionByName(b), [p.select("rule", F.col("units").cast("long").alias("units"),
                                                               F.col("failed").cast("long").alias("failed"),
                                                               "status", "warn", "stop") for p in parts])
     return finish_report(report)
 
 
-def enforce(report: DataFrame) -> list:
-    """Collect the (small) report; raise :class:`RuleStop` if any rule stops."""
+def enforce(report: DataFrame, accepted: Mapping[str, str] | None = None) -> list:
+    """Collect the (small) report; raise :class:`RuleStop` if a rule stops that ``accepted`` doesn't name.
+
+    ``accepted`` gives a reason for each rule whose failure is known and may be published."""
     rows = report.collect()
-    stopped = [r for r in rows if r["status"] == "stop"]
+    stopped = [r for r in rows if r["status"] == "stop" and r["rule"] not in (accepted or {})]
     if stopped:
         raise RuleStop("; ".join(f"{r['rule']}: {r['failed']} of {r['units']}" for r in stopped))
     return rows
+
+
+def write_graded(df: DataFrame, path: str, rules: Sequence[Rule], accepted: Mapping[str, str] | None = None,
+                 more: DataFrame | None = None) -> DataFrame:
+    """``df`` written to ``path``, graded from there and read back; the report lies in ``path`` + ``.rules``.
+
+    ``more`` is a finished report, of the inputs for example, to go with it.  A broken structural rule always
+    raises :class:`RuleStop`.  Other rules that stop do so only where ``accepted`` is given and doesn't name
+    them; without it they are left to the report's readers.
+    """
+    spark = df.sparkSession
+    write_parquet(df, path)
+    table = spark.read.parquet(path)
+    report = validate(table, rules)
+    report = report if more is None else report.unionByName(more)
+    report.coalesce(1).write.parquet(f"{path}.rules")
+    report, structural = spark.read.parquet(f"{path}.rules"), [r.name for r in rules if r.structural]
+    enforce(report.where(F.col("rule").isin(structural)))
+    if accepted is not None:
+        enforce(report, accepted)
+    return table

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from custodia.functions.keys import composite_key, ts_text
 from custodia.functions.timecalc import MICROS_PER_DAY, micros_between, month_start
+from custodia.operators import quality as q
 from custodia.operators.clean import clean_release, null_sentinels, truncate_to_int
 from custodia.operators.dedupe import SPREAD, descending, exact_repeat_groups, flag_not_kept, spread_key
 from custodia.operators.lookup import conflicting_keys, first_rows_in_stored_order, lookup_join
 from custodia.operators.numbering import assign_chunks, global_row_id
 from custodia.operators.spells import CENSOR_AT, flag_first_last_longest, rollup_spells
+from custodia.plans.rules import stay_input_rules, stay_rules, stint_rules
+from custodia.session import scratch_dir
 from custodia.sources.tables import read_table, read_table_in_stored_order
 
 PROVENANCE = ["file_original", "sheet_original", "row_original"]
@@ -36,6 +39,7 @@ DEDUPE_ORDER = [
 STINT_FACTS = ["detention_facility", "detention_facility_code", "book_in_date_time", "book_out_date_time"]
 STINT_ONLY = ["detention_release_reason", "book_in_site", "book_in_aor", "stint_ID"]
 LOCATION = ["city", "state", "county"]
+GATHERED = "_gathered"
 
 
 # ---------------------------------------------------------------- keys, minima, flags
@@ -54,6 +58,23 @@ def _identity() -> list[Column]:
     return [F.col(p) for p in PROVENANCE]
 
 
+def gather_bookings(stints: DataFrame, person: str = PERSON) -> DataFrame:
+    """Bring together a person's bookings of one day at one facility, under the added key ``GATHERED``.
+
+    Equal bookings, exact copies and same-day rebookings all lie within such a group, so the windows that
+    look for them need no shuffle of their own.  Bookings without a stint_ID stay with their person, and rows
+    of unknown persons, which are compared with no other, are spread out."""
+    keyed = F.col("stint_ID").isNotNull()
+    apart = spread_key(F.col(person).isNotNull(), _identity())
+    key = F.xxhash64(person, F.when(keyed, F.col("detention_facility_code")), F.when(keyed, F.to_date("book_in_date_time")), apart)
+    return stints.withColumn(GATHERED, key).repartition(GATHERED)
+
+
+def with_minima_and_flags(stints: DataFrame) -> DataFrame:
+    """Bond minima and duplicate flags of keyed stints, in one shuffle."""
+    return with_duplicate_flags(with_bond_minima(gather_bookings(stints))).drop(GATHERED)
+
+
 def with_bond_minima(stints: DataFrame, person: str = PERSON) -> DataFrame:
     """Lowest bond amounts and earliest bond dates per (person, stint_ID) on each row of a
     known person; unknown persons get nulls.  A null stint_ID groups on the person alone.
@@ -62,7 +83,7 @@ def with_bond_minima(stints: DataFrame, person: str = PERSON) -> DataFrame:
     present = {c: m for c, m in MINIMA.items() if c in stints.columns}
     known = F.col(person).isNotNull()
     keyed = stints.withColumn(SPREAD, spread_key(known, _identity()))
-    w = Window.partitionBy(person, "stint_ID", SPREAD)
+    w = Window.partitionBy(person, "stint_ID", SPREAD, *[c for c in stints.columns if c == GATHERED])
     return keyed.withColumns({m: F.when(known, F.min(c).over(w)) for c, m in present.items()}).drop(SPREAD)
 
 
@@ -79,8 +100,8 @@ def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
        ``duplicate_likely_sameday``.
 
     ``duplicate_drop_row`` is either flag and ``duplicate_likely`` equals it; for unknown
-    persons the three flags are false and ``duplicate_likely`` is null.  Each stage is one
-    window, so the table passes through two shuffles on fine-grained keys.
+    persons the three flags are false and ``duplicate_likely`` is null.  Each stage is one window on
+    fine-grained keys.
     """
     known = F.col(person).isNotNull()
     ignore = set(PROVENANCE) | set(BOND_COLUMNS) | {"stay_ID", "stint_ID", *MINIMA.values()}
@@ -88,7 +109,8 @@ def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
     order = dedupe_order(stints)
     flagged = flag_not_kept(stints, group1, order, "duplicate_likely_bond", _identity(), where=known)
     survivor = known & ~F.col("duplicate_likely_bond")
-    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID")]
+    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID"),
+              *[F.col(c) for c in stints.columns if c == GATHERED]]
     flagged = flag_not_kept(flagged, group2, order, "duplicate_likely_sameday", _identity(), last=True,
                             where=survivor)
     drop = F.col("duplicate_likely_bond") | F.col("duplicate_likely_sameday")
@@ -105,7 +127,7 @@ def _raw_stints(spark: SparkSession, root: str) -> DataFrame:
 
 def flagged_stints(spark: SparkSession, root: str) -> DataFrame:
     """Raw stints with keys, bond minima and the two-stage duplicate flags."""
-    return with_duplicate_flags(with_bond_minima(_raw_stints(spark, root)))
+    return with_minima_and_flags(_raw_stints(spark, root))
 
 
 def surviving_stints(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +276,7 @@ def build_stints_frame(stints: DataFrame, facilities: DataFrame) -> DataFrame:
                                                           "detention_facility_code"])
     cleaned = truncate_to_int(cleaned, ["birth_year"])
     keyed = with_keys(cleaned)
-    flagged = with_duplicate_flags(with_bond_minima(keyed))
+    flagged = with_minima_and_flags(keyed)
     firsts = first_rows_in_stored_order(facilities, "detention_facility_code")
     located = with_location(flagged, firsts)
     front = [c for c in located.columns if c not in PROVENANCE]
@@ -262,8 +284,9 @@ def build_stints_frame(stints: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def build_stints(spark: SparkSession, root: str) -> DataFrame:
-    """Clean stints, keys, bond minima, duplicate flags and facility location."""
-    return build_stints_frame(read_table(spark, root, "detention_stints"), facilities_in_order(spark, root))
+    """Clean stints, keys, bond minima, duplicate flags and facility location, written and graded in the checkpoint folder."""
+    stints = build_stints_frame(read_table(spark, root, "detention_stints"), facilities_in_order(spark, root))
+    return q.write_graded(stints, scratch_dir(spark, "stints"), stint_rules())
 
 
 def build_stays_frame(published_stints: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -281,9 +304,10 @@ def build_stays_frame(published_stints: DataFrame, facilities: DataFrame) -> Dat
 
 
 def build_stays(spark: SparkSession, root: str) -> DataFrame:
-    """One row per stay with first, longest and last stint facts and locations."""
-    facilities = facilities_in_order(spark, root)
-    return build_stays_frame(build_stints_frame(read_table(spark, root, "detention_stints"), facilities), facilities)
+    """One row per stay with first, longest and last stint facts and locations, from the written stints."""
+    stints = build_stints(spark, root)
+    return q.write_graded(build_stays_frame(stints, facilities_in_order(spark, root)), scratch_dir(spark, "stays"), stay_rules(),
+                          more=q.validate(stints, stay_input_rules()))
 
 
 # ---------------------------------------------------------------- analytics over stays

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.functions.states import impute_state
+from custodia.operators import quality as q
 from custodia.operators.clean import clean_release, relocate, rename_columns, truncate_to_int
 from custodia.operators.episodes import flag_episodes, flag_same_key
 from custodia.operators.setops import union_labelled
 from custodia.plans.arrests import PROVENANCE, episode_order
+from custodia.plans.rules import arrest_rules, detainer_rules
+from custodia.session import scratch_dir
 from custodia.sources.tables import read_table
 
 HISTORY_PROVENANCE = ["file", "sheet", "row"]
@@ -65,8 +68,8 @@ def build_arrests_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_arrests(spark: SparkSession, root: str) -> DataFrame:
-    """The published arrest table."""
-    return build_arrests_frame(read_table(spark, root, "arrest_records"))
+    """The published arrest table, written and graded in the checkpoint folder."""
+    return q.write_graded(build_arrests_frame(read_table(spark, root, "arrest_records")), scratch_dir(spark, "arrests"), arrest_rules())
 
 
 # ---------------------------------------------------------------- same-day releases
@@ -81,8 +84,9 @@ def build_detainers_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_detainers(spark: SparkSession, root: str) -> DataFrame:
-    """The published detainer table."""
-    return build_detainers_frame(read_table(spark, root, "detainer_records"))
+    """The published detainer table, written and graded in the checkpoint folder."""
+    return q.write_graded(build_detainers_frame(read_table(spark, root, "detainer_records")), scratch_dir(spark, "detainers"),
+                          detainer_rules())
 
 
 def build_legacy_detainers(spark: SparkSession, root: str) -> DataFrame:

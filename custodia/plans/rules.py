@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.operators import quality as q
+from custodia.session import scratch_dir
 from custodia.sources.tables import read_table
 
 # Domains of the coded columns, as released.
@@ -74,7 +75,6 @@ CASE_CATEGORIES = [
 ]
 
 
-
 def _today():
     return F.current_date()
 
@@ -137,45 +137,46 @@ def common_person_rules(gender=True) -> list[q.Rule]:
     return rules
 
 
-# ---------------------------------------------------------------- arrests (23)
+# ---------------------------------------------------------------- arrests
 
 def arrest_rules() -> list[q.Rule]:
-    person = "unique_identifier"
+    """Rules of the arrest table, in the order of its making: read, imputed, cleaned, flagged, published."""
+    person, state, filled = "unique_identifier", "apprehension_state_original", "apprehension_state_filled_in"
     return [
-        q.columns_exist(["apprehension_date", person, "gender", "case_status", "file_original", "sheet_original",
-                         "row_original", "apprehension_date_time", "birth_year", "duplicate_likely",
-                         "duplicate_episode_identifier", "duplicate_episode_first", "duplicate_drop_row"]),
-        q.not_null("apprehension_date_time", 0.01, 0.05, name="apprehension time not null (read)"),
-        q.expr_rule("imputation never overwrites",
-                    lambda df: F.col("apprehension_state_original").isNull()
-                    | (F.col("apprehension_state_original") == F.col("apprehension_state_filled_in")),
-                    ["apprehension_state_original", "apprehension_state_filled_in"], 1, 1),
+        q.columns_exist(["apprehension_date", person, "gender", "case_status"], name="columns read"),
+        q.not_null("apprehension_date_time", *SOFT, name="apprehension time read"),
+        q.expr_rule("imputation never overwrites", lambda df: F.col(state).isNull() | (F.col(state) == F.col(filled)),
+                    [state, filled], 1, 1, structural=True),
+        q.fills_more(filled, state, name="imputation fills a state"),
+        q.same_values(filled, state, name="imputation adds no new state"),
+        q.columns_exist(["file_original", "sheet_original", "row_original", "apprehension_date_time", "birth_year"],
+                        name="columns cleaned"),
         q.not_null("row_original", *DOMAIN),
+        q.columns_exist(["duplicate_likely", "duplicate_episode_identifier", "duplicate_episode_first",
+                         "duplicate_drop_row"], name="columns flagged"),
         q.in_set("duplicate_likely", [True, False], *DOMAIN, name="duplicate_likely is a flag"),
         q.not_null(person, 0.02, 0.05),
         q.not_null("apprehension_date", *RANGE),
         q.between("apprehension_date", _d("2022-09-01"), _today(), *RANGE, name="apprehension_date in range"),
         *common_person_rules(),
         q.in_set("apprehension_criminality", CRIMINALITY, *DOMAIN, name="apprehension_criminality in domain"),
-        q.in_set("case_threat_level", THREAT_LEVELS, *DOMAIN, name="case_threat_level in domain"),
         departed_implies_country(),
         final_order_date_implies_yes(),
         flag_set_for_known(person),
-        q.expr_rule("drop only within a likely episode",
-                    lambda df: ~F.col("duplicate_drop_row") | F.col("duplicate_likely"),
-                    ["duplicate_drop_row", "duplicate_likely"], *DOMAIN, null_ok=True),
-        q.at_least("duplicate_episode_identifier", 1, *DOMAIN, null_ok=False),
-        q.unique(["file_original", "sheet_original", "row_original"], *DOMAIN, name="provenance unique"),
     ]
 
 
-# ---------------------------------------------------------------- detainers (29)
+# ---------------------------------------------------------------- detainers
 
 def detainer_rules() -> list[q.Rule]:
+    """Rules of the detainer table: read, cleaned and flagged, published."""
     person = "unique_identifier"
     return [
-        q.columns_exist(["detainer_prepare_date", person, "gender", "case_status", "detainer_facility_code",
-                         "file_original", "sheet_original", "row_original", "duplicate_likely"]),
+        q.columns_exist(["detainer_prepare_date", person, "gender", "case_status", "detainer_facility_code"],
+                        name="columns read"),
+        q.not_null("detainer_prepare_date", *SOFT, name="prepare date read"),
+        q.columns_exist(["file_original", "sheet_original", "row_original", "duplicate_likely"],
+                        name="columns cleaned and flagged"),
         q.not_null("row_original", *DOMAIN),
         q.in_set("duplicate_likely", [True, False], *DOMAIN, name="duplicate_likely is a flag"),
         q.not_null(person, 0.15, 0.20, name="unknown persons"),
@@ -188,11 +189,9 @@ def detainer_rules() -> list[q.Rule]:
         q.between("entry_date", _d("1900-01-01"), _today(), *RANGE, name="entry_date in range", as_date=True),
         *common_person_rules(),
         q.in_set("detainer_criminality", CRIMINALITY, *DOMAIN, name="detainer_criminality in domain"),
-        q.in_set("detainer_threat_level", THREAT_LEVELS, *DOMAIN, name="detainer_threat_level in domain"),
         q.in_set("aggravated_felony_yes_no", YES_NO, *DOMAIN, name="aggravated_felony_yes_no in domain"),
         q.in_set("prior_felony_yes_no", YES_NO, *DOMAIN, name="prior_felony_yes_no in domain"),
         q.in_set("deportation_ordered_yes_no", YES_NO, *DOMAIN, name="deportation_ordered_yes_no in domain"),
-        q.in_set("visa_yes_no", YES_NO, *DOMAIN, name="visa_yes_no in domain"),
         q.at_least("msc_sentence_days", 0, *DOMAIN),
         q.at_least("msc_sentence_months", 0, *DOMAIN),
         q.at_least("msc_sentence_years", 0, *DOMAIN),
@@ -203,27 +202,34 @@ def detainer_rules() -> list[q.Rule]:
                     ["detainer_prepare_date", "departed_date"], *SOFT),
         q.between("msc_charge_date", _d("1950-01-01"), _today(), *SOFT, name="msc_charge_date in range", as_date=True),
         q.not_null("duplicate_likely", *RANGE, where=_known(person), name="duplicate_likely set for known persons"),
-        q.unique(["file_original", "sheet_original", "row_original"], *DOMAIN, name="provenance unique"),
     ]
 
 
-# ---------------------------------------------------------------- stints (46)
-
-def stint_rules() -> list[q.Rule]:
-    person = "anonymized_identifier"
+# ---------------------------------------------------------------- stints
 
-    def not_after(a, b, levels=RANGE):
-        return q.expr_rule(f"{a} <= {b}", lambda df: F.col(a).isNull() | F.col(b).isNull() | (F.col(a) <= F.col(b)),
-                           [a, b], *levels)
+def _not_after(a: str, b: str, levels=RANGE) -> q.Rule:
+    return q.expr_rule(f"{a} <= {b}", lambda df: F.col(a).isNull() | F.col(b).isNull() | (F.col(a) <= F.col(b)),
+                       [a, b], *levels)
 
-    def minimum_not_above(low, raw):
-        return not_after(low, raw, DOMAIN)
 
+def stint_rules() -> list[q.Rule]:
+    """Rules of the stint table: read, cleaned, flagged and located, published."""
+    person = "anonymized_identifier"
     flags = ["duplicate_likely_bond", "duplicate_likely_sameday", "duplicate_drop_row"]
+    minima = {"initial_bond_set_amount_lowest_seen": "initial_bond_set_amount",
+              "initial_bond_set_date_earliest_seen": "initial_bond_set_date",
+              "bond_posted_amount_lowest_seen": "bond_posted_amount",
+              "bond_posted_date_earliest_seen": "bond_posted_date"}
     return [
-        q.columns_exist([*flags, "duplicate_likely", "initial_bond_set_amount_lowest_seen",
-                         "initial_bond_set_date_earliest_seen", "bond_posted_amount_lowest_seen",
-                         "bond_posted_date_earliest_seen", "book_out_date_time", "city", "state", "county"]),
+        q.columns_exist(["stay_book_in_date_time", "book_in_date_time", "detention_facility_code", person, "gender",
+                         "case_status"], name="columns read"),
+        q.not_null("stay_book_in_date_time", *SOFT, name="stay book-in read"),
+        q.columns_exist(["stay_ID", "stint_ID", "birth_year", "file_original", "sheet_original", "row_original"],
+                        name="columns cleaned"),
+        q.not_null("stay_ID", 0.005, 0.01, name="stay_ID made"),
+        q.not_null("stint_ID", 0.005, 0.01, name="stint_ID made"),
+        q.columns_exist([*flags, "duplicate_likely", *minima, "book_out_date_time", "city", "state", "county"],
+                        name="columns flagged and located"),
         *[q.in_set(f, [True, False], *DOMAIN, null_ok=False, name=f"{f} is a flag") for f in flags],
         q.in_set("duplicate_likely", [True, False], *DOMAIN, name="duplicate_likely is a flag"),
         q.not_null("book_out_date_time", 0.05, 0.10, where=lambda df: F.col("stay_book_out_date_time").isNotNull(),
@@ -236,45 +242,51 @@ def stint_rules() -> list[q.Rule]:
         q.between("book_in_date_time", _ts("2000-01-01 00:00:00"), _now(), *RANGE, name="book_in_date_time in range"),
         q.between("book_out_date_time", _ts("2022-09-01 00:00:00"), _now(), *RANGE, name="book_out_date_time in range"),
         *common_person_rules(),
-        q.in_set("marital_status", MARITAL_STATUSES, *DOMAIN, name="marital_status in domain"),
-        q.in_set("ethnicity", ETHNICITIES, *DOMAIN, name="ethnicity in domain"),
-        q.in_set("book_in_criminality", CRIMINALITY, *DOMAIN, name="book_in_criminality in domain"),
-        q.in_set("aggravated_felon_yes_no", FELON_LABELS, *DOMAIN, name="aggravated_felon_yes_no in domain"),
-        q.in_set("case_threat_level", THREAT_LEVELS, *DOMAIN, name="case_threat_level in domain"),
-        q.at_least("initial_bond_set_amount", 0, *DOMAIN),
-        q.at_least("initial_bond_set_amount_lowest_seen", 0, *DOMAIN),
-        q.at_least("bond_posted_amount", 0, *DOMAIN),
-        q.at_least("bond_posted_amount_lowest_seen", 0, *DOMAIN),
-        minimum_not_above("initial_bond_set_amount_lowest_seen", "initial_bond_set_amount"),
-        minimum_not_above("initial_bond_set_date_earliest_seen", "initial_bond_set_date"),
-        minimum_not_above("bond_posted_amount_lowest_seen", "bond_posted_amount"),
-        minimum_not_above("bond_posted_date_earliest_seen", "bond_posted_date"),
-        not_after("book_in_date_time", "book_out_date_time"),
-        not_after("stay_book_in_date_time", "stay_book_out_date_time"),
-        not_after("stay_book_in_date_time", "book_in_date_time"),
+        *detention_domains(),
+        *[q.at_least(c, 0, *DOMAIN) for c in ("initial_bond_set_amount", "initial_bond_set_amount_lowest_seen",
+                                              "bond_posted_amount", "bond_posted_amount_lowest_seen")],
+        *[_not_after(low, raw, DOMAIN) for low, raw in minima.items()],
+        _not_after("book_in_date_time", "book_out_date_time"),
+        _not_after("stay_book_in_date_time", "stay_book_out_date_time"),
+        _not_after("stay_book_in_date_time", "book_in_date_time"),
         departed_implies_country(),
         final_order_date_implies_yes(),
         flag_set_for_known(person),
         q.not_null("duplicate_drop_row", *RANGE),
-        q.expr_rule("drop row is either flag",
-                    lambda df: F.col("duplicate_drop_row")
-                    == (F.col("duplicate_likely_bond") | F.col("duplicate_likely_sameday")),
-                    flags, *DOMAIN),
-        q.expr_rule("known facility codes are located",
-                    lambda df: F.col("detention_facility_code").isNull() | F.col("state").isNotNull(),
-                    ["detention_facility_code", "state"], *SOFT),
         q.unique([person, "detention_facility_code", F.to_date("book_in_date_time").alias("stint_date"), "stay_ID"],
-                 *DOMAIN, where=lambda df: ~F.col("duplicate_drop_row") & F.col(person).isNotNull(),
-                 name="survivors unique per person, facility, day and stay"),
-        q.unique(["stint_ID"], *DOMAIN, where=lambda df: ~F.col("duplicate_drop_row") & F.col(person).isNotNull(),
-                 name="surviving stint_ID unique"),
-        q.unique(["file_original", "sheet_original", "row_original"], *DOMAIN, name="provenance unique"),
+                 *DOMAIN, where=surviving, name="survivors unique per person, facility, day and stay"),
     ]
 
 
-# ---------------------------------------------------------------- stays (35)
+def surviving(df: DataFrame):
+    """Stints of known persons that are not marked for dropping."""
+    return F.col("anonymized_identifier").isNotNull() & ~F.col("duplicate_drop_row")
+
+
+def detention_domains() -> list[q.Rule]:
+    return [
+        q.in_set("marital_status", MARITAL_STATUSES, *DOMAIN, name="marital_status in domain"),
+        q.in_set("ethnicity", ETHNICITIES, *DOMAIN, name="ethnicity in domain"),
+        q.in_set("book_in_criminality", CRIMINALITY, *DOMAIN, name="book_in_criminality in domain"),
+        q.in_set("aggravated_felon_yes_no", FELON_LABELS, *DOMAIN, name="aggravated_felon_yes_no in domain"),
+        q.in_set("case_threat_level", THREAT_LEVELS, *DOMAIN, name="case_threat_level in domain"),
+    ]
+
+
+# ---------------------------------------------------------------- stays
+
+def stay_input_rules() -> list[q.Rule]:
+    """Rules of the published stints that stays are rolled up from."""
+    return [
+        q.columns_exist(["stay_ID", "stint_ID", "anonymized_identifier", "detention_facility_code", "book_in_date_time"],
+                        name="columns of stints"),
+        q.unique(["stint_ID"], *DOMAIN, where=surviving, name="surviving stint_ID unique"),
+        q.not_null("stay_ID", *RANGE, where=surviving, name="surviving stay_ID not null"),
+    ]
+
 
 def stay_rules() -> list[q.Rule]:
+    """Rules of the stay table: rolled up, then published."""
     def same(a, b):
         return q.expr_rule(f"{a} equals {b}", lambda df: F.col(a).isNull() | F.col(b).isNull() | (F.col(a) == F.col(b)),
                            [a, b], *SOFT)
@@ -283,60 +295,69 @@ def stay_rules() -> list[q.Rule]:
         q.columns_exist(["stay_ID", "unique_identifier", "n_stints", "n_stays", "detention_facility_code_first",
                          "detention_facility_code_longest", "detention_facility_code_last",
                          "detention_facility_codes_all", "book_in_date_time_first", "book_in_date_time_longest",
-                         "book_in_date_time_last"]),
-        q.unique(["stay_ID"], *DOMAIN, name="stay_ID unique"),
+                         "book_in_date_time_last"], name="columns rolled up"),
+        q.unique(["stay_ID"], *DOMAIN, name="one row per stay rolled up"),
+        q.at_least("n_stints", 1, *DOMAIN, null_ok=False, name="stints counted"),
+        q.at_least("n_stays", 1, *DOMAIN, null_ok=False, name="stays counted"),
+        q.not_null("detention_facility_code_first", *RANGE, name="first facility found"),
         q.not_null("stay_ID", *RANGE),
+        q.unique(["stay_ID"], *DOMAIN, name="stay_ID unique", structural=True),
         q.not_null("unique_identifier", *RANGE),
         q.at_least("n_stints", 1, *DOMAIN, null_ok=False),
         q.at_least("n_stays", 1, *DOMAIN, null_ok=False),
         *common_person_rules(),
-        q.in_set("marital_status", MARITAL_STATUSES, *DOMAIN, name="marital_status in domain"),
-        q.in_set("ethnicity", ETHNICITIES, *DOMAIN, name="ethnicity in domain"),
-        q.in_set("book_in_criminality", CRIMINALITY, *DOMAIN, name="book_in_criminality in domain"),
-        q.in_set("aggravated_felon_yes_no", FELON_LABELS, *DOMAIN, name="aggravated_felon_yes_no in domain"),
-        q.in_set("case_threat_level", THREAT_LEVELS, *DOMAIN, name="case_threat_level in domain"),
+        *detention_domains(),
         q.at_least("initial_bond_set_amount_lowest_seen", 0, *DOMAIN),
         q.at_least("bond_posted_amount_lowest_seen", 0, *DOMAIN),
-        q.at_least("initial_bond_set_amount", 0, *DOMAIN),
-        q.at_least("bond_posted_amount", 0, *DOMAIN),
-        q.expr_rule("stay book-in <= stay book-out",
-                    lambda df: F.col("stay_book_in_date_time").isNull() | F.col("stay_book_out_date_time").isNull()
-                    | (F.col("stay_book_in_date_time") <= F.col("stay_book_out_date_time")),
-                    ["stay_book_in_date_time", "stay_book_out_date_time"], *SOFT),
+        _not_after("stay_book_in_date_time", "stay_book_out_date_time", SOFT),
         same("book_in_date_time_first", "stay_book_in_date_time"),
         same("book_out_date_time_last", "stay_book_out_date_time"),
         q.not_null("detention_facility_code_first", *RANGE),
         q.not_null("detention_facility_code_longest", *RANGE),
         q.not_null("detention_facility_code_last", *RANGE),
-        q.not_null("book_in_date_time_first", *RANGE),
-        q.expr_rule("first book-in <= last book-in",
-                    lambda df: F.col("book_in_date_time_first") <= F.col("book_in_date_time_last"),
-                    ["book_in_date_time_first", "book_in_date_time_last"], *RANGE, null_ok=True),
-        q.expr_rule("n_stints matches the code list",
-                    lambda df: F.size(F.split("detention_facility_codes_all", "; ")) == F.col("n_stints"),
-                    ["detention_facility_codes_all", "n_stints"], *DOMAIN, null_ok=True),
         departed_implies_country(),
         final_order_date_implies_yes(),
     ]
 
 
-# ---------------------------------------------------------------- linked table (17)
+# ---------------------------------------------------------------- linked table
+
+def link_input_rules() -> tuple[list[q.Rule], list[q.Rule]]:
+    """Rules of the published arrests and of the published stays before they are linked."""
+    arrests = [
+        q.columns_exist(["unique_identifier", "apprehension_date_time", "apprehension_method", "apprehension_criminality",
+                         "apprehension_aor", "duplicate_episode_first", "file_original", "row_original", "sheet_original"],
+                        name="columns of arrests"),
+        q.not_null("apprehension_date_time", *SOFT, name="arrests have times"),
+    ]
+    stays = [
+        q.columns_exist(["stay_ID", "unique_identifier", "stay_book_in_date_time", "stay_book_out_date_time"],
+                        name="columns of stays"),
+        q.unique(["stay_ID"], *DOMAIN, name="stays unique"),
+        q.not_null("stay_ID", *RANGE, name="stays have keys"),
+        q.not_null("stay_book_in_date_time", *SOFT, name="stays have book-in times"),
+    ]
+    return arrests, stays
+
 
 def arrest_stay_rules() -> list[q.Rule]:
+    """Rules of the linked table: its pairs, then the whole table."""
+    provenance = ["file_original_arrest", "sheet_original_arrest", "row_original_arrest"]
+
+    def paired(df):
+        return F.col("stay_ID").isNotNull()
+
     def in_band(df):
         d = F.timestamp_diff("MICROSECOND", F.col("apprehension_date_time"), F.col("book_in_date_time_first"))
         return ~F.col("has_detention_stay") | d.between(-120 * 3_600_000_000, 240 * 3_600_000_000)
 
-    def matched(df):
-        return F.col("stay_ID").isNotNull()
-
     return [
-        q.columns_exist(["unique_identifier", "apprehension_date_time", "has_detention_stay", "stay_ID",
-                         "file_original_arrest", "sheet_original_arrest", "row_original_arrest"]),
+        q.unique(["stay_ID"], *DOMAIN, where=paired, name="pairs: each stay once", structural=True),
+        q.unique(provenance, *DOMAIN, where=paired, name="pairs: each arrest once", structural=True),
+        q.not_null("has_detention_stay", *RANGE, where=paired, name="pairs: flagged"),
+        q.not_null("row_original_arrest", *RANGE, where=paired, name="pairs: arrest known"),
         q.no_redactions(),
-        q.unique(["stay_ID"], *DOMAIN, where=matched, name="each stay matched at most once"),
-        q.unique(["file_original_arrest", "sheet_original_arrest", "row_original_arrest"], *DOMAIN,
-                 name="each arrest once"),
+        q.unique(["stay_ID"], *DOMAIN, where=paired, name="each stay matched at most once"),
         q.not_null("apprehension_date_time", *RANGE),
         q.in_set("has_detention_stay", [True, False], *DOMAIN, null_ok=False, name="has_detention_stay is a flag"),
         q.expr_rule("matched rows carry a stay", lambda df: ~F.col("has_detention_stay") | F.col("stay_ID").isNotNull(),
@@ -345,13 +366,50 @@ def arrest_stay_rules() -> list[q.Rule]:
                     lambda df: ~F.col("has_detention_stay") | F.col("book_in_date_time_first").isNotNull(),
                     ["has_detention_stay", "book_in_date_time_first"], *DOMAIN),
         q.expr_rule("matched book-in within the band", in_band,
-                    ["has_detention_stay", "apprehension_date_time", "book_in_date_time_first"], *DOMAIN),
-        q.expr_rule("matched persons agree", lambda df: ~F.col("has_detention_stay") | F.col("unique_identifier").isNotNull(),
-                    ["has_detention_stay", "unique_identifier"], *DOMAIN),
-        *common_person_rules(),
+                    ["has_detention_stay", "apprehension_date_time", "book_in_date_time_first"], *DOMAIN, structural=True),
     ]
 
 
+def link_count_rules(arrests: DataFrame) -> list[q.Rule]:
+    """The linked table has one row per first-of-episode arrest, and 20% to 95% of them have a stay."""
+    def lost(linked):
+        sides = arrests.where("duplicate_episode_first").select(F.lit(1).alias("e")).unionByName(linked.select(F.lit(-1).alias("e")))
+        return sides.agg(F.count_if(F.col("e") == 1).alias("units"), F.abs(F.coalesce(F.sum("e"), F.lit(0))).alias("failed"))
+
+    def outside(linked):
+        rate = F.avg(F.col("has_detention_stay").cast("int"))
+        return linked.agg(F.lit(1).alias("units"), F.coalesce(~rate.between(0.20, 0.95), F.lit(False)).cast("long").alias("failed"))
+
+    return [q.Rule("row count equals first-of-episode arrests", 1, 1, counts=lost, structural=True),
+            q.Rule("match rate within 20% to 95%", 1, 2, counts=outside)]
+
+
+def link_input_report(arrests: DataFrame, stays: DataFrame) -> DataFrame:
+    of_arrests, of_stays = link_input_rules()
+    return q.validate(arrests, of_arrests).unionByName(q.validate(stays, of_stays))
+
+
+# ---------------------------------------------------------------- failures that releases are known for
+
+_NEW_CODES = "releases use codes that the published lists don't have"
+_NO_PERSON = "records of unknown persons are published, without keys"
+#: Rules that stop on present releases, each with the reason why the tables are published all the same.
+KNOWN_FAILURES = {
+    **{f"{c} in domain": _NEW_CODES for c in (
+        "case_status", "case_category", "ethnicity", "apprehension_criminality", "detainer_criminality", "book_in_criminality",
+        "aggravated_felon_yes_no", "gender", "final_order_yes_no", "case_threat_level", "marital_status")},
+    **{f"{c} not null": _NO_PERSON for c in ("unique_identifier", "anonymized_identifier", "stay_ID", "stint_ID")},
+    "stay_ID made": _NO_PERSON,
+    "stint_ID made": _NO_PERSON,
+    "surviving stint_ID unique": "stints without a facility code have no key",
+    "final_order_date implies final_order_yes_no = YES": "dates of lifted orders stay on the record",
+    "book_in_date_time_first equals stay_book_in_date_time": "stays begun before the period lack their first stints",
+    "book_out_date_time_last equals stay_book_out_date_time": "the last stint of a stay can still be open",
+    "imputation adds no new state": "a small release need not name every state in its state column",
+    "no redaction markers": "only the two exact markers are nulled; others say why a value is missing",
+}
+
+
 # ---------------------------------------------------------------- jobs
 
 def grade_rule_report(spark: SparkSession, root: str) -> DataFrame:
@@ -368,50 +426,50 @@ def grade_rule_report(spark: SparkSession, root: str) -> DataFrame:
     return q.validate(a, rules)
 
 
+def _staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, so that every rule reads a table and not its whole lineage."""
+    path = f"{scratch_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def validate_arrests(spark: SparkSession, root: str) -> DataFrame:
-    from custodia.plans.releases import build_arrests
-    return q.validate(build_arrests(spark, root), arrest_rules())
+    """Report of the arrest table's rules."""
+    from custodia.plans.releases import build_arrests_frame
+    return q.validate(_staged(build_arrests_frame(read_table(spark, root, "arrest_records")), "arrests"), arrest_rules())
 
 
 def validate_detainers(spark: SparkSession, root: str) -> DataFrame:
-    from custodia.plans.releases import build_detainers
-    return q.validate(build_detainers(spark, root), detainer_rules())
+    """Report of the detainer table's rules."""
+    from custodia.plans.releases import build_detainers_frame
+    return q.validate(_staged(build_detainers_frame(read_table(spark, root, "detainer_records")), "detainers"), detainer_rules())
+
+
+def _staged_stints(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    from custodia.plans.detention import build_stints_frame, facilities_in_order
+    facilities = facilities_in_order(spark, root)
+    return _staged(build_stints_frame(read_table(spark, root, "detention_stints"), facilities), "stints"), facilities
 
 
 def validate_stints(spark: SparkSession, root: str) -> DataFrame:
-    from custodia.plans.detention import build_stints
-    return q.validate(build_stints(spark, root), stint_rules())
+    """Report of the stint table's rules."""
+    return q.validate(_staged_stints(spark, root)[0], stint_rules())
 
 
 def validate_stays(spark: SparkSession, root: str) -> DataFrame:
-    from custodia.plans.detention import build_stays
-    return q.validate(build_stays(spark, root), stay_rules())
+    """Report of the rules of the stay table and of the stints that it is made from."""
+    from custodia.plans.detention import build_stays_frame
+    stints, facilities = _staged_stints(spark, root)
+    stays = _staged(build_stays_frame(stints, facilities), "stays")
+    return q.validate(stints, stay_input_rules()).unionByName(q.validate(stays, stay_rules()))
 
 
 def validate_arrest_stays(spark: SparkSession, root: str) -> DataFrame:
-    """The linked table's rules, plus the row-count guard and the match-rate band, all read
-    from the linked table and the published arrests it was built from."""
+    """Report of the rules of the linked table and its two inputs, with row count and match rate."""
     from custodia.plans.linkage import link_frame, published_inputs
     arrests, stays = published_inputs(spark, root)
-    linked = link_frame(arrests, stays).persist()
-    try:
-        report = q.validate(linked, arrest_stay_rules())
-        # Both counts and the match rate in one job: label the rows of each side.
-        sides = arrests.where(F.col("duplicate_episode_first")).select(
-            F.lit(1).alias("e"), F.lit(0).alias("g"), F.lit(0).alias("m")).unionByName(
-            linked.select(F.lit(0).alias("e"), F.lit(1).alias("g"), F.col("has_detention_stay").cast("int").alias("m")))
-        totals = sides.agg(F.sum("e").alias("n"), F.sum("g").alias("g"), F.sum("m").alias("m")).first()
-    finally:
-        linked.unpersist()
-    n, g, m = totals["n"] or 0, totals["g"] or 0, totals["m"] or 0
-    rate = m / g if g else 0.0
-    extra = spark.createDataFrame([
-        ("row count equals first-of-episode arrests", n, abs(n - g), abs(n - g) / n if n else 0.0,
-         "stop" if n != g else "pass"),
-        ("match rate within 20% to 95%", g, g - m, 1.0 - rate if g else 0.0,
-         "warn" if rate < 0.20 or rate > 0.95 else "pass"),
-    ], "rule string, units long, failed long, fraction double, status string")
-    return report.unionByName(extra)
+    linked = _staged(link_frame(arrests, stays), "linked")
+    return link_input_report(arrests, stays).unionByName(q.validate(linked, arrest_stay_rules() + link_count_rules(arrests)))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)

@@ -12,7 +12,8 @@ import pyarrow.ipc as ipc
 import pytest
 from pyspark.sql import functions as F
 
-from custodia.plans import arrests, detention, publish, sheets
+from custodia.operators import quality as q
+from custodia.plans import arrests, detention, publish, rules, sheets
 from custodia.sources.tables import read_table
 from custodia.streaming.jobs import arrest_episode_stream, same_day_encounter_stream
 
@@ -362,3 +363,46 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert schemas and all("toa_current_duty_site" not in line for line in schemas)
     candidates = linkage.arrest_stay_candidates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(anonymized_identifier)" in candidates
+
+
+def test_a_table_that_breaks_a_rule_is_not_published(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="custodia-gate-")
+    with pytest.raises(q.RuleStop, match="case_status in domain"):
+        publish.refresh_release_outputs(spark, root, out, accepted={})
+    assert publish.latest_run(spark, out) is None
+
+
+def test_structural_failures_cannot_be_accepted(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", None)], "stay_ID string, n int")
+    folder = tempfile.mkdtemp(prefix="custodia-structure-")
+    rules = [q.unique(["stay_ID"], 0.1, 0.2, name="one row per stay", structural=True), q.not_null("n", 0.1, 0.2)]
+    with pytest.raises(q.RuleStop, match="one row per stay"):
+        q.write_graded(rows, f"{folder}/a", rules, accepted={"one row per stay": "made up", "n not null": "made up"})
+    assert q.write_graded(rows, f"{folder}/b", rules[1:]).count() == 2
+    with pytest.raises(q.RuleStop, match="n not null"):
+        q.write_graded(rows, f"{folder}/c", rules[1:], accepted={})
+    statuses = {r["rule"]: r["status"] for r in spark.read.parquet(f"{folder}/a.rules").collect()}
+    assert statuses == {"one row per stay": "stop", "n not null": "stop"}
+
+
+def test_imputation_rules_compare_value_sets(spark):
+    states = spark.createDataFrame([("OHIO", "OHIO"), (None, "TEXAS"), (None, None)], "state string, filled string")
+    report = q.validate(states, [q.fills_more("filled", "state", "fills"), q.same_values("filled", "state", "no new")]).collect()
+    assert {r["rule"]: (r["units"], r["failed"], r["status"]) for r in report} == {"fills": (1, 0, "pass"), "no new": (2, 1, "stop")}
+
+
+def test_rule_sets_find_planted_faults(spark, sf001):
+    stints = detention.build_stints(spark, sf001)
+    broken = stints.withColumn("book_out_date_time", F.col("book_in_date_time") - F.expr("INTERVAL 1 HOUR"))
+    status = {r["rule"]: r["status"] for r in q.validate(broken, rules.stint_rules()).collect()}
+    assert len(status) == 46 and status["book_in_date_time <= book_out_date_time"] == "stop"
+    stays = detention.build_stays(spark, sf001)
+    status = {r["rule"]: r["status"] for r in q.validate(stays.unionByName(stays), rules.stay_rules()).collect()}
+    assert status["stay_ID unique"] == "stop" and status["n_stints at least 1"] == "pass"
+
+
+def test_stints_pass_one_shuffle_for_minima_and_flags(spark, sf001):
+    flagged = detention.flagged_stints(spark, sf001)
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
