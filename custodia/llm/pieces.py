@@ -2,8 +2,8 @@
 
 Words are cut into characters, and an agenda holds the neighbouring pairs that the vocabulary can
 merge, best first.  Every candidate taken from the agenda passes a keyed hash: at rate ``dropout`` it is
-skipped, so another seed gives another segmentation of the same text, while the same seed gives the same
-pieces on every run and executor.  At rate 0 the pieces are those of the SentencePiece library.  Decoding
+skipped.  The key is made of the seed, the document and the word's place in it, so every occurrence of a word
+draws its own merges, while the same seed gives the same pieces on every run and executor.  At rate 0 the pieces are those of the SentencePiece library.  Decoding
 joins the pieces' bytes and always returns the text.
 """
 
@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections import ChainMap
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,10 @@ from custodia.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Documents share this many segmentations of a word, so a frequent word is worked out only so often.
-VARIANTS = 2
-#: Words whose pieces a Python worker keeps, under a hundred megabytes; others are worked out each time.
-CACHED_WORDS = 300_000
+#: Segmentations that a Python worker keeps, under a hundred megabytes; others are worked out each time.
+CACHED = 300_000
+#: Characters up to which a word's segmentations are kept: its merges and skips are then fewer than 64.
+SHORT = 16
 SPACE = "▁"
 #: Characters up to which words are worked out together.
 FEW = 32
@@ -79,15 +78,17 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.merged[at], NONE)
 
-    def cut(self, words: list[str], keys: np.ndarray, limit: int) -> list[bytes]:
-        """Packed ids of each word; ``limit`` is the dropout rate times 2**32."""
+    def cut(self, words: list[str], keys: np.ndarray, limit: int, log: list | None = None) -> list[bytes]:
+        """Packed ids of each word; ``limit`` is the dropout rate times 2**32.  With a ``log``, for words of up to
+        ``SHORT`` characters, bit ``i`` of a key says whether step ``i`` is skipped, and the log gets each step's
+        words, number and value."""
         sizes = np.array([len(word) for word in words])
         out: list = [None] * len(words)
         for low, high in ((0, 8), (8, 16), (16, FEW)):
             rows = np.flatnonzero((sizes > low) & (sizes <= high))
             for first in range(0, len(rows), 8192):
                 here = rows[first:first + 8192]
-                self._cut_together([words[i] for i in here], sizes[here], keys[here], limit, here, out)
+                self._cut_together([words[i] for i in here], sizes[here], keys[here], limit, here, out, log)
         for i in np.flatnonzero(sizes > FEW):
             codes = np.frombuffer(words[i].encode("utf-32-le"), np.uint32)
             out[i] = self._packed(self.merge_long(self.characters[codes].tolist(), int(keys[i]), limit))
@@ -99,7 +100,7 @@ class Vocabulary:
             ids += [self.ids[symbol]] if symbol < self.size else [self.bytes[b] for b in chr(symbol - self.size).encode()]
         return np.array(ids, np.int32).tobytes()
 
-    def _cut_together(self, words, sizes, keys, limit, rows, out) -> None:
+    def _cut_together(self, words, sizes, keys, limit, rows, out, log) -> None:
         """One agenda per word, as the rows of a matrix; every step takes the best entry of each."""
         width = int(sizes.max())
         inside = np.arange(width) < sizes[:, None]
@@ -108,7 +109,7 @@ class Vocabulary:
         places = np.broadcast_to(np.arange(width), inside.shape).copy()
         agenda = np.full(inside.shape, NONE, np.int64)
         agenda[:, :-1] = self.merge(symbols[:, :-1], symbols[:, 1:])
-        done, columns = [], np.arange(width - 1)
+        done, columns, step = [], np.arange(width - 1), 0
         while len(rows):
             line = np.arange(len(rows))
             at = agenda.argmin(axis=1)
@@ -121,7 +122,12 @@ class Vocabulary:
                 at, best, line = at[going], best[going], line[:going.sum()]
                 if not len(rows):
                     break
-            drop = skipped(keys, best, places[line, at], limit)
+            if log is None:
+                drop = skipped(keys, best, places[line, at], limit)
+            else:
+                log.append((rows, np.full(len(rows), step), step_values(best, places[line, at])))
+                drop = keys >> np.uint64(step) & np.uint64(1) > 0
+                step += 1
             agenda[line[drop], at[drop]] = NONE
             n, at, best = line[~drop], at[~drop], best[~drop]
             symbols[n, at] = best
@@ -171,12 +177,86 @@ class Vocabulary:
         return [symbol for symbol in symbols if symbol != dead]
 
 
+class Segmentations:
+    """Segmentations of short words that a Python worker has met, and what leads from one to another.
+
+    Each is reached by skipping certain steps.  It knows the steps after the last skip: an occurrence that
+    skips none of them has these pieces, and one that does goes on to the segmentation behind that step.
+    The draws are those of ``Vocabulary.cut``, so the pieces don't depend on what is kept.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.first = vocabulary, {}
+        self.words, self.packed = [], []
+        self.starts, self.counts, self.skips = np.zeros(CACHED, np.int64), np.zeros(CACHED, np.int64), np.zeros(CACHED, np.uint64)
+        self.used, room = 0, 8 * CACHED
+        self.values, self.numbers, self.behind, self.owner = (np.zeros(room, kind) for kind in (np.uint64, np.uint8, np.int32, np.int32))
+
+    def _add(self, words: list[str], skips: np.ndarray) -> np.ndarray:
+        """Numbers of new segmentations, for as many of the words as there is room."""
+        n = min(len(words), CACHED - len(self.words), (len(self.values) - self.used) // (4 * SHORT))
+        if n <= 0:
+            return np.zeros(0, np.int64)
+        words, skips, log = words[:n], skips[:n], []
+        packed = self.vocabulary.cut(words, skips, 0, log)
+        row, number, value = (np.concatenate(x) for x in zip(*log)) if log else (np.zeros(0, np.int64),) * 3
+        later = skips[row] >> number.astype(np.uint64) == 0
+        row, number, value = row[later], number[later], value[later]
+        order = np.lexsort((number, row))
+        here, new = slice(self.used, self.used + len(row)), np.arange(len(self.words), len(self.words) + n)
+        self.values[here], self.numbers[here], self.behind[here], self.owner[here] = value[order], number[order], -1, new[row[order]]
+        self.counts[new] = np.bincount(row, minlength=n)
+        self.starts[new] = self.used + np.cumsum(self.counts[new]) - self.counts[new]
+        self.skips[new] = skips
+        self.used += len(row)
+        self.words += words
+        self.packed += packed
+        return new
+
+    def draw(self, words: list[str], keys: np.ndarray, limit: int) -> list[bytes]:
+        """What ``Vocabulary.cut`` gives for these words and keys."""
+        new = [word for word in dict.fromkeys(words) if word not in self.first and len(word) <= SHORT] if len(self.words) < CACHED else []
+        self.first.update(zip(new, self._add(new, np.zeros(len(new), np.uint64)).tolist()))
+        known = self.first
+        at = np.array([known.get(word, -1) for word in words], np.int64)
+        going = np.flatnonzero(at >= 0)
+        while limit and len(going):
+            counts = self.counts[at[going]]
+            ends = np.cumsum(counts)
+            steps = np.arange(counts.sum()) + np.repeat(self.starts[at[going]] - ends + counts, counts)
+            hits = np.flatnonzero(falls(np.repeat(keys[going], counts), self.values[steps], limit))
+            which = np.searchsorted(ends, hits, "right")
+            firsts = np.append(True, np.diff(which) > 0)[:len(which)]
+            going, steps = going[which[firsts]], steps[hits[firsts]]
+            wanted = np.unique(steps[self.behind[steps] < 0])
+            if len(wanted) and len(self.words) < CACHED:
+                owner = self.owner[wanted]
+                new = self._add([self.words[i] for i in owner.tolist()], self.skips[owner] | np.uint64(1) << self.numbers[wanted].astype(np.uint64))
+                self.behind[wanted[:len(new)]] = new
+            at[going] = self.behind[steps]
+            going = going[at[going] >= 0]
+        packed = self.packed
+        out = [packed[i] if i >= 0 else b"" for i in at.tolist()]
+        rest = np.flatnonzero(at < 0)
+        for i, ids in zip(rest.tolist(), self.vocabulary.cut([words[i] for i in rest.tolist()], keys[rest], limit)):
+            out[i] = ids
+        return out
+
+
+def step_values(merged: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for the merge into symbol ``merged`` whose left part starts at ``places``."""
+    return mix(merged.astype(np.uint64) << np.uint64(20) | places.astype(np.uint64))
+
+
+def falls(keys: np.ndarray, values: np.ndarray, limit: int) -> np.ndarray:
+    return mix(keys ^ values) >> np.uint64(32) < np.uint64(limit)
+
+
 def skipped(keys: np.ndarray, merged: np.ndarray, places: np.ndarray, limit: int) -> np.ndarray:
     """Whether the keyed hash drops the merge into symbol ``merged`` whose left part starts at ``places``."""
     if not limit:
         return np.zeros(len(keys), bool)
-    x = mix(keys ^ mix(merged.astype(np.uint64) << np.uint64(20) | places.astype(np.uint64)))
-    return x >> np.uint64(32) < np.uint64(limit)
+    return falls(keys, step_values(merged, places), limit)
 
 
 _loaded: dict = {}
@@ -190,11 +270,17 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return _loaded[model]
 
 
+def _segmentations(model: bytes) -> Segmentations:
+    if model not in _known:
+        _known[model] = Segmentations(_vocabulary(model))
+    return _known[model]
+
+
 def encode(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", seed: int = 0,
            dropout: float = DROPOUT, output: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of ``text`` in the array column ``output``, which replaces one of that
     name.  ``model`` holds the bytes of the SentencePiece file, a few hundred kilobytes.  A null text has null pieces, an
-    empty one none; texts with the same ``key`` (null too) draw from the same segmentations."""
+    empty one none; only rows that are equal in ``key`` and ``text`` are sure to be cut alike."""
     docs = docs.drop(output) if output not in (key, text) else docs
     names = [f"_{i}" for i in range(len(docs.columns))]
     at = docs.columns.index(text)
@@ -202,40 +288,30 @@ def encode(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text
 
     def task(batches):
         vocabulary = _vocabulary(model)
-        known = _known.setdefault((model, seed, limit), [{} for _ in range(VARIANTS)])
+        known = _segmentations(model)
         for batch in batches:
             for first in range(0, batch.num_rows, 512):
                 part = batch.slice(first, 512)
                 texts = [vocabulary.words.findall(" " + text) if text else [] for text in part.column(at).to_pylist()]
-                variants = part.column(len(names)).to_pylist()
-                news = [set() for _ in range(VARIANTS)]
-                for words, variant in zip(texts, variants):
-                    news[variant].update(words)
-                found = []
-                for variant, new in enumerate(news):
-                    new = list(new - known[variant].keys())
-                    keys = np.array([hash_text(word, seed, variant) for word in new], np.uint64)
-                    fresh = dict(zip(new, vocabulary.cut(new, keys, limit)))
-                    if len(known[variant]) < CACHED_WORDS // VARIANTS:
-                        known[variant].update(fresh)
-                        fresh = {}
-                    found.append(ChainMap(known[variant], fresh) if fresh else known[variant])
-                packed = [b"".join([found[variant][word] for word in words]) for words, variant in zip(texts, variants)]
+                sizes = np.array([len(words) for words in texts])
+                places = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                drawn = part.column(len(names)).to_numpy().view(np.uint64)
+                pieces = known.draw([word for words in texts for word in words], word_keys(np.repeat(drawn, sizes), places), limit)
+                stops = np.cumsum(sizes).tolist()
+                packed = [b"".join(pieces[a:b]) for a, b in zip([0, *stops], stops)]
                 ends = np.cumsum([0, *(len(ids) // 4 for ids in packed)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
                 lists = pa.compute.if_else(part.column(at).is_null(), pa.scalar(None, lists.type), lists)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], [*names, "_pieces"])
 
-    rows = docs.toDF(*names).withColumn("_variant", F.pmod(F.xxhash64(F.lit(seed), names[docs.columns.index(key)]), F.lit(VARIANTS)))
+    rows = docs.toDF(*names).withColumn("_drawn", F.xxhash64(F.lit(seed), names[docs.columns.index(key)], names[at]))
     schema = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(names, docs.schema.fields))
     return rows.mapInArrow(task, f"{schema}, _pieces array<int>").toDF(*docs.columns, output)
 
 
-def hash_text(word: str, seed: int, variant: int) -> int:
-    """A key for the skips in one word that is the same in every process."""
-    import xxhash
-
-    return xxhash.xxh3_64_intdigest(word, (seed * VARIANTS + variant) % (1 << 64))
+def word_keys(drawn: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A key for the skips in each word, from its document's hash and its place there."""
+    return mix(drawn ^ mix(places.astype(np.uint64) + np.uint64(1)))
 
 
 def decode(encoded: DataFrame, model: bytes, pieces: str = "pieces", output: str = "decoded") -> DataFrame:

@@ -57,3 +57,42 @@ def test_short_and_long_words_follow_one_rule(model):
         for word, key, ids in zip(words, keys, together):
             codes = np.frombuffer(word.encode("utf-32-le"), np.uint32)
             assert own._packed(own.merge_long(own.characters[codes].tolist(), int(key), limit)) == ids
+
+
+def test_every_occurrence_draws_its_own_merges(spark, model):
+    from custodia.llm.pieces import decode, encode
+
+    # Made up for the test: one word, many times in each of a few documents.
+    docs = spark.createDataFrame([(i, " ".join(["internationalize"] * 400)) for i in range(3)], "doc_id long, text string")
+    rows = decode(encode(docs, model), model).collect()
+    assert all(row.decoded == row.text for row in rows) and len({tuple(row.pieces) for row in rows}) == 3
+    one = decode(encode(docs.limit(1), model), model).first().pieces
+    assert one in [row.pieces for row in rows]
+    ends = spark.createDataFrame([(i, "understanding " * 400) for i in range(3)], "doc_id long, text string")
+    for row in encode(ends, model).collect():
+        starts = [i for i, piece in enumerate(row.pieces) if _begins(model, piece)]
+        assert len({tuple(row.pieces[a:b]) for a, b in zip(starts, starts[1:])}) > 5
+
+
+def _begins(model, piece):
+    from custodia.llm.pieces import _vocabulary
+
+    return _vocabulary(model).decoded[piece].startswith(b" ")
+
+
+def test_kept_segmentations_are_those_of_a_direct_cut(model, monkeypatch):
+    import random
+
+    from custodia.llm import pieces
+
+    pick = random.Random(2)
+    words = ["".join(pick.choice(" theandoingséx▁") for _ in range(pick.randint(1, 40))) for _ in range(300)] * 20 + [" understanding"] * 3000
+    keys = pieces.mix(np.arange(len(words), dtype=np.uint64))
+    own = pieces.Vocabulary(model)
+    for room in (pieces.CACHED, 500):
+        monkeypatch.setattr(pieces, "CACHED", room)
+        for limit in (0, 1 << 29, 1 << 31):
+            kept = pieces.Segmentations(own)
+            for _ in range(2):
+                assert kept.draw(words, keys, limit) == own.cut(words, keys, limit)
+            assert kept.draw([], keys[:0], limit) == []
