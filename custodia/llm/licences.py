@@ -1,13 +1,16 @@
 """Licence notices and licence texts found by the Dice coefficient over word bigrams.
 
-A whole text, and each of its lines, is normalised and compared to licence templates.  Two sets of bigrams
-can only be similar enough if their sizes are near, so units of other sizes are left out before their
-bigrams are made; the rest meet the templates in a join on bigrams.
+A whole text, each of its lines, and every window as long as a template are compared to licence templates, so
+notices that are wrapped over lines or stand among other words are found too.  How many bigrams a window has, and
+how many of them are the template's, changes only where a bigram enters or leaves it, so running sums give all
+windows of a text in one pass.  A text without certain words can't be similar to any template and is left out first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custodia.sources.tables import read_table
@@ -48,43 +51,89 @@ def _words(text):
 
 
 def _bigrams(words):
-    """Distinct neighbouring words; a single word has none."""
-    return F.array_distinct(F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                                       F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                                       lambda a, b: F.concat(a, F.lit(" "), b)))
+    """Neighbouring words in order; a single word has none."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                      F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _telling_words(templates: list[list[str]], ratio: float) -> list[str]:
+    """Words of which every text that is similar to a template has one: so many of the template's bigrams hold
+    one that those without are too few.  Long words come first, as they are rare elsewhere."""
+    chosen: set[str] = set()
+    for bigrams in templates:
+        pairs = [set(bigram.split(" ")) for bigram in bigrams]
+        spare = len(pairs) - ceil(ratio * len(pairs) - 1e-9)
+        for word in sorted(set().union(*pairs), key=lambda word: (-len(word), word)):
+            if sum(not pair & chosen for pair in pairs) < len(pairs) - spare:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
+def _windows(texts: DataFrame, known: DataFrame, ratio: float, similarity: float) -> DataFrame:
+    """The best windows of a template's length, one for each place."""
+    document = ["_key", "_row"]
+    grams = texts.select(*document, F.posexplode(_bigrams("_words")).alias("_at", "bigram"))
+    near = (grams.join(F.broadcast(known), "bigram").groupBy(*document, "template", "licence", "wanted", "length")
+            .agg(F.count_distinct("bigram").alias("shared")).where(F.col("shared") >= ratio * F.col("wanted") - 1e-9)
+            .select(F.col("_key").alias("_near"), "_row", "template", "licence", "wanted", "length"))
+    before = F.lag("_at", 1, -1).over(Window.partitionBy(*document, "bigram").orderBy("_at"))
+    own = grams.withColumn("_before", before).alias("own").join(
+        near.alias("near"), F.col("own._key").eqNullSafe(F.col("near._near")) & (F.col("own._row") == F.col("near._row"))).drop(F.col("near._row"))
+    own = own.join(F.broadcast(known.select("template", "bigram", F.lit(1).alias("common"))), ["template", "bigram"], "left").fillna(0, ["common"])
+    # A bigram counts in the windows that start after its last occurrence and reach it.
+    enters = F.greatest(F.col("_before") + 1, F.col("_at") - F.col("length") + 1)
+    change = F.explode(F.array(F.struct(enters.alias("lo"), F.lit(1).alias("by")), F.struct((F.col("_at") + 1).alias("lo"), F.lit(-1).alias("by"))))
+    place = [*document, "template", "licence", "wanted", "length"]
+    sums = own.select(*place, "common", change.alias("change")).groupBy(*place, F.col("change.lo").alias("_lo")).agg(
+        F.sum("change.by").alias("size"), F.sum(F.col("change.by") * F.col("common")).alias("shared"))
+    along = Window.partitionBy(*document, "template").orderBy("_lo")
+    found = sums.withColumn("size", F.sum("size").over(along)).withColumn("shared", F.sum("shared").over(along))
+    found = found.withColumn("score", 2 * F.col("shared") / (F.col("size") + F.col("wanted"))).where(F.col("score") >= similarity)
+    # Windows that overlap by half are one place.
+    apart = (F.col("_lo") - F.lag("_lo").over(along) > F.col("length") / 2).cast("int")
+    found = found.withColumn("_apart", F.coalesce(apart, F.lit(0))).withColumn("_place", F.sum("_apart").over(along))
+    best = found.groupBy(*document, "template", "licence", "length", "_place").agg(F.min(F.struct(-F.col("score"), "_lo")).alias("best"))
+    return best.select(*document, F.col("best._lo").alias("_lo"), (F.col("best._lo") + F.col("length") - 1).alias("_hi"), "licence", (-F.col("best.col1")).alias("score"))
 
 
 def find_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: list[tuple[str, str]] = TEMPLATES,
                   similarity: float = SIMILARITY) -> DataFrame:
     """``(key, licence, score, n_places)`` for each licence found in a text: the best Dice coefficient, and
-    how many lines or whole texts reach ``similarity`` with it.
+    in how many places a line, the whole text or a window reaches ``similarity`` with it.
 
-    Where one place matches several licences, the best counts, and of equals the first by name.  Null and
-    empty texts have none.  Rows with equal keys are one document; null keys are too.
+    Where matches overlap, every bigram goes to the best of them, of equals to the longest and then the first by
+    name, and those that keep half of theirs are places.  Null and empty texts have none.  Rows with equal keys
+    are one document; null keys are too.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(i, *row) for i, row in enumerate(templates)], "template int, licence string, body string")
-    known = known.select("template", "licence", _bigrams(_words(F.col("body"))).alias("bigrams"))
-    known = known.select("template", "licence", F.size("bigrams").alias("wanted"), F.explode("bigrams").alias("bigram"))
-    sizes = known.agg(F.min("wanted"), F.max("wanted")).first()
+    known = known.withColumn("all", _bigrams(_words(F.col("body")))).withColumn("bigrams", F.array_distinct("all"))
     # Dice >= s needs the smaller set to have at least s / (2 - s) times the bigrams of the larger.
     ratio = similarity / (2 - similarity)
-    low, high = sizes[0] * ratio, sizes[1] / ratio
-    # The lines of a text, and the text itself unless it is too long for any template: words have a letter and a gap.
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    unit = F.split("_text", "\n")
-    lines = texts.select("_key", F.xxhash64("_text").alias("_row"), F.posexplode(unit).alias("_at", "_unit"))
-    whole = texts.where(F.col("_text").contains("\n")).select("_key", F.xxhash64("_text").alias("_row"), F.lit(-1).alias("_at"), F.col("_text").alias("_unit"))
-    # A unit's distinct bigrams are fewer than its blanks and marks, so a short unit goes before it is split.
-    units = lines.union(whole).where(F.length("_unit") >= 2 * low).withColumn("_bigrams", _bigrams(_words(F.col("_unit"))))
-    units = units.where(F.size("_bigrams").between(low, high)).select("_key", "_row", "_at", F.size("_bigrams").alias("_size"), F.explode("_bigrams").alias("bigram"))
-    # The templates are a fixed list of some hundred bigrams.
+    bodies = [row.bigrams for row in known.select("bigrams").collect()]
+    low, high = min(map(len, bodies)) * ratio, max(map(len, bodies)) / ratio
+    telling = F.array(*map(F.lit, _telling_words(bodies, ratio)))
+    known = known.select("template", "licence", F.size("bigrams").alias("wanted"), F.size("all").alias("length"), F.explode("bigrams").alias("bigram"))
+
+    document = ["_key", "_row"]
+    texts = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_row"), F.col(text).alias("_text"))
+    texts = texts.where(F.arrays_overlap(_words(F.col("_text")), telling)).dropDuplicates(document).withColumn("_words", _words(F.col("_text")))
+    lines = texts.select(*document, F.posexplode(F.split("_text", "\n")).alias("_line", "_unit")).withColumn("_unit", _words(F.col("_unit")))
+    start = F.sum(F.size("_unit")).over(Window.partitionBy(*document).orderBy("_line")) - F.size("_unit")
+    units = lines.select(*document, start.alias("_lo"), "_unit").union(texts.select(*document, F.lit(0).cast("long"), "_words"))
+    units = units.withColumn("_hi", F.col("_lo") + F.size("_unit") - 2).withColumn("_bigrams", F.array_distinct(_bigrams("_unit")))
+    units = units.where(F.size("_bigrams").between(low, high)).select(*document, "_lo", "_hi", F.size("_bigrams").alias("_size"), F.explode("_bigrams").alias("bigram")).distinct()
+    # The templates are a fixed list.
     met = units.join(F.broadcast(known), "bigram").where(F.col("_size").between(F.col("wanted") * ratio, F.col("wanted") / ratio))
-    scored = (met.groupBy("_key", "_row", "_at", "_size", "template", "licence", "wanted").agg(F.count_distinct("bigram").alias("shared"))
+    scored = (met.groupBy(*document, "_lo", "_hi", "_size", "template", "licence", "wanted").agg(F.count("*").alias("shared"))
               .withColumn("score", 2 * F.col("shared") / (F.col("_size") + F.col("wanted"))).where(F.col("score") >= similarity))
-    best = scored.groupBy("_key", "_row", "_at").agg(F.min(F.struct(-F.col("score"), "licence")).alias("best"))
-    return best.groupBy(F.col("_key").alias(key), F.col("best.licence").alias("licence")).agg(
-        F.max(-F.col("best.col1")).alias("score"), F.count("*").alias("n_places"))
+    found = scored.select(*document, "_lo", "_hi", "licence", "score").union(_windows(texts, known, ratio, similarity))
+    rank = F.struct((-F.col("score")).alias("score"), (F.col("_lo") - F.col("_hi")).alias("length"), "licence", "_lo", "_hi")
+    best = found.select(*document, rank.alias("rank"), F.explode(F.sequence("_lo", "_hi")).alias("_at")).groupBy(*document, "_at").agg(F.min("rank").alias("rank"))
+    places = best.groupBy(*document, "rank").count().where(2 * F.col("count") > -F.col("rank.length"))
+    return places.groupBy(F.col("_key").alias(key), F.col("rank.licence").alias("licence")).agg(
+        F.max(-F.col("rank.score")).alias("score"), F.count("*").alias("n_places"))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:

@@ -27,14 +27,24 @@ def test_replies_follow_what_they_quote(spark):
 
 
 def licences_by_hand(text, templates, similarity):
-    bigrams = lambda t: (lambda w: set(zip(w, w[1:])))(re.findall(r"[^\W_]+", t.lower()))
-    found = {}
-    for unit in {**dict.fromkeys((text or "").split("\n")), text or "": None}:
-        own = bigrams(unit)
-        scores = [(-2 * len(own & bigrams(b)) / (len(own) + len(bigrams(b))), name) for name, b in templates if own]
-        if scores and -min(scores)[0] >= similarity:
-            found[min(scores)[1]] = max(found.get(min(scores)[1], 0), -min(scores)[0])
-    return found
+    """Every line, the whole text and every window of a template's length, one by one."""
+    words = lambda t: re.findall(r"[^\W_]+", t.lower())
+    pairs = lambda w: list(zip(w, w[1:]))
+    own, at, spans = pairs(words(text or "")), 0, {(0, len(words(text or "")) - 1)}
+    for line in (text or "").split("\n"):
+        spans.add((at, at + len(words(line)) - 1))
+        at += len(words(line))
+    found = []
+    for name, body in templates:
+        wanted = pairs(words(body))
+        for a, b in spans | {(i, i + len(wanted)) for i in range(len(own))}:
+            here = set(own[a:b])
+            score = 2 * len(here & set(wanted)) / (len(here) + len(set(wanted)))
+            if b > a and score >= similarity:
+                found.append((-score, a - b, name, a, b))
+    best = [min((f for f in found if f[3] <= i < f[4]), default=None) for i in range(len(own))]
+    places = [f for f in set(best) - {None} if 2 * best.count(f) >= f[4] - f[3]]
+    return {name: max(-f[0] for f in places if f[2] == name) for name in {f[2] for f in places}}
 
 
 def test_licences_match_direct_comparison(spark):
@@ -49,3 +59,15 @@ def test_licences_match_direct_comparison(spark):
         found.setdefault(row.doc_id, {})[row.licence] = row.score
     assert found == {i: f for i, t in enumerate(texts) if (f := licences_by_hand(t, TEMPLATES, SIMILARITY))}
     assert find_licences(docs.limit(0)).collect() == []
+
+
+def test_notices_among_other_words_and_wrapped_texts_are_found(spark):
+    from custodia.llm.licences import TEMPLATES, find_licences
+
+    mit = next(body for name, body in TEMPLATES if name == "MIT" and len(body) > 500)
+    around = "\n".join(f"Line {i} of a made-up readme speaks of number {i * 7}." for i in range(60))
+    texts = ["Copyright (c) 2020 Foo. Released under the MIT License.", f"{around}\n{mit}\n{around}",
+             f"{around}\n# Licensed under the Apache\n# License, Version 2.0.\n{around}\nReleased under the MIT License. Thanks!\n{mit}", around]
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.n_places) for r in rows} == {(0, "MIT", 1), (1, "MIT", 1), (2, "Apache-2.0", 1), (2, "MIT", 2)}
+    assert all(r.score == 1 for r in rows)
