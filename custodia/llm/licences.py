@@ -8,6 +8,7 @@ windows of a text in one pass.  A text without certain words can't be similar to
 
 from __future__ import annotations
 
+from importlib.resources import files
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from custodia.sources.tables import read_table
 SIMILARITY = 0.85
 
 #: Usual notices and short licence texts, by SPDX identifier.
-TEMPLATES = [
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -43,7 +44,41 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+NOTICES += [(licence, f"{how} under the {name} License.") for how in ("Released", "Licensed") for licence, name in (
+    ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"), ("ISC", "ISC"), ("MPL-2.0", "Mozilla Public License 2.0"))]
+NOTICES += [(f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for code, name in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))]
+#: The headers that the GNU licences give for source files.
+NOTICES += [(licence, f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.""")
+            for licence, name, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                                           ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))]
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """The licence texts kept beside this module, each under its identifier."""
+    folder = files("custodia.llm") / "licence_texts"
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir())
+
+
+TEMPLATES = NOTICES + _full_texts()
 
 
 def _words(text):
@@ -62,11 +97,12 @@ def _telling_words(templates: list[list[str]], ratio: float) -> list[str]:
     chosen: set[str] = set()
     for bigrams in templates:
         pairs = [set(bigram.split(" ")) for bigram in bigrams]
-        spare = len(pairs) - ceil(ratio * len(pairs) - 1e-9)
-        for word in sorted(set().union(*pairs), key=lambda word: (-len(word), word)):
-            if sum(not pair & chosen for pair in pairs) < len(pairs) - spare:
+        without = [pair for pair in pairs if not pair & chosen]
+        for word in sorted(set().union(*pairs) - chosen, key=lambda word: (-len(word), word)):
+            if len(without) < ceil(ratio * len(pairs) - 1e-9):
                 break
             chosen.add(word)
+            without = [pair for pair in without if word not in pair]
     return sorted(chosen)
 
 

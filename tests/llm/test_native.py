@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 
 def test_replies_follow_what_they_quote(spark):
@@ -34,16 +35,22 @@ def licences_by_hand(text, templates, similarity):
     for line in (text or "").split("\n"):
         spans.add((at, at + len(words(line)) - 1))
         at += len(words(line))
-    found = []
+    found, all_own = [], set(own)
     for name, body in templates:
         wanted = pairs(words(body))
+        known = set(wanted)
+        if len(all_own & known) < len(known) / 2:
+            continue  # no part of the text can be similar enough
         for a, b in spans | {(i, i + len(wanted)) for i in range(len(own))}:
             here = set(own[a:b])
-            score = 2 * len(here & set(wanted)) / (len(here) + len(set(wanted)))
+            score = 2 * len(here & known) / (len(here) + len(known))
             if b > a and score >= similarity:
                 found.append((-score, a - b, name, a, b))
-    best = [min((f for f in found if f[3] <= i < f[4]), default=None) for i in range(len(own))]
-    places = [f for f in set(best) - {None} if 2 * best.count(f) >= f[4] - f[3]]
+    best: dict = {}
+    for f in sorted(found):
+        for i in range(f[3], min(f[4], len(own))):
+            best.setdefault(i, f)
+    places = [f for f, n in Counter(best.values()).items() if 2 * n >= f[4] - f[3]]
     return {name: max(-f[0] for f in places if f[2] == name) for name in {f[2] for f in places}}
 
 
@@ -71,3 +78,13 @@ def test_notices_among_other_words_and_wrapped_texts_are_found(spark):
     rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r.doc_id, r.licence, r.n_places) for r in rows} == {(0, "MIT", 1), (1, "MIT", 1), (2, "Apache-2.0", 1), (2, "MIT", 2)}
     assert all(r.score == 1 for r in rows)
+
+
+def test_related_licences_are_told_apart(spark):
+    from custodia.llm.licences import TEMPLATES, find_licences
+
+    texts = [(licence, f"A made-up first line.\n{body}\nA made-up last line.") for licence, body in TEMPLATES]
+    rows = find_licences(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")).collect()
+    best = {i: max((r.score, r.licence) for r in rows if r.doc_id == i) for i in {r.doc_id for r in rows}}
+    assert best == {i: (1.0, licence) for i, (licence, _) in enumerate(texts)}
+    assert {"LGPL-3.0", "AGPL-3.0", "BSD-3-Clause", "MPL-2.0", "CC0-1.0", "Unlicense"} <= {licence for _, licence in best.values()}
