@@ -77,7 +77,7 @@ def item_windows(items: DataFrame, item: str, text: str, window: int, seed: int)
     return items.select(item, text).mapInArrow(task, f"item {kind}, size int, seed long, window long")
 
 
-def _seed_filter(windows: DataFrame, bits: int) -> np.ndarray:
+def seed_filter(windows: DataFrame, bits: int) -> np.ndarray:
     """One bit per hash slot that an item's seed falls in: at most ``bits / 64`` rows reach the driver."""
     slot = F.pmod("seed", F.lit(bits))
     words = (windows.select((slot / 64).cast("int").alias("word"), F.pmod(slot, F.lit(64)).cast("int").alias("bit"))
@@ -104,7 +104,7 @@ def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     known = spark.read.parquet(f"{folder}/items")
     sizes = sorted(row[0] for row in known.select("size").distinct().collect())  # at most ``window`` values
     short = [size for size in sizes if size < window]
-    maybe = _seed_filter(known, FILTER_BITS)
+    maybe = seed_filter(known, FILTER_BITS)
 
     def may_match(hashes):
         return maybe[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]
