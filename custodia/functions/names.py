@@ -6,7 +6,6 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,20 +38,23 @@ def snake_case(name: str | None) -> str | None:
     return text
 
 
-@F.pandas_udf(T.StringType())
-def snake_case_col(names: pd.Series) -> pd.Series:
-    """Vectorised :func:`snake_case` for header cells."""
-    return names.map(snake_case)
+def unique_names(names: list[str]) -> list[str]:
+    """Number repeated names ``_2``, ``_3`` in position order, again and again until none repeats: ``a, a, a_2``
+    becomes ``a, a_2, a_2_2``."""
+    while len(set(names)) < len(names):
+        seen: dict[str, int] = {}
+        out = []
+        for n in names:
+            seen[n] = seen.get(n, 0) + 1
+            out.append(n if seen[n] == 1 else f"{n}_{seen[n]}")
+        names = out
+    return names
 
 
-def unique_names(names: list[str]) -> list[str]:
-    """Number repeated names ``_2``, ``_3`` in position order."""
-    seen: dict[str, int] = {}
-    out = []
-    for n in names:
-        seen[n] = seen.get(n, 0) + 1
-        out.append(n if seen[n] == 1 else f"{n}_{seen[n]}")
-    return out
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def clean_header(headers: pd.Series) -> pd.Series:
+    """The unique snake_case names of each header row."""
+    return headers.map(lambda names: unique_names([snake_case(name or "") for name in names]))
 
 
 def shorten_names(names: list[str], limit: int = 32) -> list[str]:

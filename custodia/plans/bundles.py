@@ -6,6 +6,8 @@ executors; cells and typed rows are each written once, as the steps after them r
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,15 @@ HEADER_ROW = 6
 NUMERIC = ("Birth Year", " Amount")
 TEXT = ("Birth Date",)
 
+# Columns that the risk-assessment table always has, whatever names its sheets used.
+RISK_COLUMNS = {
+    "rca_aor": "string", "submission_date": "string", "rca_case_number": "string", "risk_to_public_safety": "string",
+    "risk_of_flight": "string", "rca_recommendation": "string", "rca_final_decision": "string", "final_bond_amount": "double",
+    "rca_decision_date": "timestamp_ntz", "anonymized_identifier": "string", "officer_comments": "string",
+    "supervisor_comments": "string", "rca_case_number_2": "string", "officer_comments_2": "string", "rca_case_number_3": "string",
+    "comments_12": "string", "comments_13": "string", "x13": "string",
+}
+
 
 def sent_workbooks(files: DataFrame) -> DataFrame:
     """The workbooks (``path``, ``content``) among ``files``: plain ones, and the top-level members of bundles."""
@@ -30,25 +41,27 @@ def sent_workbooks(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").endswith(".xlsx")).unionByName(bundled.select(F.col("member").alias("path"), "content"))
 
 
-def history_table(files: DataFrame) -> DataFrame:
+def history_table(files: DataFrame, numeric=NUMERIC, as_text=TEXT, dates=(" Date",), columns: Mapping[str, str] | None = None) -> DataFrame:
     """One typed row per data row of every sheet, with ``file``, ``sheet`` and ``row``.
 
-    Columns without an informative cell are dropped and dates that never carry a time become dates."""
-    spark = files.sparkSession
+    Columns without an informative cell are dropped and dates that never carry a time become dates, except for
+    those in ``columns`` (name to type): these are always there, and null where the sheets lack them."""
+    spark, columns = files.sparkSession, columns or {}
     path = scratch_dir(spark, "cells")
     workbook_cells(sent_workbooks(files), plain_numbers=True).write.parquet(path)
-    typed = decode_sheet_rows(spark.read.parquet(path), HEADER_ROW, NUMERIC, as_text=TEXT)
+    typed = decode_sheet_rows(spark.read.parquet(path), HEADER_ROW, numeric, as_text=as_text, dates=dates)
     named = rename_columns(typed, dict(zip(PROVENANCE, HISTORY_PROVENANCE)))
-    return provenance_last(clean_release(named, protect=HISTORY_PROVENANCE, null_exact_markers=False), HISTORY_PROVENANCE)
+    kept = clean_release(named, protect=[*HISTORY_PROVENANCE, *columns], null_exact_markers=False, never_narrow=columns)
+    missing = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in kept.columns}
+    return provenance_last(kept.withColumns(missing), HISTORY_PROVENANCE)
 
 
-def build_history(spark: SparkSession, root: str, name: str, out: str | None = None) -> DataFrame:
-    """The table of the files named ``<name>-history*``, published as Arrow IPC and numbered workbooks."""
-    files = read_table(spark, root, "workbook_files").where(F.col("file_name").startswith(f"{name}-history"))
-    table = history_table(files)
-    publish(table, new_run_folder(out or scratch_dir(spark, "published")), f"{name}_history", ("arrow", "sheets"),
-            [F.col(c) for c in HISTORY_PROVENANCE])
-    return table
+def build_history(spark: SparkSession, root: str, name: str, out: str | None = None, source: str = "workbook_files", **typing) -> DataFrame:
+    """The table of the files in ``source`` named ``<name>-history*``, published as Arrow IPC and numbered workbooks."""
+    files = read_table(spark, root, source).where(F.col("file_name").startswith(f"{name}-history"))
+    run, table_name = new_run_folder(out or scratch_dir(spark, "published")), f"{name.replace('-', '_')}_history"
+    publish(history_table(files, **typing), run, table_name, ("arrow", "sheets"), [F.col(c) for c in HISTORY_PROVENANCE])
+    return spark.read.parquet(f"{run}/{table_name}.parquet")
 
 
 def build_historical_detentions(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +72,9 @@ def build_historical_detentions(spark: SparkSession, root: str) -> DataFrame:
 def build_historical_removals(spark: SparkSession, root: str) -> DataFrame:
     """The published 2012-2023 removal table."""
     return build_history(spark, root, "removals")
+
+
+def build_historical_risk_assessments(spark: SparkSession, root: str) -> DataFrame:
+    """The published 2012-2023 table of custody risk decisions, whose sheets name and order their columns differently."""
+    return build_history(spark, root, "risk-assessments", source="history_workbooks", numeric=("FINAL_BOND_AMOUNT",), as_text=(),
+                         dates=("RCA_DECISION_DATE",), columns=RISK_COLUMNS)

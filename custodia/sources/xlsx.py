@@ -27,7 +27,7 @@ OFFICE_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationship
 PACKAGE_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 SHEET_PARTS = "file_name string, sheet_name string, sheet_index int, xml binary, shared array<string>, epoch_1904 boolean"
-SHEET_ROWS = "file_name string, sheet_name string, row_number int, cells array<string>, epoch_1904 boolean"
+SHEET_ROWS = "file_name string, sheet_name string, sheet_index int, row_number int, cells array<string>, epoch_1904 boolean"
 
 _COLUMN = re.compile(r"^([A-Z]+)(\d+)$")
 
@@ -152,7 +152,7 @@ def workbook_cells(files: DataFrame, plain_numbers: bool = False) -> DataFrame:
     def rows(batches):
         import pyarrow as pa
 
-        schema = pa.schema([("file_name", pa.string()), ("sheet_name", pa.string()), ("row_number", pa.int32()),
+        schema = pa.schema([("file_name", pa.string()), ("sheet_name", pa.string()), ("sheet_index", pa.int32()), ("row_number", pa.int32()),
                             ("cells", pa.list_(pa.string())), ("epoch_1904", pa.bool_())])
         for batch in batches:
             for entry in batch.to_pylist():
@@ -160,6 +160,7 @@ def workbook_cells(files: DataFrame, plain_numbers: bool = False) -> DataFrame:
                 for number, cells in sheet_rows(entry["xml"], entry["shared"] or [], plain_numbers):
                     out["file_name"].append(entry["file_name"])
                     out["sheet_name"].append(entry["sheet_name"])
+                    out["sheet_index"].append(entry["sheet_index"])
                     out["row_number"].append(number)
                     out["cells"].append(cells)
                     out["epoch_1904"].append(entry["epoch_1904"])
