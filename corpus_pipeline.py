@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custodia.llm.columns import numbered
 from custodia.llm.overlap import mark_overlap
 from custodia.llm.passages import cut_repeated_passages
 from custodia.llm.perplexity import rate_texts
@@ -22,7 +23,8 @@ from custodia.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules and lie in their language's perplexity band."""
-    return rate_texts(docs).where("kept").select(docs.columns)
+    plain, (text, lang) = numbered(docs, "text", "lang")
+    return rate_texts(plain, text, lang).where("kept").select(plain.columns).toDF(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +34,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stood earlier in the corpus; those left without a word go."""
-    cut = cut_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    plain, (key, text) = numbered(docs, "doc_id", "text")
+    cut = cut_repeated_passages(plain, key, text).where("n_removed = 0 or n_removed < n_words")
+    return cut.select(plain.columns).toDF(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    return mark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit = 0").select(docs.columns)
+    plain, (key, text) = numbered(docs, "doc_id", "text")
+    marked = mark_overlap(plain, read_table(spark, sf_dir, "benchmark"), key, text)
+    return marked.where("n_hit = 0").select(plain.columns).toDF(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

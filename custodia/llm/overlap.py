@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from custodia.llm.arrays import (BYTE_VALUES, LAST, byte_class, gram_hashes, prefix_sums, sliding, span_hashes,
                                  text_slices, winnowed, word_spans)
+from custodia.llm.columns import numbered
 from custodia.session import scratch_dir
 from custodia.sources.tables import read_table
 
@@ -98,7 +99,9 @@ def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     makes words hits, but is not listed.  Repeated rows get equal results.  The added columns replace
     columns of these names.
     """
-    spark = docs.sparkSession
+    spark, added = docs.sparkSession, ["n_words", "n_hit", "items"]
+    own = [name for name in docs.columns if name not in added]
+    docs, (key, text) = numbered(docs.drop(*added), key, text)
     folder = scratch_dir(spark, "overlap")
     item_windows(items, item, item_text, window, seed).write.parquet(f"{folder}/items")
     known = spark.read.parquet(f"{folder}/items")
@@ -157,10 +160,9 @@ def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
              .groupBy("row").agg(F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items")))
     counts = texts.groupBy("row").agg(F.first("n_words").alias("n_words"))
     found = counts.join(hits, "row", "left").join(names, "row", "left").select(
-        F.col("row").alias("_row"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.col("row"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    docs = docs.drop("n_words", "n_hit", "items")
-    return docs.withColumn("_row", row).join(found, "_row").drop("_row")
+    return docs.withColumn("row", row).join(found, "row").drop("row").toDF(*own, *added)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

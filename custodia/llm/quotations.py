@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custodia.llm.columns import numbered
 from custodia.session import scratch_dir
 
 #: Quote marks at the start of a line, with at most one blank before each.
@@ -61,7 +62,9 @@ def order_replies(messages: DataFrame, conversation: str = "conv_id", turn: str
     """
     spark = messages.sparkSession
     folder = scratch_dir(spark, "replies")
-    messages = messages.drop("reply_to", "thread", "reply_depth", "n_quotes", "n_linked")
+    added = ["reply_to", "thread", "reply_depth", "n_quotes", "n_linked"]
+    names = [name for name in messages.columns if name not in added]
+    messages, (conversation, turn, text) = numbered(messages.drop(*added), conversation, turn, text)
     key = [F.col(conversation).alias("conversation"), F.col(turn).alias("turn")]
     rows = messages.select(*key, F.col(text).alias("text")).where("conversation is not null and turn is not null").distinct()
     rows = rows.withColumn("row", F.xxhash64("conversation", "turn", "text"))
@@ -89,4 +92,4 @@ def order_replies(messages: DataFrame, conversation: str = "conv_id", turn: str
     out = messages.join(threads, same, "left").drop("_conversation", "_turn").withColumns({
         text: own(F.col(text)), "thread": F.coalesce("thread", turn),
         **{name: F.coalesce(name, F.lit(0)) for name in ("reply_depth", "n_quotes", "n_linked")}})
-    return out.orderBy(conversation, "thread", "reply_depth", turn)
+    return out.orderBy(conversation, "thread", "reply_depth", turn).select(*messages.columns, *added).toDF(*names, *added)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from custodia.llm.arrays import (BASE, BYTE_VALUES, byte_class, gram_hashes, mix, prefix_sums, span_hashes, text_slices,
                                  unpack, word_spans)
+from custodia.llm.columns import numbered
 from custodia.llm.components import components
 from custodia.session import scratch_dir
 from custodia.sources.tables import read_table
@@ -237,6 +238,9 @@ def _exact_links(docs: DataFrame, members: DataFrame, similarity: float) -> Data
     return blocked.groupBy("shard").applyInArrow(compare, "set_id long, links long, least long")
 
 
+ADDED = ["class_id", "n_links", "n_copies", "leads"]
+
+
 def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                  recall: float = RECALL) -> DataFrame:
     """``docs`` with ``class_id``, ``n_links``, ``n_copies`` and ``leads``, which replace columns of these names.
@@ -247,22 +251,24 @@ def link_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     rows with its own set.  ``leads`` marks a row with the least key of its class (rows that are repeated
     exactly all lead).  A text without words, or null, is alone in its class.  A null key comes last.
     """
-    return _linked(docs, key, text, similarity, recall).drop("_row")
+    names = [name for name in docs.columns if name not in ADDED]
+    docs, (key, text) = numbered(docs.drop(*ADDED), key, text)
+    return _linked(docs, key, text, similarity, recall).drop("row").toDF(*names, *ADDED)
 
 
 def drop_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                  recall: float = RECALL) -> DataFrame:
     """``docs`` with one row of each class of ``link_similar``: the one with the least key."""
-    linked = _linked(docs, key, text, similarity, recall).where("leads")
+    plain, (key, text) = numbered(docs, key, text)
+    linked = _linked(plain, key, text, similarity, recall).where("leads")
     # Rows that are repeated exactly already share a partition, so this moves nothing.
-    return linked.dropDuplicates(["_row"]).select(docs.columns)
+    return linked.dropDuplicates(["row"]).select(plain.columns).toDF(*docs.columns)
 
 
 def _linked(docs: DataFrame, key: str, text: str, similarity: float, recall: float) -> DataFrame:
-    """``link_similar`` with the hash ``_row`` that repeated rows share."""
+    """``docs``, whose columns are numbered, with the hash ``row`` that repeated rows share and the columns ``ADDED``."""
     spark = docs.sparkSession
     folder = scratch_dir(spark, "similar")
-    docs = docs.drop("class_id", "n_links", "n_copies", "leads", "_row")
     row = F.xxhash64(F.col(text), F.col(key))
     texts = docs.select(row.alias("row"), F.col(text).alias("text"))
     _sketches(texts).write.parquet(f"{folder}/texts")
@@ -281,8 +287,8 @@ def _linked(docs: DataFrame, key: str, text: str, similarity: float, recall: flo
     keyed = docs.select(F.col(key).alias("key"), row.alias("row")).distinct().join(known.select("row", "set_id").distinct(), "row").join(groups, "set_id")
     first = keyed.groupBy("root").agg(F.min("key").alias("class_id"), F.min_by("row", F.struct(F.col("key").isNull(), "key", "row")).alias("leader"))
     found = keyed.join(first, "root").select(
-        F.col("row").alias("_row"), "class_id", "n_links", "n_copies", (F.col("row") == F.col("leader")).alias("leads"))
-    return docs.withColumn("_row", row).join(found, "_row", "left").withColumns({
+        "row", "class_id", "n_links", "n_copies", (F.col("row") == F.col("leader")).alias("leads"))
+    return docs.withColumn("row", row).join(found, "row", "left").withColumns({
         "class_id": F.coalesce("class_id", key), "n_links": F.coalesce("n_links", F.lit(0).cast("long")),
         "n_copies": F.coalesce("n_copies", F.lit(1).cast("long")), "leads": F.coalesce("leads", F.lit(True))})
 
