@@ -2,10 +2,9 @@
 
 A rule set is data: a list of :class:`Rule` values.  Every row-level rule becomes two
 ``count_if`` aggregates (rows it applies to, rows that fail), and all of them run in a single
-aggregate over the table, so a rule set of fifty checks costs one scan with map-side partial
-aggregation.  Key-uniqueness rules are one ``groupBy`` each.  The report is a DataFrame
-``(rule, units, failed, fraction, status)``; :func:`enforce` collects it (one row per rule)
-and raises when any rule reaches its stop level.
+aggregate, which :func:`write_graded` gathers while the table is written.  Key-uniqueness rules are one
+``groupBy`` for each key.  The report is a DataFrame ``(rule, units, failed, fraction, status)``;
+:func:`enforce` collects it (one row per rule) and raises when any rule reaches its stop level.
 
 Levels follow one convention: a level below 1 is a failing fraction, a level of 1 or more is
 a count of failing units; reaching a level is inclusive.
@@ -17,7 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from custodia.functions.text import is_redacted
@@ -97,13 +96,13 @@ def fills_more(filled: str, original: str, name: str) -> Rule:
         F.lit(1).alias("units"), (F.count(filled) <= F.count(original)).cast("long").alias("failed")))
 
 
-def same_values(a: str, b: str, name: str) -> Rule:
+def same_values(a: str, b: str, name: str, structural: bool = False) -> Rule:
     """Both columns hold the same values; units are the values, failures those in one column only."""
     def counts(df):
         sides = F.array(F.struct(F.col(a).alias("value"), F.lit(1).alias("side")), F.struct(F.col(b).alias("value"), F.lit(2).alias("side")))
         values = df.select(F.inline(sides)).where("value is not null").groupBy("value").agg((F.min("side") == F.max("side")).alias("alone"))
         return values.agg(F.count("*").alias("units"), F.count_if("alone").alias("failed"))
-    return Rule(name, 1, 1, needs=(a, b), counts=counts)
+    return Rule(name, 1, 1, needs=(a, b), counts=counts, structural=structural)
 
 
 def unique(keys: Sequence, warn: float, stop: float, where: Callable | None = None, name: str | None = None,
@@ -149,84 +148,91 @@ def finish_report(report: DataFrame) -> DataFrame:
                          status.alias("status"))
 
 
-def validate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The report of ``rules`` over ``df``: one aggregate for every row rule, one ``groupBy`` per uniqueness
-    rule, and schema checks without a job.  Each reads ``df`` again, so give it a written table."""
+def _row_counts(df: DataFrame, rules: Sequence[Rule]) -> list[Column]:
+    """Two aggregates for each row rule: the rows it applies to, and those of them that fail."""
+    out = []
+    for i, r in enumerate(rules):
+        applies = F.lit(True) if r.applies is None else F.coalesce(r.applies(df), F.lit(False))
+        out += [F.count_if(applies).alias(f"u{i}"), F.count_if(applies & r.fails(df)).alias(f"f{i}")]
+    return out
+
+
+def _is_row_rule(df: DataFrame, r: Rule) -> bool:
+    return r.fails is not None and set(r.needs) <= set(df.columns)
+
+
+def _repeated_keys(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Counts of uniqueness rules with equal keys, in one pass: a row fails if its key occurs more than once among
+    the rows that its rule applies to."""
+    applies = [F.lit(True) if r.applies is None else F.coalesce(r.applies(df), F.lit(False)) for r in rules]
+    counts = df.groupBy(*[F.col(k) if isinstance(k, str) else k for k in rules[0].keys]).agg(
+        *[F.count_if(a).alias(f"n{i}") for i, a in enumerate(applies)])
+    rows = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(f"u{i}").alias("units"), F.col(f"f{i}").alias("failed"))
+                     for i, r in enumerate(rules)])
+    return counts.agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias(f"u{i}") for i in range(len(rules))],
+                      *[F.coalesce(F.sum(F.when(F.col(f"n{i}") > 1, F.col(f"n{i}"))), F.lit(0)).alias(f"f{i}") for i in range(len(rules))]
+                      ).select(F.inline(rows))
+
+
+def validate(df: DataFrame, rules: Sequence[Rule], counted: Mapping[str, int] | None = None) -> DataFrame:
+    """The report of ``rules`` over ``df``: one aggregate for every row rule, one ``groupBy`` for all uniqueness rules
+    with the same key, and schema checks without a job.  Each reads ``df`` again, so give it a written table.
+    ``counted`` has the counts of the row rules if they are known already."""
     spark = df.sparkSession
-    present = set(df.columns)
+    known: list[tuple] = []
     parts: list[DataFrame] = []
-    row_rules, static = [], []
+    row_rules = [r for r in rules if _is_row_rule(df, r)]
+    by_key: dict[str, list[Rule]] = {}
     for r in rules:
         if r.required:
-            missing = [c for c in r.required if c not in present]
-            static.append((r.name, len(r.required), len(missing), None, float(r.warn), float(r.stop)))
-        elif any(c not in present for c in r.needs):
-            static.append((r.name, 0, 0, "skipped", float(r.warn), float(r.stop)))
+            known.append((r.name, len(r.required), len(set(r.required) - set(df.columns)), None))
+        elif not set(r.needs) <= set(df.columns):
+            known.append((r.name, 0, 0, "skipped"))
         elif r.counts:
-            parts.append(r.counts(df).select(
-                F.lit(r.name).alias("rule"), "units", "failed", F.lit(None).cast("string").alias("status"),
-                F.lit(float(r.warn)).alias("warn"), F.lit(float(r.stop)).alias("stop")))
+            parts.append(r.counts(df).select(F.lit(r.name).alias("rule"), "units", "failed"))
         elif r.keys:
-            rows = df if r.applies is None else df.where(F.coalesce(r.applies(df), F.lit(False)))
-            counts = rows.groupBy(*[F.col(k) if isinstance(k, str) else k for k in r.keys]).agg(
-                F.count(F.lit(1)).alias("_n"))
-            parts.append(counts.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).alias("units"),
-                F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("failed"),
-            ).select(F.lit(r.name).alias("rule"), "units", "failed", F.lit(None).cast("string").alias("status"),
-                     F.lit(float(r.warn)).alias("warn"), F.lit(float(r.stop)).alias("stop")))
-        else:
-            row_rules.append(r)
-    if row_rules:
-        aggs = []
-        for i, r in enumerate(row_rules):
-            applies = F.lit(True) if r.applies is None else F.coalesce(r.applies(df), F.lit(False))
-            aggs += [F.count_if(applies).alias(f"u{i}"), F.count_if(applies & r.fails(df)).alias(f"f{i}")]
-        one = df.agg(*aggs)
-        rows = F.array(*[
-            F.struct(F.lit(r.name).alias("rule"), F.col(f"u{i}").alias("units"), F.col(f"f{i}").alias("failed"),
-                     F.lit(None).cast("string").alias("status"), F.lit(float(r.warn)).alias("warn"),
-                     F.lit(float(r.stop)).alias("stop"))
-            for i, r in enumerate(row_rules)])
-        parts.append(one.select(F.inline(rows)))
-    if static:
-        parts.append(spark.createDataFrame(
-            static, "rule string, units long, failed long, status string, warn double, stop double"))
-    if not parts:
-        return spark.createDataFrame([], "rule string, units long, failed long, fraction double, status string")
-    report = reduce(lambda a, b: a.unionByName(b), [p.select("rule", F.col("units").cast("long").alias("units"),
-                                                              F.col("failed").cast("long").alias("failed"),
-                                                              "status", "warn", "stop") for p in parts])
-    return finish_report(report)
-
-
-def enforce(report: DataFrame, accepted: Mapping[str, str] | None = None) -> list:
-    """Collect the (small) report; raise :class:`RuleStop` if a rule stops that ``accepted`` doesn't name.
-
-    ``accepted`` gives a reason for each rule whose failure is known and may be published."""
-    rows = report.collect()
-    stopped = [r for r in rows if r["status"] == "stop" and r["rule"] not in (accepted or {})]
+            by_key.setdefault(str(r.keys), []).append(r)
+    parts += [_repeated_keys(df, same) for same in by_key.values()]
+    if counted is not None:
+        known += [(r.name, counted[f"u{i}"], counted[f"f{i}"], None) for i, r in enumerate(row_rules)]
+    elif row_rules:
+        rows = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(f"u{i}").alias("units"), F.col(f"f{i}").alias("failed"))
+                         for i, r in enumerate(row_rules)])
+        parts.append(df.agg(*_row_counts(df, row_rules)).select(F.inline(rows)))
+    found = spark.createDataFrame(known, "rule string, units long, failed long, status string")
+    for part in parts:
+        found = found.unionByName(part.select("rule", F.col("units").cast("long").alias("units"), F.col("failed").cast("long").alias("failed"),
+                                              F.lit(None).cast("string").alias("status")))
+    levels = spark.createDataFrame([(r.name, float(r.warn), float(r.stop)) for r in rules], "rule string, warn double, stop double")
+    return finish_report(found.join(F.broadcast(levels.dropDuplicates(["rule"])), "rule"))
+
+
+def enforce(report: DataFrame, accepted: Mapping[str, float] | None = None) -> list:
+    """Collect the (small) report; raise :class:`RuleStop` if a rule stops, unless ``accepted`` names it.
+
+    ``accepted`` gives the highest share of failing units that may be published for each rule whose failure is known."""
+    rows, accepted = report.collect(), accepted or {}
+    stopped = [r for r in rows if r["status"] == "stop" and r["fraction"] > accepted.get(r["rule"], -1.0)]
     if stopped:
         raise RuleStop("; ".join(f"{r['rule']}: {r['failed']} of {r['units']}" for r in stopped))
     return rows
 
 
-def write_graded(df: DataFrame, path: str, rules: Sequence[Rule], accepted: Mapping[str, str] | None = None,
+def write_graded(df: DataFrame, path: str, rules: Sequence[Rule], accepted: Mapping[str, float] | None = None,
                  more: DataFrame | None = None) -> DataFrame:
-    """``df`` written to ``path``, graded from there and read back; the report lies in ``path`` + ``.rules``.
+    """``df`` written to ``path``, graded and read back; the report lies in ``path`` + ``.rules``.
 
-    ``more`` is a finished report, of the inputs for example, to go with it.  A broken structural rule always
-    raises :class:`RuleStop`.  Other rules that stop do so only where ``accepted`` is given and doesn't name
-    them; without it they are left to the report's readers.
+    Row rules are counted while the table is written, so they cost no scan; the others read the written table.
+    ``more`` is a finished report, of the inputs for example, to go with it.  A rule that stops raises :class:`RuleStop`,
+    unless ``accepted`` names it and no more than that share fails; structural rules can't be accepted.
     """
-    spark = df.sparkSession
-    write_parquet(df, path)
+    spark, row_rules = df.sparkSession, [r for r in rules if _is_row_rule(df, r)]
+    counted = Observation() if row_rules else None
+    write_parquet(df.observe(counted, *_row_counts(df, row_rules)) if row_rules else df, path)
     table = spark.read.parquet(path)
-    report = validate(table, rules)
+    report = validate(table, rules, counted.get if row_rules else None)
     report = report if more is None else report.unionByName(more)
     report.coalesce(1).write.parquet(f"{path}.rules")
-    report, structural = spark.read.parquet(f"{path}.rules"), [r.name for r in rules if r.structural]
-    enforce(report.where(F.col("rule").isin(structural)))
-    if accepted is not None:
-        enforce(report, accepted)
+    structural = {r.name for r in rules if r.structural}
+    enforce(spark.read.parquet(f"{path}.rules"), {name: share for name, share in (accepted or {}).items() if name not in structural})
     return table

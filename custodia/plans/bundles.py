@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.operators.clean import clean_release, rename_columns
-from custodia.plans.publish import new_run_folder, publish
+from custodia.plans.outputs import published
 from custodia.plans.releases import HISTORY_PROVENANCE, PROVENANCE, provenance_last
 from custodia.session import scratch_dir
 from custodia.sources.tables import read_table, zip_members
@@ -59,9 +59,7 @@ def history_table(files: DataFrame, numeric=NUMERIC, as_text=TEXT, dates=(" Date
 def build_history(spark: SparkSession, root: str, name: str, out: str | None = None, source: str = "workbook_files", **typing) -> DataFrame:
     """The table of the files in ``source`` named ``<name>-history*``, published as Arrow IPC and numbered workbooks."""
     files = read_table(spark, root, source).where(F.col("file_name").startswith(f"{name}-history"))
-    run, table_name = new_run_folder(out or scratch_dir(spark, "published")), f"{name.replace('-', '_')}_history"
-    publish(history_table(files, **typing), run, table_name, ("arrow", "sheets"), [F.col(c) for c in HISTORY_PROVENANCE])
-    return spark.read.parquet(f"{run}/{table_name}.parquet")
+    return published(history_table(files, **typing), f"{name.replace('-', '_')}_history", ("arrow", "sheets"), HISTORY_PROVENANCE, out)
 
 
 def build_historical_detentions(spark: SparkSession, root: str) -> DataFrame:

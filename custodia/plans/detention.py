@@ -13,8 +13,8 @@ from custodia.operators.dedupe import SPREAD, descending, exact_repeat_groups, f
 from custodia.operators.lookup import conflicting_keys, first_rows_in_stored_order, lookup_join
 from custodia.operators.numbering import assign_chunks, global_row_id
 from custodia.operators.spells import CENSOR_AT, flag_first_last_longest, rollup_spells
-from custodia.plans.rules import stay_input_rules, stay_rules, stint_rules
-from custodia.session import scratch_dir
+from custodia.plans.outputs import published
+from custodia.plans.rules import KNOWN_FAILURES, stay_input_rules, stay_rules, stint_rules
 from custodia.sources.tables import read_table, read_table_in_stored_order
 
 PROVENANCE = ["file_original", "sheet_original", "row_original"]
@@ -283,10 +283,11 @@ def build_stints_frame(stints: DataFrame, facilities: DataFrame) -> DataFrame:
     return located.select(*front, *PROVENANCE)
 
 
-def build_stints(spark: SparkSession, root: str) -> DataFrame:
-    """Clean stints, keys, bond minima, duplicate flags and facility location, written and graded in the checkpoint folder."""
+def build_stints(spark: SparkSession, root: str, formats=("sheets",)) -> DataFrame:
+    """The published stint table with keys, bond minima, duplicate flags and facility location, as Parquet and in numbered
+    sheets; a rule that stops ends the job."""
     stints = build_stints_frame(read_table(spark, root, "detention_stints"), facilities_in_order(spark, root))
-    return q.write_graded(stints, scratch_dir(spark, "stints"), stint_rules())
+    return published(stints, "detention_stints", formats, ["book_in_date_time", *PROVENANCE], rules=stint_rules(), accepted=KNOWN_FAILURES)
 
 
 def build_stays_frame(published_stints: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -304,10 +305,11 @@ def build_stays_frame(published_stints: DataFrame, facilities: DataFrame) -> Dat
 
 
 def build_stays(spark: SparkSession, root: str) -> DataFrame:
-    """One row per stay with first, longest and last stint facts and locations, from the written stints."""
-    stints = build_stints(spark, root)
-    return q.write_graded(build_stays_frame(stints, facilities_in_order(spark, root)), scratch_dir(spark, "stays"), stay_rules(),
-                          more=q.validate(stints, stay_input_rules()))
+    """One row per stay with first, longest and last stint facts and locations, from the written stints, as Parquet and in
+    numbered sheets; a rule that stops ends the job."""
+    stints = build_stints(spark, root, ())
+    return published(build_stays_frame(stints, facilities_in_order(spark, root)), "detention_stays", ("sheets",), ["stay_book_in_date_time", "stay_ID"],
+                     rules=stay_rules(), accepted=KNOWN_FAILURES, more=q.validate(stints, stay_input_rules()))
 
 
 # ---------------------------------------------------------------- analytics over stays

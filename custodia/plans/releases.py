@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.functions.states import impute_state
-from custodia.operators import quality as q
 from custodia.operators.clean import clean_release, relocate, rename_columns, truncate_to_int
 from custodia.operators.episodes import flag_episodes, flag_same_key
 from custodia.operators.setops import union_labelled
 from custodia.plans.arrests import PROVENANCE, episode_order
-from custodia.plans.rules import arrest_rules, detainer_rules
-from custodia.session import scratch_dir
+from custodia.plans.outputs import published
+from custodia.plans.rules import KNOWN_FAILURES, arrest_rules, detainer_rules
 from custodia.sources.tables import read_table
+from custodia.sources.workbooks import decode_sheet_rows, resolve_layout
 
 HISTORY_PROVENANCE = ["file", "sheet", "row"]
 
@@ -68,8 +68,8 @@ def build_arrests_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_arrests(spark: SparkSession, root: str) -> DataFrame:
-    """The published arrest table, written and graded in the checkpoint folder."""
-    return q.write_graded(build_arrests_frame(read_table(spark, root, "arrest_records")), scratch_dir(spark, "arrests"), arrest_rules())
+    """The published arrest table; a rule that stops ends the job."""
+    return published(build_arrests_frame(read_table(spark, root, "arrest_records")), "arrests", rules=arrest_rules(), accepted=KNOWN_FAILURES)
 
 
 # ---------------------------------------------------------------- same-day releases
@@ -84,9 +84,27 @@ def build_detainers_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_detainers(spark: SparkSession, root: str) -> DataFrame:
-    """The published detainer table, written and graded in the checkpoint folder."""
-    return q.write_graded(build_detainers_frame(read_table(spark, root, "detainer_records")), scratch_dir(spark, "detainers"),
-                          detainer_rules())
+    """The published detainer table; a rule that stops ends the job."""
+    return published(build_detainers_frame(read_table(spark, root, "detainer_records")), "detainers", rules=detainer_rules(), accepted=KNOWN_FAILURES)
+
+
+# Shares of failing rows accepted in workbooks as they were typed: dates that can't be read, missing codes, other words for gender.
+TYPED_FAILURES = KNOWN_FAILURES | {
+    "prepare date read": 0.25, "detainer_prepare_date not null": 0.25, "detainer_facility_code not null": 0.12, "gender in domain": 1.0}
+
+
+def build_detainers_from_cells(rows: DataFrame) -> DataFrame:
+    """The published detainer table from decoded workbook cells.  Every sheet needs the width of a known layout, or the job
+    fails; a column that the older layout lacks is null in its rows."""
+    layouts = resolve_layout(rows).select(F.col("file_name"), F.col("sheet_name"))
+    typed = decode_sheet_rows(rows.join(F.broadcast(layouts), ["file_name", "sheet_name"], "left_semi"))
+    named = typed.withColumnRenamed("unique_identifier", "anonymized_identifier")
+    return published(build_detainers_frame(named), "detainers", rules=detainer_rules(), accepted=TYPED_FAILURES)
+
+
+def build_detainers_from_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """The published detainer table from the cells of workbooks in both layouts."""
+    return build_detainers_from_cells(read_table(spark, root, "sheet_rows"))
 
 
 def build_legacy_detainers(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +122,8 @@ def build_encounters_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_encounters(spark: SparkSession, root: str) -> DataFrame:
-    """The published encounter table."""
-    return build_encounters_frame(read_table(spark, root, "encounter_records"))
+    """The published encounter table, as Parquet and Arrow IPC."""
+    return published(build_encounters_frame(read_table(spark, root, "encounter_records")), "encounters", ("arrow",))
 
 
 def build_removals_frame(raw: DataFrame) -> DataFrame:
@@ -117,8 +135,8 @@ def build_removals_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_removals(spark: SparkSession, root: str) -> DataFrame:
-    """The published removal table."""
-    return build_removals_frame(read_table(spark, root, "removal_records"))
+    """The published removal table, as Parquet and in numbered sheets with short names."""
+    return published(build_removals_frame(read_table(spark, root, "removal_records")), "removals", ("sheets",), ["departed_date", *PROVENANCE])
 
 
 def build_historical_arrests_frame(raw: DataFrame) -> DataFrame:
@@ -131,8 +149,8 @@ def build_historical_arrests_frame(raw: DataFrame) -> DataFrame:
 
 
 def build_historical_arrests(spark: SparkSession, root: str) -> DataFrame:
-    """The published 2012-2023 arrest table."""
-    return build_historical_arrests_frame(read_table(spark, root, "arrests_history"))
+    """The published 2012-2023 arrest table, as Parquet and Arrow IPC."""
+    return published(build_historical_arrests_frame(read_table(spark, root, "arrests_history")), "arrests_history", ("arrow",))
 
 
 def build_risk_assessments_frame(raw: DataFrame) -> DataFrame:
@@ -143,7 +161,7 @@ def build_risk_assessments_frame(raw: DataFrame) -> DataFrame:
 
 def build_risk_assessments(spark: SparkSession, root: str) -> DataFrame:
     """The published (cleaned) risk-assessment table."""
-    return build_risk_assessments_frame(read_table(spark, root, "risk_assessments"))
+    return published(build_risk_assessments_frame(read_table(spark, root, "risk_assessments")), "risk_assessments")
 
 
 # ---------------------------------------------------------------- cross-release reports

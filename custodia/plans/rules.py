@@ -148,7 +148,7 @@ def arrest_rules() -> list[q.Rule]:
         q.expr_rule("imputation never overwrites", lambda df: F.col(state).isNull() | (F.col(state) == F.col(filled)),
                     [state, filled], 1, 1, structural=True),
         q.fills_more(filled, state, name="imputation fills a state"),
-        q.same_values(filled, state, name="imputation adds no new state"),
+        q.same_values(filled, state, name="imputation adds no new state", structural=True),
         q.columns_exist(["file_original", "sheet_original", "row_original", "apprehension_date_time", "birth_year"],
                         name="columns cleaned"),
         q.not_null("row_original", *DOMAIN),
@@ -391,22 +391,40 @@ def link_input_report(arrests: DataFrame, stays: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- failures that releases are known for
 
-_NEW_CODES = "releases use codes that the published lists don't have"
-_NO_PERSON = "records of unknown persons are published, without keys"
-#: Rules that stop on present releases, each with the reason why the tables are published all the same.
+#: Rules that stop on present releases, each with the highest share of failing rows that is published all the same.
 KNOWN_FAILURES = {
-    **{f"{c} in domain": _NEW_CODES for c in (
-        "case_status", "case_category", "ethnicity", "apprehension_criminality", "detainer_criminality", "book_in_criminality",
-        "aggravated_felon_yes_no", "gender", "final_order_yes_no", "case_threat_level", "marital_status")},
-    **{f"{c} not null": _NO_PERSON for c in ("unique_identifier", "anonymized_identifier", "stay_ID", "stint_ID")},
-    "stay_ID made": _NO_PERSON,
-    "stint_ID made": _NO_PERSON,
-    "surviving stint_ID unique": "stints without a facility code have no key",
-    "final_order_date implies final_order_yes_no = YES": "dates of lifted orders stay on the record",
-    "book_in_date_time_first equals stay_book_in_date_time": "stays begun before the period lack their first stints",
-    "book_out_date_time_last equals stay_book_out_date_time": "the last stint of a stay can still be open",
-    "imputation adds no new state": "a small release need not name every state in its state column",
-    "no redaction markers": "only the two exact markers are nulled; others say why a value is missing",
+    # Releases use codes that the published lists don't have.
+    "case_status in domain": 1.0,
+    "case_category in domain": 1.0,
+    "ethnicity in domain": 1.0,
+    "apprehension_criminality in domain": 1.0,
+    "detainer_criminality in domain": 1.0,
+    "book_in_criminality in domain": 1.0,
+    "aggravated_felon_yes_no in domain": 1.0,
+    # Records of unknown persons are published, without keys, as are stints without a facility code.
+    "unique_identifier not null": 0.15,
+    "anonymized_identifier not null": 0.10,
+    "stay_ID not null": 0.10,
+    "stay_ID made": 0.10,
+    "stint_ID not null": 0.12,
+    "stint_ID made": 0.12,
+    "surviving stay_ID not null": 0.03,
+    "surviving stint_ID unique": 0.06,
+    # A few records come without their time or facility.
+    "apprehension_date not null": 0.04,
+    "apprehension_date_time not null": 0.04,
+    "detainer_prepare_date not null": 0.04,
+    "book_in_date_time not null": 0.04,
+    "detention_facility_code not null": 0.04,
+    "first facility found": 0.04,
+    "detention_facility_code_first not null": 0.04,
+    "detention_facility_code_longest not null": 0.04,
+    "detention_facility_code_last not null": 0.04,
+    # Dates of lifted orders stay on the record, and stays begun before the period lack their first stints.
+    "final_order_date implies final_order_yes_no = YES": 0.35,
+    "book_in_date_time_first equals stay_book_in_date_time": 0.15,
+    # Only the two exact markers are nulled; others say why a value is missing.
+    "no redaction markers": 0.20,
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custodia.plans.outputs import published
 from custodia.sources import listings, workbooks
 from custodia.sources.tables import read_table
 
@@ -55,7 +56,8 @@ def parse_inspection_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_facility_documents(spark: SparkSession, root: str) -> DataFrame:
-    return listings.facility_documents(_items(spark, root))
+    """Listed contracts and inspections, as Parquet and Arrow IPC."""
+    return published(listings.facility_documents(_items(spark, root)), "facility_documents", ("arrow",))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)

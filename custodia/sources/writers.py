@@ -1,8 +1,8 @@
 """Writers of published tables: Zstandard Parquet, Arrow IPC files and numbered workbooks.
 
 All encoding runs on executors.  Arrow IPC is written one file per partition by
-``mapInArrow``; workbooks are written one per chunk of at most ``rows`` rows (a bound set by
-the caller) by ``applyInPandas``.  Both return a manifest of the files written, so the only
+``mapInArrow``; workbooks are written one per chunk of at most ``rows`` rows, which arrive in order and
+are streamed into the file.  Both return a manifest of the files written, so the only
 thing the driver receives is one small row per file.  File names depend only on the partition
 or chunk number and a token of the run, so a retried task rewrites its own file.
 """
@@ -13,6 +13,9 @@ import os
 import re
 import uuid
 import zipfile
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -130,10 +133,12 @@ def _cell(value) -> str:
     return f'<c t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
 
-def write_workbook(frame: pd.DataFrame, path: str, sheet: str) -> None:
-    """One sheet of rows with a header row; text is inline, numbers and booleans typed,
-    dates and times written as ISO text.  Rows are streamed into the archive, which is
-    written through the file system of ``path`` (a local path or a URI)."""
+@contextmanager
+def open_workbook(path: str, sheet: str, header: Sequence[str]) -> Iterator[Callable[[Sequence], None]]:
+    """A new workbook with one sheet; gives a function that appends a row.
+
+    Text is inline, numbers and booleans typed, dates and times written as ISO text.  Rows go straight into the
+    archive, through the file system of ``path`` (a local path or a URI), so none is held."""
     fs, inner = _file_system(path)
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(inner) as sink, zipfile.ZipFile(sink, "w", compression=zipfile.ZIP_DEFLATED) as z:
@@ -141,33 +146,53 @@ def write_workbook(frame: pd.DataFrame, path: str, sheet: str) -> None:
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", _workbook_xml(sheet))
         z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        with z.open("xl/worksheets/sheet1.xml", "w") as out:
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as out:
+            def add(row: Sequence) -> None:
+                out.write(("<row>" + "".join(map(_cell, row)) + "</row>").encode())
+
             out.write(b'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                       b'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
-            out.write(("<row>" + "".join(_cell(c) for c in frame.columns) + "</row>").encode())
-            for row in frame.itertuples(index=False, name=None):
-                out.write(("<row>" + "".join(_cell(v) for v in row) + "</row>").encode())
+            add(header)
+            yield add
             out.write(b"</sheetData></worksheet>")
 
 
+def write_workbook(frame: pd.DataFrame, path: str, sheet: str) -> None:
+    """The rows of ``frame`` as a workbook of one sheet."""
+    with open_workbook(path, sheet, list(frame.columns)) as add:
+        for row in frame.itertuples(index=False, name=None):
+            add(row)
+
+
 def write_sheets(df: DataFrame, folder: str, order: list[Column], rows: int = 1_000_000,
                  label_prefix: str = "Sheet ") -> DataFrame:
     """Numbered workbooks of at most ``rows`` rows each, in ``order``; lazily returns the
-    manifest ``(path, rows)``.  Each chunk is one task, so ``rows`` bounds a task's memory."""
+    manifest ``(path, rows)``.
+
+    Spark brings a chunk's rows to one task in order, and the task streams them into the workbook, so its memory
+    doesn't depend on ``rows``."""
     chunked = assign_chunks(df, order, rows, label_prefix, keep_position=True)
     cols = df.columns
     token = uuid.uuid4().hex[:12]
     target = qualified(df.sparkSession, folder)
 
-    def write(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("_pos")
-        chunk = int(frame["chunk"].iloc[0])
-        label = str(frame["sheet_label"].iloc[0])
-        name = f"chunk-{chunk:05d}-{token}.xlsx"
-        write_workbook(frame[cols], _join(target, name), label)
-        return pd.DataFrame({"path": [_join(folder, name)], "rows": [len(frame)]})
-
-    texts = chunked.select(*[F.col(c).cast("string") if isinstance(df.schema[c].dataType,
-                                                                     (T.DateType, T.TimestampType, T.TimestampNTZType))
-                             else F.col(c) for c in cols], "_pos", "chunk", "sheet_label")
-    return texts.groupBy("chunk").applyInPandas(write, MANIFEST)
+    def write(batches):
+        import pyarrow as pa
+
+        def ordered_rows():
+            for batch in batches:
+                yield from zip(*(column.to_pylist() for column in batch.columns))
+
+        for (chunk, label), part in groupby(ordered_rows(), key=lambda row: row[:2]):
+            name, count = f"chunk-{chunk:05d}-{token}.xlsx", 0
+            with open_workbook(_join(target, name), label, cols) as add:
+                for row in part:
+                    add(row[2:])
+                    count += 1
+            yield pa.RecordBatch.from_pydict({"path": [_join(folder, name)], "rows": [count]},
+                                             schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]))
+
+    texts = [F.col(c).cast("string").alias(c) if isinstance(df.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
+             else F.col(c) for c in cols]
+    in_order = chunked.repartition("chunk").sortWithinPartitions("chunk", "_pos")
+    return in_order.select("chunk", "sheet_label", *texts).mapInArrow(write, MANIFEST)
