@@ -1,7 +1,7 @@
 """Ordered per-person operators: neighbour times, 24-hour episodes, same-key flags.
 
-The previous and next record of a person are found without a window over the whole person:
-rows are cut into (person, time bucket) groups, the window runs inside each bucket, and the
+Episodes are numbered from one short row per person and time bucket.  The previous and next record of a person
+are found without a window over the whole person as well: rows are cut into (person, time bucket) groups, the window runs inside each bucket, and the
 first and last row of a bucket look up the neighbouring non-empty bucket's extreme times in
 a small per-bucket table.  A heavy person is therefore spread over many tasks, and the
 result is exact whatever the bucket width.
@@ -56,37 +56,33 @@ def neighbour_times(df: DataFrame, key: str, ts: str, order: list[Column],
     )
 
 
-def sessionize(df: DataFrame, key: str, ts: str, order: list[Column], gap_hours: float = 24.0,
-               bucket_hours: float | None = None) -> DataFrame:
+def sessionize(df: DataFrame, key: str, ts: str, order: list[Column], gap_hours: float = 24.0) -> DataFrame:
     """Number each key's episodes in order; a row opens an episode when its time or the
     previous row's is null or the gap exceeds ``gap_hours`` strictly (to the microsecond).
 
     Adds ``_episode`` (from 1 per key), ``_first`` (opens its episode) and ``_multi``
-    (its episode has more than one row).  ``key`` must be non-null on every row.
+    (its episode has more than one row); they have no meaning for a null key.
+
+    Rows of one key within ``gap_hours`` are a bucket.  Only a bucket's first row can open an episode, so a
+    scan over one short row per key and bucket numbers them all, and no window holds a whole key.
     """
     gap = int(gap_hours * MICROS_PER_HOUR)
-    rows = neighbour_times(df, key, ts, order, bucket_hours or gap_hours)
-    t, prev, nxt = F.col(ts), F.col("_prev_ts"), F.col("_next_ts")
-    start = prev.isNull() | t.isNull() | (micros_between(prev, t) > gap)
-    next_start = nxt.isNull() | (micros_between(t, nxt) > gap)
+    rows = df.withColumn("_bucket", _bucket(F.col(ts), gap))
+    buckets = rows.where(F.col(key).isNotNull()).groupBy(key, "_bucket").agg(
+        F.min(ts).alias("_from"), F.max(ts).alias("_to"), F.count(F.lit(1)).alias("_n"))
+    along = Window.partitionBy(key).orderBy("_bucket")
+    apart = micros_between(F.lag("_to").over(along), F.col("_from")) > gap
+    # Rows without a time are the last bucket, which opens nothing.
+    buckets = buckets.withColumn("_opens", F.when(F.col("_from").isNotNull(), F.coalesce(apart, F.lit(True))))
+    buckets = buckets.select(key, "_bucket", "_opens", F.coalesce(F.sum(F.col("_opens").cast("int")).over(along), F.lit(0)).alias("_number"),
+                             ((F.col("_n") > 1) | ~F.col("_opens") | ~F.coalesce(F.lead("_opens").over(along), F.lit(True))).alias("_more"))
     inside = Window.partitionBy(key, "_bucket").orderBy(F.col(ts).asc_nulls_last(), *order)
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (
-        rows.withColumn("_first", start)
-        .withColumn("_multi", ~start | ~next_start)
-        .withColumn("_local", F.sum(F.col("_first").cast("int")).over(running))
-    )
-    # Episodes opened in earlier buckets of the same key: a prefix sum over a small table
-    # with one row per (key, bucket); null-time rows come after every timed bucket.
-    starts = rows.groupBy(key, "_bucket").agg(F.sum(F.col("_first").cast("long")).alias("_n"))
-    before = Window.partitionBy(key).orderBy(F.col("_bucket")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = starts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    rows = rows.join(offsets, [key, "_bucket"], "left")
-    return (
-        rows.withColumn("_episode", (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_offset", "_local", "_bucket", "_pos", "_prev_ts", "_next_ts")
-    )
+    timed = F.col(ts).isNotNull()
+    return rows.join(buckets, [key, "_bucket"], "left").withColumn("_pos", F.row_number().over(inside)).select(
+        *df.columns,
+        F.when(timed, F.col("_number")).otherwise(F.col("_number") + F.col("_pos")).cast("int").alias("_episode"),
+        F.when(timed, F.col("_opens") & (F.col("_pos") == 1)).otherwise(F.lit(True)).alias("_first"),
+        F.when(timed, F.col("_more")).otherwise(F.lit(False)).alias("_multi"))
 
 
 def flag_episodes(df: DataFrame, person: str, ts: str, order: list[Column], gap_hours: float = 24.0,
@@ -98,22 +94,14 @@ def flag_episodes(df: DataFrame, person: str, ts: str, order: list[Column], gap_
     and null for an unknown person, each of whose rows is its own episode;
     ``<prefix>drop_row`` is likely and not first (false for unknown persons).
     """
-    known = sessionize(df.where(F.col(person).isNotNull()), person, ts, order, gap_hours)
-    known = known.select(
-        *df.columns,
-        F.col("_episode").alias(f"{prefix}episode_identifier"),
-        F.col("_first").alias(f"{prefix}episode_first"),
-        F.col("_multi").alias(f"{prefix}likely"),
-        (F.col("_multi") & ~F.col("_first")).alias(f"{prefix}drop_row"),
-    )
-    unknown = df.where(F.col(person).isNull()).select(
+    known = F.col(person).isNotNull()
+    return sessionize(df, person, ts, order, gap_hours).select(
         *df.columns,
-        F.lit(1).alias(f"{prefix}episode_identifier"),
-        F.lit(True).alias(f"{prefix}episode_first"),
-        F.lit(None).cast("boolean").alias(f"{prefix}likely"),
-        F.lit(False).alias(f"{prefix}drop_row"),
+        F.when(known, F.col("_episode")).otherwise(F.lit(1)).alias(f"{prefix}episode_identifier"),
+        (~known | F.col("_first")).alias(f"{prefix}episode_first"),
+        F.when(known, F.col("_multi")).alias(f"{prefix}likely"),
+        (known & F.col("_multi") & ~F.col("_first")).alias(f"{prefix}drop_row"),
     )
-    return known.unionByName(unknown)
 
 
 def flag_near_neighbours(df: DataFrame, person: str, ts: str, order: list[Column], hours: float = 24.0,

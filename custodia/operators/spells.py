@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from custodia.functions.timecalc import micros_between, ts_literal
 from custodia.operators.grouping import order_struct
+from custodia.session import scratch_dir
 
 # Open stints end here when ranking stint length (the published book-out stays null).
 CENSOR_AT = "2026-03-10 23:59:59"
@@ -90,8 +91,11 @@ def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: s
         cols += [F.col(f"_{tag}.{c}").alias(f"{c}_{tag}") for c in stint_cols]
     out = spells.select(*cols)
     if entity in carried:
-        # Spells per entity: a count over the (much smaller) spell rows of each entity, so the
-        # stint rows are aggregated once and never read a second time.
-        per_entity = Window.partitionBy(entity)
-        out = out.withColumn("n_stays", F.count(F.col(spell)).over(per_entity))
+        # Spells are aggregated once and read back for the count, whose partial sums keep an entity with very many
+        # spells out of any single task.
+        path = scratch_dir(stints.sparkSession, "spells")
+        out.write.parquet(path)
+        out = stints.sparkSession.read.parquet(path)
+        per_entity = out.groupBy(F.col(entity).alias("_entity")).agg(F.count(spell).alias("n_stays"))
+        out = out.join(per_entity, F.col(entity).eqNullSafe(F.col("_entity")), "left").drop("_entity")
     return out

@@ -44,16 +44,38 @@ def test_episodes_chain_past_a_day_and_unknown_persons_stand_alone(spark):
     assert got[10] == (1, True, None, False) and got[11] == (1, True, None, False)
 
 
-def test_episodes_do_not_depend_on_bucket_width(spark):
-    rows = [("c", T0 + i * 7 * H, i) for i in range(40)] + [("c", T0 + (40 * 7 + 30) * H, 99)]
-    df = spark.createDataFrame(rows, EVENTS)
+def test_episodes_do_not_depend_on_where_buckets_begin(spark):
+    """Gaps of 7, 24 and over 24 hours, numbered alike wherever they fall in the day."""
     from custodia.operators.episodes import sessionize
 
-    def numbers(bucket):
-        out = sessionize(df, "person", "ts", [F.col("row")], 24.0, bucket_hours=bucket)
-        return sorted((r["row"], r["_episode"], r["_first"], r["_multi"]) for r in out.collect())
+    hours = [7 * i for i in range(40)] + [303, 327, 351.5, 400, 400, 424]
+    keyed = [(f"c{shift}", T0 + (h + shift) * H, i) for shift in range(0, 24, 5) for i, h in enumerate(hours)]
+    out = sessionize(spark.createDataFrame(keyed, EVENTS), "person", "ts", [F.col("row")], 24.0)
+    found: dict = {}
+    for r in out.collect():
+        found.setdefault(r["person"], []).append((r["row"], r["_episode"], r["_first"], r["_multi"]))
+    firsts = {0: 1, 40: 2, 42: 3, 43: 4}  # row -> episode that it opens
+    expected = [(i, sum(row <= i for row in firsts), i in firsts, i != 42) for i in range(len(hours))]
+    assert len(found) == 5 and all(sorted(rows) == expected for rows in found.values())
+
+
+def test_episode_plan_reads_rows_twice(spark, sf001):
+    from custodia.plans.arrests import arrest_episodes
+
+    plan = arrest_episodes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 3 and plan.count("Exchange ") <= 4
+
+
+def test_no_window_holds_a_whole_person(spark):
+    """Stays of one person are counted with partial sums."""
+    from custodia.operators.spells import rollup_spells
 
-    assert numbers(1.0) == numbers(24.0) == numbers(24.0 * 365)
+    rows = [(f"s{i % 20}", "p", T0 + i * H, None, "F", i) for i in range(40)] + [("s99", None, T0, None, "F", 99)]
+    stints = spark.createDataFrame(rows, "stay string, person string, start timestamp_ntz, end timestamp_ntz, code string, row int")
+    out = rollup_spells(stints, "stay", "person", "start", "end", ["row"], ["start"], code="code", carry_exclude=["end", "code"])
+    assert "Window" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r["stay"], r["person"], r["n_stints"], r["n_stays"]) for r in out.collect()} == {
+        *[(f"s{i}", "p", 2, 20) for i in range(20)], ("s99", None, 1, 1)}
 
 
 def test_near_neighbours_are_inclusive(spark):
