@@ -29,13 +29,23 @@ SAMPLE_DOCS = 64
 
 
 def _anchors(data, offsets, seed, reach):
-    """Positions and hashes of the anchors of a slice of texts, and the text of each."""
+    """Positions and hashes of the anchors of a slice of texts, the text of each, and how many positions from there on it
+    stands for."""
     grams = gram_hashes(prefix_sums(BYTE_VALUES[data]), seed)
     for back in range(1, seed):
         cut = offsets[1:-1] - back
         grams[cut[(cut >= 0) & (cut < len(grams))]] = LAST
     at = np.flatnonzero(winnowed(grams, reach) & (grams != LAST))
-    return at, grams[at], np.searchsorted(offsets, at, "right") - 1
+    doc = np.searchsorted(offsets, at, "right") - 1
+    # Inside a long run of one byte every position is an anchor with the same surroundings: one stands for all.
+    changes = np.flatnonzero(data[1:] != data[:-1]) + 1
+    low, high = at - reach, at + reach - 1 + seed
+    inside = (low >= offsets[doc]) & (high <= offsets[doc + 1])
+    inside[inside] = np.searchsorted(changes, low[inside], "right") == np.searchsorted(changes, high[inside] - 1, "right")
+    inside[1:] &= at[1:] == at[:-1] + 1
+    inside[:1] = False
+    heads = np.flatnonzero(~inside)
+    return at[heads], grams[at[heads]], doc[heads], np.diff(np.append(heads, len(at))).astype(np.int32)
 
 
 def _leading(right: np.ndarray) -> np.ndarray:
@@ -48,7 +58,7 @@ def _splitters(rows: DataFrame, ranges: int, seed: int, reach: int) -> np.ndarra
     def lead(batches):
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column("_text")):
-                at, _, _ = _anchors(data, offsets, seed, reach)
+                at, *_ = _anchors(data, offsets, seed, reach)
                 padded = np.append(data, np.zeros(8, np.uint8))
                 right = np.lib.stride_tricks.sliding_window_view(padded, 8)[at]
                 yield pa.RecordBatch.from_arrays([pa.array((_leading(right) >> np.uint64(1)).astype(np.int64))], ["lead"])
@@ -81,7 +91,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     whole = (1 << reach) - 1
 
     def choose(data, offsets):
-        _, grams, doc = _anchors(data, offsets, seed, reach)
+        _, grams, doc, _ = _anchors(data, offsets, seed, reach)
         return grams, doc
 
     def suffixes(table: pa.Table, anchors: pa.Table) -> pa.Table:
@@ -93,9 +103,9 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         rids, orders = texts["_rid"].to_numpy(), texts["_order"].to_numpy()
         found = []
         for first, _, data, offsets in text_slices(only_chunk(texts["_text"])):
-            at, grams, doc = _anchors(data, offsets, seed, reach)
+            at, grams, doc, run = _anchors(data, offsets, seed, reach)
             hit = member(tags(grams, rids[first + doc]), wanted)
-            at, doc = at[hit], doc[hit]
+            at, doc, run = at[hit], doc[hit], run[hit]
             padded = np.concatenate([np.zeros(left, np.uint8), data, np.zeros(length, np.uint8)])
             around = np.lib.stride_tricks.sliding_window_view(padded, left + length)[at]
             before = np.minimum(at - offsets[doc], left)
@@ -104,8 +114,8 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                                 (after < length, lambda n, w: w >= left + after[n][:, None])):
                 n = np.flatnonzero(short)  # bytes of neighbouring texts
                 around[n] = np.where(cell(n, np.arange(left + length)), 0, around[n])
-            found.append((around, before.astype(np.uint8), after.astype(np.uint8), first + doc, at - offsets[doc]))
-        around, before, after, doc, start = (np.concatenate(x) for x in zip(*found))
+            found.append((around, before.astype(np.uint8), after.astype(np.uint8), first + doc, at - offsets[doc], run))
+        around, before, after, doc, start, run = (np.concatenate(x) for x in zip(*found))
         # Of equal surroundings in this shard, the smallest document stands for all others.
         hashes = np.zeros(len(doc), np.uint64)
         for column in (*around.T, before, after):
@@ -120,11 +130,11 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
             bucket = np.searchsorted(splitters, _leading(around[open_, left:]), "right").astype(np.int32)
             rows += [{"shard": shard, **row, "around": pa.compress(row["around"], "zstd", asbytes=True)} for row in dealt(
                 bucket, around=around[open_], before=before[open_], after=after[open_], order=orders[doc[open_]],
-                doc=doc[open_].astype(np.int32), start=start[open_].astype(np.int32))]
+                doc=doc[open_].astype(np.int32), start=start[open_].astype(np.int32), run=run[open_])]
         if len(settled):
             full = offsets_of(before[settled].astype(int), after[settled].astype(int))
             rows.append({"shard": shard, "bucket": shard, "doc": doc[settled].astype(np.int32).tobytes(),
-                         "start": start[settled].astype(np.int32).tobytes(), "order": full.tobytes()})
+                         "start": start[settled].astype(np.int32).tobytes(), "run": run[settled].tobytes(), "order": full.tobytes()})
         return pa.Table.from_pylist(rows, schema=sent)
 
     def offsets_of(before, after):
@@ -133,7 +143,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         return np.where(before >= low, (1 << (before + 1)) - (1 << low), 0).astype(np.int64)
 
     def compare(table: pa.Table) -> pa.Table:
-        settled = table.filter(pa.compute.is_null(table["around"])).select(["shard", "doc", "start", "order"])
+        settled = table.filter(pa.compute.is_null(table["around"])).select(["shard", "doc", "start", "run", "order"])
         settled = settled.rename_columns(back.names).cast(back)
         table = table.filter(pa.compute.is_valid(table["around"]))
         if not table.num_rows:
@@ -168,24 +178,26 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         hit = np.flatnonzero(bits)
         sizes = [len(x) // 4 for x in table["doc"].to_pylist()]
         shard = np.repeat(table["shard"].to_numpy(), sizes)[sorted_][hit]
-        doc, start = (unpack(table[x], np.int32)[sorted_][hit] for x in ("doc", "start"))
-        found = [{"shard": row.pop("bucket"), **row} for row in dealt(shard, doc=doc, start=start, bits=bits[hit])]
+        doc, start, run = (unpack(table[x], np.int32)[sorted_][hit] for x in ("doc", "start", "run"))
+        found = [{"shard": row.pop("bucket"), **row} for row in dealt(shard, doc=doc, start=start, run=run, bits=bits[hit])]
         return pa.concat_tables([pa.Table.from_pylist(found, schema=back), settled])
 
     def remove(table: pa.Table, repeats: pa.Table) -> pa.Table:
         texts, place = distinct_texts(table)
-        doc, start, bits = (unpack(repeats[x], t) for x, t in (("doc", np.int32), ("start", np.int32), ("bits", np.int64)))
-        by_doc = np.argsort(doc, kind="stable")
-        doc, start, bits = doc[by_doc], start[by_doc], bits[by_doc]
+        doc, start, run = (unpack(repeats[x], np.int32) for x in ("doc", "start", "run"))
+        by_doc, bits = np.argsort(doc, kind="stable"), unpack(repeats["bits"], np.int64)
+        doc, start, run, bits = doc[by_doc], start[by_doc], run[by_doc], bits[by_doc]
         kept, counts = [], []
         for first, last, data, offsets in text_slices(only_chunk(texts["_text"])):
             lo, hi = np.searchsorted(doc, [first, last])
-            at, some = offsets[doc[lo:hi] - first] + start[lo:hi], bits[lo:hi]
-            opened = np.zeros(len(data) + length, np.int64)
+            at, some, runs = offsets[doc[lo:hi] - first] + start[lo:hi], bits[lo:hi], run[lo:hi]
+            # A string that starts at each position of a run covers all bytes from the first to the end of the last.
+            covers = np.zeros(len(data) + 1, np.int64)
             for back_by in range(reach):
-                opened += np.bincount(at[some >> back_by & 1 == 1] - back_by, minlength=len(opened))
-            opened = np.cumsum(opened)
-            gone = (opened - np.append(np.zeros(length, np.int64), opened[:-length]))[:len(data)] > 0
+                here = some >> back_by & 1 == 1
+                begin = at[here] - back_by
+                covers += np.bincount(begin, minlength=len(covers)) - np.bincount(begin + runs[here] - 1 + length, minlength=len(covers))
+            gone = np.cumsum(covers)[:-1] > 0
             heads = gone.copy()
             heads[1:] &= ~gone[:-1]
             edges = offsets[:-1][offsets[:-1] < len(data)]
@@ -202,14 +214,14 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         return pa.Table.from_arrays(columns, [*passed, *added])
 
     sent = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("around", pa.binary()), ("before", pa.binary()),
-                      ("after", pa.binary()), ("order", pa.binary()), ("doc", pa.binary()), ("start", pa.binary())])
-    back = pa.schema([("shard", pa.int32()), ("doc", pa.binary()), ("start", pa.binary()), ("bits", pa.binary())])
+                      ("after", pa.binary()), ("order", pa.binary()), ("doc", pa.binary()), ("start", pa.binary()), ("run", pa.binary())])
+    back = pa.schema([("shard", pa.int32()), ("doc", pa.binary()), ("start", pa.binary()), ("run", pa.binary()), ("bits", pa.binary())])
     others = [name for name in docs.columns if name != text]
     passed = [f"_{docs.columns.index(name)}" for name in others]
     by_shard = rows.groupBy("_shard")
     found = by_shard.cogroup(repeated_anchors(rows, choose, shards, within=False).groupBy("bucket")).applyInArrow(
-        suffixes, "shard int, bucket int, around binary, before binary, after binary, order binary, doc binary, start binary")
-    repeats = found.groupBy("bucket").applyInArrow(compare, "shard int, doc binary, start binary, bits binary")
+        suffixes, "shard int, bucket int, around binary, before binary, after binary, order binary, doc binary, start binary, run binary")
+    repeats = found.groupBy("bucket").applyInArrow(compare, "shard int, doc binary, start binary, run binary, bits binary")
     schema = ", ".join([f"{name} {docs.schema[other].dataType.simpleString()}" for name, other in zip(passed, others)]
                        + ["n_bytes long", "n_removed long", "n_spans long", "kept binary"])
     return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(remove, schema).toDF(*others, *added)

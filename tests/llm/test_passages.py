@@ -99,3 +99,21 @@ def test_repeated_strings_match_brute_force(spark, seed):
     assert len(out) == len(rows)
     for row in out:
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == expected[(row.doc_id, texts[row.doc_id])]
+
+
+def test_long_runs_of_one_byte(spark):
+    """Runs longer than the surroundings of an anchor, at the edges of texts, in the middle, and next to each other."""
+    from custodia.llm.suffixes import remove_repeated_strings
+
+    rows = [(1, "=" * 200), (2, "start " + "=" * 150 + " middle " + "-" * 400 + " end"), (3, "-" * 90 + "=" * 300 + "-" * 500), (4, "=" * 49),
+            (5, "=" * 2000), (6, "x" * 120), (7, "-" * 401 + " end"), (None, "=" * 77 + "é" * 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts, expected = dict(rows), remains_by_hand(rows, 50)
+    for row in remove_repeated_strings(docs, shards=2).collect():
+        assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == expected[(row.doc_id, texts[row.doc_id])]
+
+
+def test_empty_table_of_strings(spark):
+    from custodia.llm.suffixes import remove_repeated_strings
+
+    assert remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string"), shards=2).collect() == []
