@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm.columns import numbered
-from custodia.llm.overlap import mark_overlap
+from custodia.llm.overlap import drop_overlap
 from custodia.llm.passages import cut_repeated_passages
 from custodia.llm.perplexity import rate_texts
 from custodia.llm.pieces import encode, read_model
@@ -41,9 +41,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    plain, (key, text) = numbered(docs, "doc_id", "text")
-    marked = mark_overlap(plain, read_table(spark, sf_dir, "benchmark"), key, text)
-    return marked.where("n_hit = 0").select(plain.columns).toDF(*docs.columns)
+    return drop_overlap(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.llm.arrays import (BYTE_VALUES, LAST, byte_class, gram_hashes, prefix_sums, sliding, span_hashes,
@@ -89,19 +89,15 @@ def seed_filter(windows: DataFrame, bits: int) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
 
 
-def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-                 item_text: str = "text", window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_hit`` (words inside a window that an item also holds) and ``items``
-    (the ids of those items, as sorted strings).
+def _row(key: str, text: str) -> Column:
+    """A row is known by its id and text, so that repeated rows and null ids are no special case."""
+    return F.xxhash64(F.col(key), F.col(text))
 
-    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.  A null or empty
-    text has no words and no hits; an item without words is in no document; an item without an id still
-    makes words hits, but is not listed.  Repeated rows get equal results.  The added columns replace
-    columns of these names.
-    """
-    spark, added = docs.sparkSession, ["n_words", "n_hit", "items"]
-    own = [name for name in docs.columns if name not in added]
-    docs, (key, text) = numbered(docs.drop(*added), key, text)
+
+def _shared_windows(docs: DataFrame, items: DataFrame, key: str, text: str, item: str, item_text: str, window: int,
+                    seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts with their number of words, the windows of the items, and the windows that stand in both."""
+    spark = docs.sparkSession
     folder = scratch_dir(spark, "overlap")
     item_windows(items, item, item_text, window, seed).write.parquet(f"{folder}/items")
     known = spark.read.parquet(f"{folder}/items")
@@ -141,14 +137,28 @@ def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
                     [rows.slice(first, last - first), pa.array(np.diff(at).astype(np.int64)),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), structs)], ["row", "n_words", "seeds"])
 
-    # A row is known by its id and text, so that repeated rows and null ids are no special case.
-    row = F.xxhash64(F.col(key), F.col(text))
-    (docs.select(row.alias("row"), text)
+    (docs.select(_row(key, text).alias("row"), text)
      .mapInArrow(task, "row long, n_words long, seeds array<struct<start:int,size:int,seed:long,window:long>>")
      .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
     seeds = (texts.where(F.size("seeds") > 0).select("row", F.explode("seeds").alias("s")).select("row", "s.*").distinct())
-    joined = seeds.join(known.select("size", "seed", "window").distinct(), ["size", "seed", "window"])
+    return texts, known, seeds.join(known.select("size", "seed", "window").distinct(), ["size", "seed", "window"])
+
+
+def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
+                 item_text: str = "text", window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
+    """``docs`` with ``n_words``, ``n_hit`` (words inside a window that an item also holds) and ``items``
+    (the ids of those items, as sorted strings).
+
+    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.  A null or empty
+    text has no words and no hits; an item without words is in no document; an item without an id still
+    makes words hits, but is not listed.  Repeated rows get equal results.  The added columns replace
+    columns of these names.
+    """
+    added = ["n_words", "n_hit", "items"]
+    own = [name for name in docs.columns if name not in added]
+    docs, (key, text) = numbered(docs.drop(*added), key, text)
+    texts, known, joined = _shared_windows(docs, items, key, text, item, item_text, window, seed)
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("stop")))),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
@@ -162,7 +172,18 @@ def mark_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     found = counts.join(hits, "row", "left").join(names, "row", "left").select(
         F.col("row"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
-    return docs.withColumn("row", row).join(found, "row").drop("row").toDF(*own, *added)
+    return docs.withColumn("row", _row(key, text)).join(found, "row").drop("row").toDF(*own, *added)
+
+
+def drop_overlap(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
+                 item_text: str = "text", window: int = WINDOW_WORDS, seed: int = SEED_WORDS) -> DataFrame:
+    """``docs`` without those in which :func:`mark_overlap` finds a hit.  Only the hits are joined to them, and as these are
+    written first, Spark knows whether they are few enough to be sent to the documents."""
+    plain, (key, text) = numbered(docs, key, text)
+    path = scratch_dir(docs.sparkSession, "hits")
+    _shared_windows(plain, items, key, text, item, item_text, window, seed)[2].select("row").distinct().write.parquet(path)
+    hits = docs.sparkSession.read.parquet(path)
+    return plain.withColumn("row", _row(key, text)).join(hits, "row", "left_anti").drop("row").toDF(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

@@ -51,3 +51,12 @@ def test_no_items_or_no_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_words, r.n_hit, r["items"]) for r in mark_overlap(docs, none).collect()] == [(3, 0, [])]
     assert mark_overlap(docs.limit(0), none.union(docs)).collect() == []
+
+
+def test_documents_with_hits_go(spark, sf001):
+    from custodia.llm.overlap import drop_overlap, mark_overlap
+
+    docs, items = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "benchmark"))
+    clean = {row.doc_id for row in mark_overlap(docs, items).where("n_hit = 0").collect()}
+    left = drop_overlap(docs, items)
+    assert left.columns == docs.columns and {row.doc_id for row in left.collect()} == clean and 0 < len(clean) < docs.count()
