@@ -378,10 +378,11 @@ def test_structural_failures_cannot_be_accepted(spark):
     folder = tempfile.mkdtemp(prefix="custodia-structure-")
     rules = [q.unique(["stay_ID"], 0.1, 0.2, name="one row per stay", structural=True), q.not_null("n", 0.1, 0.2)]
     with pytest.raises(q.RuleStop, match="one row per stay"):
-        q.write_graded(rows, f"{folder}/a", rules, accepted={"one row per stay": "made up", "n not null": "made up"})
-    assert q.write_graded(rows, f"{folder}/b", rules[1:]).count() == 2
-    with pytest.raises(q.RuleStop, match="n not null"):
-        q.write_graded(rows, f"{folder}/c", rules[1:], accepted={})
+        q.write_graded(rows, f"{folder}/a", rules, accepted={"one row per stay": 1.0, "n not null": 1.0})
+    assert q.write_graded(rows, f"{folder}/b", rules[1:], accepted={"n not null": 0.5}).count() == 2
+    for name, accepted in (("c", {}), ("d", {"n not null": 0.4}), ("e", None)):
+        with pytest.raises(q.RuleStop, match="n not null"):
+            q.write_graded(rows, f"{folder}/{name}", rules[1:], accepted=accepted)
     statuses = {r["rule"]: r["status"] for r in spark.read.parquet(f"{folder}/a.rules").collect()}
     assert statuses == {"one row per stay": "stop", "n not null": "stop"}
 
