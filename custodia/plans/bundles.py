@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custodia.operators.clean import clean_release, rename_columns
+from custodia.operators.dedupe import flag_not_kept
+from custodia.operators.setops import union_labelled
 from custodia.plans.outputs import published
 from custodia.plans.releases import HISTORY_PROVENANCE, PROVENANCE, provenance_last
 from custodia.session import scratch_dir
 from custodia.sources.tables import read_table, zip_members
-from custodia.sources.workbooks import decode_sheet_rows
+from custodia.sources.workbooks import NUMBER_TEXT, decode_sheet_rows, not_lock_file, spreadsheet_time
 from custodia.sources.xlsx import workbook_cells
 
 # Sheets of the 2012-2023 releases have five rows of preamble; birth dates are redacted text.
@@ -76,3 +78,46 @@ def build_historical_risk_assessments(spark: SparkSession, root: str) -> DataFra
     """The published 2012-2023 table of custody risk decisions, whose sheets name and order their columns differently."""
     return build_history(spark, root, "risk-assessments", source="history_workbooks", numeric=("FINAL_BOND_AMOUNT",), as_text=(),
                          dates=("RCA_DECISION_DATE",), columns=RISK_COLUMNS)
+
+
+# ---------------------------------------------------------------- arrests of all years
+
+ARREST_RECORD = ["apprehension_date", "apprehension_method", "unique_identifier", *HISTORY_PROVENANCE]
+
+
+def count_arrests_once(history: DataFrame, current: DataFrame) -> DataFrame:
+    """The records of two releases that overlap in time, with ``release`` ('history' or 'current') and ``counted``.
+
+    Both hold ``ARREST_RECORD``.  ``counted`` is true for the one record that stands for an arrest: the first of a person's day, with
+    the current release before the older one.  Records of unknown persons can't be matched, so all current ones count, and older
+    ones from days before the current release begins.  A record without a date doesn't count.
+    """
+    begins = current.agg(F.to_date(F.min("apprehension_date"))).first()[0]
+    both = union_labelled({"current": current.select(*ARREST_RECORD), "history": history.select(*ARREST_RECORD)}, "release")
+    day = F.to_date("apprehension_date")
+    known = F.col("unique_identifier").isNotNull() & day.isNotNull()
+    order = [F.col(c) for c in ("release", "apprehension_date", *HISTORY_PROVENANCE)]
+    repeats = flag_not_kept(both.withColumn("_day", day), ["unique_identifier", "_day"], order, "_repeat", order, where=known)
+    alone = (F.col("release") == "current") | (F.lit(True) if begins is None else day < F.lit(begins))
+    return repeats.select("release", *ARREST_RECORD[:3], F.when(known, ~F.col("_repeat")).otherwise(day.isNotNull() & alone).alias("counted"),
+                          *HISTORY_PROVENANCE)
+
+
+def arrests_by_position(cells: DataFrame) -> DataFrame:
+    """Arrests from workbook cells whose columns keep their order while their headers change: A is the date, B the method and G
+    the person.  A date that isn't a number of days is null."""
+    cell = lambda position: F.get("cells", F.lit(position))
+    date = F.when(F.trim(cell(0)).rlike(NUMBER_TEXT), spreadsheet_time(cell(0), F.col("epoch_1904")))
+    return cells.where((F.col("row_number") > HEADER_ROW) & not_lock_file(F.col("file_name"))).select(
+        date.alias("apprehension_date"), cell(1).alias("apprehension_method"), cell(6).alias("unique_identifier"),
+        F.col("file_name").alias("file"), F.col("sheet_name").alias("sheet"), F.col("row_number").alias("row"))
+
+
+def build_arrests_since_2012(spark: SparkSession, root: str) -> DataFrame:
+    """The arrests of the 2012-2023 workbooks and of the current release in one published table that counts each arrest once."""
+    files = read_table(spark, root, "history_workbooks").where(F.col("file_name").startswith("arrests-history"))
+    history = arrests_by_position(workbook_cells(sent_workbooks(files), plain_numbers=True))
+    current = read_table(spark, root, "arrest_records").select(
+        "apprehension_date", "apprehension_method", F.col("anonymized_identifier").alias("unique_identifier"),
+        *[F.col(c).alias(name) for c, name in zip(PROVENANCE, HISTORY_PROVENANCE)])
+    return published(count_arrests_once(history, current), "arrests_since_2012")

@@ -314,16 +314,18 @@ def build_stays(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analytics over stays
 
-def facility_daily_population(spark: SparkSession, root: str, first_day: str = "2023-10-01",
-                              last_day: str = "2026-03-10") -> DataFrame:
-    """Distinct people held at each facility at the end of each day.
+FIRST_DAY, LAST_DAY = "2023-10-01", "2026-03-10"
+
+
+def daily_population(stints: DataFrame, place: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    """Distinct people held at each value of ``place`` at the end of each day: ``(place, day, population)``, without zeros.
 
     A stint counts on day D when it started by D 23:59:59 and had not ended by then.  Each
-    person's day ranges at a facility are merged first, so that population is a sum of +1/-1
-    changes; the changes per (facility, day) form a small table whose running sum gives the
+    person's day ranges at a place are merged first, so that population is a sum of +1/-1
+    changes; the changes per (place, day) form a small table whose running sum gives the
     population, and each constant run is expanded only into the days it covers.
     """
-    s = _stay_rows(spark, root).select(PERSON, "detention_facility_code", "book_in_date_time", "book_out_date_time")
+    s = stints.select(PERSON, place, "book_in_date_time", "book_out_date_time")
     end_of_day = F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
     lo, hi = F.to_date(F.lit(first_day)), F.date_add(F.to_date(F.lit(last_day)), 1)
 
@@ -335,25 +337,30 @@ def facility_daily_population(spark: SparkSession, root: str, first_day: str = "
     start = F.greatest(first_day_on_or_after(F.col("book_in_date_time")), lo)
     stop = F.least(F.coalesce(first_day_on_or_after(F.col("book_out_date_time")), hi), hi)
     ranges = s.where(F.col("book_in_date_time").isNotNull()).select(
-        PERSON, "detention_facility_code", start.alias("d0"), stop.alias("d1")).where(F.col("d0") < F.col("d1"))
+        PERSON, place, start.alias("d0"), stop.alias("d1")).where(F.col("d0") < F.col("d1"))
     # merge overlapping ranges of one person at one facility
-    w = Window.partitionBy(PERSON, "detention_facility_code").orderBy("d0", "d1")
+    w = Window.partitionBy(PERSON, place).orderBy("d0", "d1")
     prior_end = F.max("d1").over(w.rowsBetween(Window.unboundedPreceding, -1))
     ranges = ranges.withColumn("_new", F.coalesce(F.col("d0") > prior_end, F.lit(True)))
     ranges = ranges.withColumn("_grp", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = ranges.groupBy(PERSON, "detention_facility_code", "_grp").agg(F.min("d0").alias("d0"), F.max("d1").alias("d1"))
-    changes = merged.select("detention_facility_code", F.col("d0").alias("day"), F.lit(1).alias("delta")).unionByName(
-        merged.select("detention_facility_code", F.col("d1").alias("day"), F.lit(-1).alias("delta")))
-    per_day = changes.groupBy("detention_facility_code", "day").agg(F.sum("delta").alias("delta"))
-    wf = Window.partitionBy("detention_facility_code").orderBy("day")
+    merged = ranges.groupBy(PERSON, place, "_grp").agg(F.min("d0").alias("d0"), F.max("d1").alias("d1"))
+    changes = merged.select(place, F.col("d0").alias("day"), F.lit(1).alias("delta")).unionByName(
+        merged.select(place, F.col("d1").alias("day"), F.lit(-1).alias("delta")))
+    per_day = changes.groupBy(place, "day").agg(F.sum("delta").alias("delta"))
+    wf = Window.partitionBy(place).orderBy("day")
     runs = per_day.select(
-        "detention_facility_code", "day",
+        place, "day",
         F.sum("delta").over(wf.rowsBetween(Window.unboundedPreceding, 0)).alias("population"),
         F.lead("day").over(wf).alias("next_day"),
     ).where((F.col("population") > 0) & F.col("next_day").isNotNull())
-    days = runs.select("detention_facility_code", "population",
+    days = runs.select(place, "population",
                        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("next_day"), 1))).alias("day"))
-    return days.select("detention_facility_code", "day", F.col("population").cast("long").alias("population"))
+    return days.select(place, "day", F.col("population").cast("long").alias("population"))
+
+
+def facility_daily_population(spark: SparkSession, root: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY) -> DataFrame:
+    """Distinct people held at each facility code at the end of each day."""
+    return daily_population(_stay_rows(spark, root), "detention_facility_code", first_day, last_day)
 
 
 def facility_transfer_flows(spark: SparkSession, root: str) -> DataFrame:

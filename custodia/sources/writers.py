@@ -9,7 +9,6 @@ or chunk number and a token of the run, so a retried task rewrites its own file.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 import zipfile
@@ -19,33 +18,16 @@ from itertools import groupby
 from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custodia.operators.numbering import assign_chunks
+from custodia.sources.paths import file_system, qualified
 
 MANIFEST = T.StructType([T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())])
 
 
-def _file_system(path: str):
-    """The Arrow file system and inner path for a local path or a URI (``file:``, ``hdfs://``,
-    ``s3://`` and the other schemes Arrow knows), so tasks write where Spark writes."""
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-    return pafs.LocalFileSystem(), os.path.abspath(path)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme: without one it is in Spark's default file system, for tasks as well."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
-
-
 def _join(folder: str, name: str) -> str:
     return folder.rstrip("/") + "/" + name
 
@@ -74,7 +56,7 @@ def write_arrow_ipc(df: DataFrame, folder: str) -> DataFrame:
 
         part = TaskContext.get().partitionId()
         name = f"part-{part:05d}-{token}.arrow"
-        fs, inner = _file_system(_join(target, name))
+        fs, inner = file_system(_join(target, name))
         fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
         rows = 0
         with fs.open_output_stream(inner) as sink, pa.ipc.new_file(sink, schema) as out:
@@ -139,7 +121,7 @@ def open_workbook(path: str, sheet: str, header: Sequence[str]) -> Iterator[Call
 
     Text is inline, numbers and booleans typed, dates and times written as ISO text.  Rows go straight into the
     archive, through the file system of ``path`` (a local path or a URI), so none is held."""
-    fs, inner = _file_system(path)
+    fs, inner = file_system(path)
     fs.create_dir(inner.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(inner) as sink, zipfile.ZipFile(sink, "w", compression=zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)

@@ -47,7 +47,7 @@ def test_match_rate_of_no_arrests(spark):
 
 
 def test_a_path_without_scheme_is_in_the_default_file_system(spark):
-    from custodia.sources.writers import qualified
+    from custodia.sources.paths import qualified
 
     assert qualified(spark, "/data/out").startswith("file:/")
     assert qualified(spark, "file:///data/out").startswith("file:/")
