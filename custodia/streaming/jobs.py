@@ -46,8 +46,13 @@ def same_day_encounter_stream(spark: SparkSession, source: str, buckets: int = D
                            name_glob=name_glob)
 
 
+def stored_table(root: str, name: str) -> str:
+    """Where the files of a table lie, be it one file or a folder of them: Spark streams a single file only if a pattern finds it."""
+    return f"{root.rstrip('/')}/{name}.{{parquet}}"
+
+
 def streaming_arrest_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return arrest_episode_stream(spark, root, name_glob="arrest_records.parquet")
+    return arrest_episode_stream(spark, stored_table(root, "arrest_records"))
 
 
 def streaming_same_day_encounters(spark: SparkSession, root: str) -> DataFrame:

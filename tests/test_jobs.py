@@ -99,6 +99,22 @@ def test_streamed_same_day_flags_equal_the_batch_result(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def _in_folders(spark, root, *tables):
+    """Copies of tables of which each is a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="custodia-folders-")
+    for table in tables:
+        read_table(spark, root, table).repartition(3).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_arrests_stream_from_a_table_of_several_files(spark, sf001):
+    from custodia.streaming.jobs import streaming_arrest_episodes
+
+    streamed = streaming_arrest_episodes(spark, _in_folders(spark, sf001, "arrest_records"))
+    batch = arrests.arrest_episodes(spark, sf001).select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_publish_round_trip(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="custodia-publish-")
