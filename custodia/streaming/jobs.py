@@ -56,7 +56,7 @@ def streaming_arrest_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_same_day_encounters(spark: SparkSession, root: str) -> DataFrame:
-    return same_day_encounter_stream(spark, root, name_glob="encounter_records.parquet")
+    return same_day_encounter_stream(spark, stored_table(root, "encounter_records"))
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)

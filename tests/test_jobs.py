@@ -115,6 +115,16 @@ def test_arrests_stream_from_a_table_of_several_files(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_encounters_stream_from_a_table_of_several_files(spark, sf001):
+    from custodia.plans.releases import same_day_repeats
+    from custodia.streaming.jobs import streaming_same_day_encounters
+
+    streamed = streaming_same_day_encounters(spark, _in_folders(spark, sf001, "encounter_records"))
+    batch = same_day_repeats(spark, sf001).where("source = 'encounter_records'").selectExpr(
+        "file as file_original", "sheet as sheet_original", "row as row_original", "repeated")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_publish_round_trip(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="custodia-publish-")
