@@ -365,6 +365,21 @@ def test_workbook_bytes_to_typed_rows(spark):
     assert {typed[i]["file_original"] for i in typed} == {"detainers-test.xlsx"}
 
 
+def test_rows_are_put_into_cells_by_distinct_value(monkeypatch):
+    import pyarrow as pa
+
+    from custodia.sources import writers
+
+    columns = {"n": [1, None, 1, 1] * 50, "x": [0.5, float("nan"), None, 0.5] * 50, "t": ["a & <b>", None, " c\x01", ""] * 50,
+               "b": [True, None, False, True] * 50, "l": [[1], None, [], [2]] * 50}
+    batch = pa.RecordBatch.from_pydict(columns)
+    expected = b"".join(map(writers._row, zip(*(column.to_pylist() for column in batch.columns))))
+    made, cell = [], writers._cell
+    monkeypatch.setattr(writers, "_cell", lambda value: made.append(value) or cell(value))
+    assert writers._rows(batch.select(range(4))).to_pybytes().count(b"<row>") == 200 and len(made) < 20
+    assert writers._rows(batch).to_pybytes() == expected
+
+
 def test_writers_accept_file_uris(spark, data_dir):
     from custodia.sources.writers import write_arrow_ipc, write_sheets
 
