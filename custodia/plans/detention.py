@@ -248,7 +248,7 @@ def rollup(stints: DataFrame, censor_at: str = CENSOR_AT, person: str = PERSON,
     s = stints.drop(*drop).withColumnRenamed(person, "unique_identifier")
     return rollup_spells(
         s, "stay_ID", "unique_identifier", "book_in_date_time", "book_out_date_time", PROVENANCE,
-        stint_cols=STINT_FACTS, carry_exclude=STINT_ONLY,
+        stint_cols=[c for c in STINT_FACTS if c in s.columns], carry_exclude=STINT_ONLY,
         min_cols=(present_bonds + present_lowest) if with_minima else (), censor_at=censor_at,
     )
 
@@ -258,14 +258,20 @@ def stay_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup(_stay_rows(spark, root))
 
 
+def stay_times(spark: SparkSession, root: str) -> DataFrame:
+    """The stays of :func:`stay_rollup` with only their times, facilities and release reason, so that reports on these carry nothing else."""
+    return rollup(_stay_rows(spark, root).select(
+        PERSON, "stay_ID", "detention_facility_code", "book_in_date_time", "book_out_date_time", "stay_release_reason", *PROVENANCE))
+
+
 def stay_facility_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Each stay's facility codes in stint order, repeats kept."""
-    return stay_rollup(spark, root).select("stay_ID", "detention_facility_codes_all")
+    return stay_times(spark, root).select("stay_ID", "detention_facility_codes_all")
 
 
 def stints_per_stay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stints per stay and stays per person."""
-    return stay_rollup(spark, root).select("stay_ID", "unique_identifier", "n_stints", "n_stays")
+    return stay_times(spark, root).select("stay_ID", "unique_identifier", "n_stints", "n_stays")
 
 
 # ---------------------------------------------------------------- published tables
@@ -376,7 +382,7 @@ def facility_transfer_flows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _completed_stays(spark: SparkSession, root: str) -> DataFrame:
-    st = stay_rollup(spark, root).where(F.col("book_out_date_time_last").isNotNull())
+    st = stay_times(spark, root).where(F.col("book_out_date_time_last").isNotNull())
     days = micros_between(F.col("book_in_date_time_first"), F.col("book_out_date_time_last")) / F.lit(float(MICROS_PER_DAY))
     return st.withColumn("length_days", days)
 

@@ -59,3 +59,11 @@ def test_episodes_match_brute_force_in_any_order(spark, raw):
                           r["duplicate_drop_row"])
                for r in flag_episodes(frame, "person", "ts", [F.col("rid")], 24.0).collect()}
         assert got == want
+
+
+def test_reports_on_stays_carry_only_the_columns_they_use(spark, sf001):
+    from custodia.plans import detention
+
+    narrow, whole = detention.stay_times(spark, sf001), detention.stay_rollup(spark, sf001)
+    assert "religion" in whole.columns and "religion" not in narrow.columns
+    assert narrow.exceptAll(whole.select(narrow.columns)).count() == 0 and narrow.count() == whole.count()
