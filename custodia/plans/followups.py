@@ -119,8 +119,11 @@ def arrest_outcomes(spark: SparkSession, root: str) -> DataFrame:
     following = F.when(~F.lead("arrested").over(along), F.lead("day").over(along))
     departed = days.withColumn("departure", F.when(~F.col("only_arrest"), F.col("day")).otherwise(following)).where(
         "arrested and departure is not null").select(F.col("person").alias("unique_identifier"), "day", "departure")
-    stays = det.stay_rollup(spark, root).select("stay_ID", F.to_date("book_out_date_time_last").alias("left_day"))
-    matched = linkage.arrest_stay_matches(spark, root).select(*PROVENANCE, "stay_ID").join(stays, "stay_ID")
+    stays = det.stay_times(spark, root)
+    candidates = linkage.candidates_from(arrests.select(person, F.col("apprehension_date").alias("arrest_time"), *PROVENANCE), stays.select(
+        person, "stay_ID", F.col("book_in_date_time_first").alias("stay_time")))
+    matched = linkage.matches_from(candidates).select(*PROVENANCE, "stay_ID").join(
+        stays.select("stay_ID", F.to_date("book_out_date_time_last").alias("left_day")), "stay_ID")
     out = arrests.join(departed, ["unique_identifier", "day"], "left").join(matched, PROVENANCE, "left")
     outcome = (F.when(F.col("day").isNull(), "unknown").when(F.col("departure").isNotNull(), "departed").when(F.col("stay_ID").isNull(), "unknown")
                .when(F.col("left_day").isNull(), "held").otherwise("left detention"))

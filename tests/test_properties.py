@@ -67,3 +67,12 @@ def test_reports_on_stays_carry_only_the_columns_they_use(spark, sf001):
     narrow, whole = detention.stay_times(spark, sf001), detention.stay_rollup(spark, sf001)
     assert "religion" in whole.columns and "religion" not in narrow.columns
     assert narrow.exceptAll(whole.select(narrow.columns)).count() == 0 and narrow.count() == whole.count()
+
+
+def test_outcomes_of_arrests_roll_stays_up_once(spark, sf001, monkeypatch):
+    from custodia.plans import detention, followups
+
+    calls, rollup = [], detention.rollup
+    monkeypatch.setattr(detention, "rollup", lambda *args, **named: calls.append(1) or rollup(*args, **named))
+    assert followups.arrest_outcomes(spark, sf001).where("stay_ID is not null").count() > 0
+    assert len(calls) == 1
