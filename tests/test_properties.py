@@ -76,3 +76,10 @@ def test_outcomes_of_arrests_roll_stays_up_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(detention, "rollup", lambda *args, **named: calls.append(1) or rollup(*args, **named))
     assert followups.arrest_outcomes(spark, sf001).where("stay_ID is not null").count() > 0
     assert len(calls) == 1
+
+
+def test_histories_use_the_narrow_stays(spark, sf001, monkeypatch):
+    from custodia.plans import detention, histories
+
+    monkeypatch.delattr(detention, "stay_rollup")
+    assert histories.known_stays(spark, sf001).columns == ["stay_ID", "unique_identifier", "started", "ended", "stay_release_reason"]
