@@ -73,6 +73,9 @@ def write_arrow_ipc(df: DataFrame, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workbooks
 
+#: Rows put into their sheet form together, which is many times as long as the rows.
+ROWS_AT_ONCE = 2_000
+
 _ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 _CONTENT_TYPES = (
@@ -202,7 +205,8 @@ def write_sheets(df: DataFrame, folder: str, order: list[Column], rows: int = 1_
             name, count = f"chunk-{chunk:05d}-{token}.xlsx", 0
             with open_workbook(_join(target, name), label, cols) as add:
                 for part in same:
-                    add(_rows(part.select(range(2, part.num_columns))))
+                    for start in range(0, part.num_rows, ROWS_AT_ONCE):
+                        add(_rows(part.select(range(2, part.num_columns)).slice(start, ROWS_AT_ONCE)))
                     count += part.num_rows
             yield pa.RecordBatch.from_pydict({"path": [_join(folder, name)], "rows": [count]},
                                              schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]))
