@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from custodia.session import scratch_dir
 
 
-def global_row_id(df: DataFrame, order: list[Column], out: str = "row_id", partitions: int | None = None) -> DataFrame:
-    """Number rows 1..N in ``order`` (which must be total) with no gaps.
+def stage_in_order(df: DataFrame, order: list[Column], columns: list[Column] | None = None, partitions: int | None = None) -> str:
+    """The folder where the rows lie as Parquet, sorted by ``order`` over all files and within each, with ``columns`` (all by default).
 
-    Rows are range-partitioned and sorted inside each partition, and each row's partition and
-    position are written once as Parquet under the checkpoint folder, because range bounds come
-    from sampling and must not change between the job that counts partitions and the job that
-    numbers rows.  Partition sizes (one row per partition, a table bounded by the partition
-    count) give each partition's offset, which is broadcast back.
+    Rows are range-partitioned and sorted inside each partition, and written once under the checkpoint folder, because range
+    bounds come from sampling and must not change between the job that counts rows and the job that uses their places.
+    ``_part`` is the partition of a row and ``_mid`` rises over all rows, by one inside a partition.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_dir(spark, "numbered")
-    (df.repartitionByRange(n, *order)
+    (df.repartitionByRange(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
      .sortWithinPartitions(*order)
-     .withColumn("_mid", F.monotonically_increasing_id())
-     .withColumn("_part", F.spark_partition_id())
+     .select(*(columns or ["*"]), F.monotonically_increasing_id().alias("_mid"), F.spark_partition_id().alias("_part"))
      .write.parquet(path))
-    staged = spark.read.parquet(path)
+    return path
+
+
+def global_row_id(df: DataFrame, order: list[Column], out: str = "row_id", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..N in ``order`` (which must be total) with no gaps.
+
+    Partition sizes of the staged rows (one row per partition, a table bounded by the partition
+    count) give each partition's offset, which is broadcast back.
+    """
+    staged = df.sparkSession.read.parquet(stage_in_order(df, order, partitions=partitions))
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_base", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -34,15 +39,12 @@ def global_row_id(df: DataFrame, order: list[Column], out: str = "row_id", parti
         "_mid", "_part", "_base", "_offset")
 
 
-def assign_chunks(df: DataFrame, order: list[Column], rows: int = 1_000_000, label_prefix: str = "Sheet ",
-                  keep_position: bool = False) -> DataFrame:
-    """Cut ordered rows into numbered chunks of at most ``rows`` rows with a label; with
-    ``keep_position`` the 1-based position is kept as ``_pos``."""
+def assign_chunks(df: DataFrame, order: list[Column], rows: int = 1_000_000, label_prefix: str = "Sheet ") -> DataFrame:
+    """Cut ordered rows into numbered chunks of at most ``rows`` rows with a label."""
     numbered = global_row_id(df, order, "_pos")
     chunk = F.ceil(F.col("_pos") / F.lit(rows)).cast("int")
-    out = numbered.withColumn("chunk", chunk).withColumn(
-        "sheet_label", F.concat(F.lit(label_prefix), F.col("chunk").cast("string")))
-    return out if keep_position else out.drop("_pos")
+    return numbered.withColumn("chunk", chunk).withColumn(
+        "sheet_label", F.concat(F.lit(label_prefix), F.col("chunk").cast("string"))).drop("_pos")
 
 
 def number_source_rows(df: DataFrame, order: list[Column], by=("file_original", "sheet_original"),

@@ -70,6 +70,12 @@ def gather_bookings(stints: DataFrame, person: str = PERSON) -> DataFrame:
     return stints.withColumn(GATHERED, key).repartition(GATHERED)
 
 
+def gathered(stints: DataFrame) -> list[str]:
+    """The key of :func:`gather_bookings`, if there is one: a number that differs between most bookings, so that sorting by
+    it first is quick."""
+    return [c for c in stints.columns if c == GATHERED]
+
+
 def with_minima_and_flags(stints: DataFrame) -> DataFrame:
     """Bond minima and duplicate flags of keyed stints, in one shuffle."""
     return with_duplicate_flags(with_bond_minima(gather_bookings(stints))).drop(GATHERED)
@@ -83,7 +89,7 @@ def with_bond_minima(stints: DataFrame, person: str = PERSON) -> DataFrame:
     present = {c: m for c, m in MINIMA.items() if c in stints.columns}
     known = F.col(person).isNotNull()
     keyed = stints.withColumn(SPREAD, spread_key(known, _identity()))
-    w = Window.partitionBy(person, "stint_ID", SPREAD, *[c for c in stints.columns if c == GATHERED])
+    w = Window.partitionBy(*gathered(stints), person, "stint_ID", SPREAD)
     return keyed.withColumns({m: F.when(known, F.min(c).over(w)) for c, m in present.items()}).drop(SPREAD)
 
 
@@ -105,12 +111,12 @@ def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
     """
     known = F.col(person).isNotNull()
     ignore = set(PROVENANCE) | set(BOND_COLUMNS) | {"stay_ID", "stint_ID", *MINIMA.values()}
-    group1 = [c for c in stints.columns if c not in ignore]
+    group1 = gathered(stints) + [c for c in stints.columns if c not in {*ignore, GATHERED}]
     order = dedupe_order(stints)
     flagged = flag_not_kept(stints, group1, order, "duplicate_likely_bond", _identity(), where=known)
     survivor = known & ~F.col("duplicate_likely_bond")
-    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID"),
-              *[F.col(c) for c in stints.columns if c == GATHERED]]
+    # The last window leaves rows of a person together, which packs them well.
+    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID"), *gathered(stints)]
     flagged = flag_not_kept(flagged, group2, order, "duplicate_likely_sameday", _identity(), last=True,
                             where=survivor)
     drop = F.col("duplicate_likely_bond") | F.col("duplicate_likely_sameday")

@@ -1,8 +1,8 @@
 """Writers of published tables: Zstandard Parquet, Arrow IPC files and numbered workbooks.
 
 All encoding runs on executors.  Arrow IPC is written one file per partition by
-``mapInArrow``; workbooks are written one per chunk of at most ``rows`` rows, which arrive in order and
-are streamed into the file.  Both return a manifest of the files written, so the only
+``mapInArrow``; workbooks are written one per chunk of at most ``rows`` rows, which are read in order from
+sorted files and streamed into the workbook.  Both return a manifest of the files written, so the only
 thing the driver receives is one small row per file.  File names depend only on the partition
 or chunk number and a token of the run, so a retried task rewrites its own file.
 """
@@ -14,19 +14,18 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby, pairwise
 from xml.sax.saxutils import escape
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custodia.operators.numbering import assign_chunks
-from custodia.sources.paths import file_system, qualified
+from custodia.operators.numbering import stage_in_order
+from custodia.sources.paths import file_system, open_seekable, qualified
 
 MANIFEST = T.StructType([T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())])
 
@@ -180,38 +179,65 @@ def write_workbook(frame: pd.DataFrame, path: str, sheet: str) -> None:
             add(_row(row))
 
 
+def _stored_rows(path: str, skip: int, take: int) -> Iterator[pa.RecordBatch]:
+    """``take`` rows of a Parquet file from row ``skip`` on, a few at a time."""
+    with open_seekable(path) as source:
+        file = pq.ParquetFile(source)
+        for group in range(file.num_row_groups):
+            size = file.metadata.row_group(group).num_rows
+            if skip >= size:
+                skip -= size
+                continue
+            for batch in file.iter_batches(ROWS_AT_ONCE, row_groups=[group]):
+                part = batch.slice(min(skip, batch.num_rows), take)
+                skip, take = max(0, skip - batch.num_rows), take - part.num_rows
+                if part.num_rows:
+                    yield part
+                if not take:
+                    return
+
+
+def cut_files(files: Sequence[tuple[str, int]], rows: int) -> dict[int, list[tuple[str, int, int]]]:
+    """For each chunk of ``rows`` rows, counted from 1 over ``files`` (name and rows), its parts: file, first row and number of rows."""
+    parts: dict[int, list[tuple[str, int, int]]] = {}
+    position = 0
+    for name, count in files:
+        first = 0
+        while first < count:
+            chunk, used = divmod(position, rows)
+            size = min(rows - used, count - first)
+            parts.setdefault(chunk + 1, []).append((name, first, size))
+            first, position = first + size, position + size
+    return parts
+
+
 def write_sheets(df: DataFrame, folder: str, order: list[Column], rows: int = 1_000_000,
                  label_prefix: str = "Sheet ") -> DataFrame:
     """Numbered workbooks of at most ``rows`` rows each, in ``order``; lazily returns the
     manifest ``(path, rows)``.
 
-    Spark brings a chunk's rows to one task in order, and the task streams them into the workbook, so its memory
-    doesn't depend on ``rows``."""
-    chunked = assign_chunks(df, order, rows, label_prefix, keep_position=True)
-    cols = df.columns
+    The rows are sorted once into files.  One task for each chunk then streams its parts of these files into the workbook, so
+    rows are shuffled once and a task's memory doesn't depend on ``rows``."""
+    cols, spark = df.columns, df.sparkSession
+    texts = [F.col(c).cast("string").alias(c) if isinstance(df.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
+             else F.col(c) for c in cols]
+    staged = stage_in_order(df, order, texts)
+    # One row for each file, of which there are as many as partitions.
+    files = spark.read.parquet(staged).groupBy(F.col("_metadata.file_name").alias("name")).agg(
+        F.count("*").alias("rows"), F.min("_mid").alias("first")).orderBy("first").collect()
+    chunks = cut_files([(r["name"], r["rows"]) for r in files], rows)
     token = uuid.uuid4().hex[:12]
-    target = qualified(df.sparkSession, folder)
+    source, target = qualified(spark, staged), qualified(spark, folder)
 
     def write(batches):
-        def parts():
-            """The batches, cut where a chunk ends."""
-            for batch in batches:
-                ends = np.flatnonzero(np.diff(batch.column(0).to_numpy())) + 1
-                for start, end in pairwise([0, *ends.tolist(), batch.num_rows]):
-                    if end > start:
-                        yield batch.slice(start, end - start)
-
-        for (chunk, label), same in groupby(parts(), key=lambda part: (part.column(0)[0].as_py(), part.column(1)[0].as_py())):
-            name, count = f"chunk-{chunk:05d}-{token}.xlsx", 0
-            with open_workbook(_join(target, name), label, cols) as add:
-                for part in same:
-                    for start in range(0, part.num_rows, ROWS_AT_ONCE):
-                        add(_rows(part.select(range(2, part.num_columns)).slice(start, ROWS_AT_ONCE)))
-                    count += part.num_rows
-            yield pa.RecordBatch.from_pydict({"path": [_join(folder, name)], "rows": [count]},
-                                             schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]))
-
-    texts = [F.col(c).cast("string").alias(c) if isinstance(df.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
-             else F.col(c) for c in cols]
-    in_order = chunked.repartition("chunk").sortWithinPartitions("chunk", "_pos")
-    return in_order.select("chunk", "sheet_label", *texts).mapInArrow(write, MANIFEST)
+        for batch in batches:
+            for chunk in batch.column(0).to_pylist():
+                name = f"chunk-{chunk:05d}-{token}.xlsx"
+                with open_workbook(_join(target, name), f"{label_prefix}{chunk}", cols) as add:
+                    for file, first, size in chunks[chunk]:
+                        for part in _stored_rows(_join(source, file), first, size):
+                            add(_rows(part.select(range(len(cols)))))
+                yield pa.RecordBatch.from_pydict({"path": [_join(folder, name)], "rows": [sum(size for _, _, size in chunks[chunk])]},
+                                                 schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]))
+
+    return spark.range(1, len(chunks) + 1, numPartitions=max(1, len(chunks))).mapInArrow(write, MANIFEST)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import random
 import tempfile
 import zipfile
@@ -448,3 +449,21 @@ def test_stints_pass_one_shuffle_for_minima_and_flags(spark, sf001):
     flagged = detention.flagged_stints(spark, sf001)
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_sheets_are_cut_from_sorted_files(spark):
+    from custodia.sources.writers import cut_files, write_sheets
+
+    assert cut_files([("a", 5), ("b", 1), ("c", 4)], 4) == {
+        1: [("a", 0, 4)], 2: [("a", 4, 1), ("b", 0, 1), ("c", 0, 2)], 3: [("c", 2, 2)]}
+    rows = spark.range(9_000).select((F.col("id") * 7 % 9_000).alias("n"), F.timestamp_seconds("id").alias("at"))
+    written = write_sheets(rows, tempfile.mkdtemp(prefix="custodia-sheets-"), [F.col("n").desc()], rows=4_000)
+    assert "Exchange" not in written._jdf.queryExecution().executedPlan().toString()
+    found, sizes = [], []
+    for r in sorted(written.collect()):
+        with zipfile.ZipFile(r["path"]) as z:
+            numbers = re.findall(rb"<row><c><v>(\d+)</v>", z.read("xl/worksheets/sheet1.xml"))
+        found += map(int, numbers)
+        sizes.append((len(numbers), r["rows"]))
+    assert sizes == [(4_000, 4_000), (4_000, 4_000), (1_000, 1_000)] and found == list(range(8_999, -1, -1))
+    assert write_sheets(rows.limit(0), tempfile.mkdtemp(prefix="custodia-sheets-"), [F.col("n")]).collect() == []
