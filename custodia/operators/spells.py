@@ -1,9 +1,9 @@
 """Rolling intervals (stints) up into spells (stays).
 
 Everything a stay needs - counts, the ordered code list, minima, the last row's values and
-the first, longest and last stint - comes out of one ``groupBy(spell).agg`` built from
-``min_by`` / ``max_by`` over a struct that encodes the stint order, so partial aggregation
-runs before the shuffle.  Stint-level flags are ``row_number`` windows over the spell.
+the first, longest and last stint - comes out of one ``groupBy(spell).agg``, which lists each
+stint's order and facts once and takes the last row's values by ``max_by``.  Stint-level flags
+are ``row_number`` windows over the spell.
 """
 
 from __future__ import annotations
@@ -29,13 +29,6 @@ def stint_length(start: str, end: str, censor_at: str = CENSOR_AT) -> Column:
     return micros_between(F.col(start), F.coalesce(F.col(end), ts_literal(censor_at)))
 
 
-def ordered_concat(value: Column, order: Column, sep: str = "; ") -> Column:
-    """Aggregate: values joined in ``order`` with repeats kept; null if any value is null."""
-    items = F.array_sort(F.collect_list(F.struct(order.alias("o"), value.alias("v"))))
-    joined = F.array_join(F.transform(items, lambda x: x["v"]), sep)
-    return F.when(F.count(value) == F.count(F.lit(1)), joined)
-
-
 def flag_first_last_longest(stints: DataFrame, spell: str, start: str, end: str, provenance,
                             censor_at: str = CENSOR_AT) -> DataFrame:
     """Add ``first_stint``, ``last_stint`` and ``longest_stint`` to every stint.
@@ -68,24 +61,26 @@ def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: s
     ``n_stays`` counts the entity's distinct spells.
     """
     order = order_struct(*stint_order(start, end, provenance))
-    length = stint_length(start, end, censor_at)
-    facts = F.struct(*[F.col(c) for c in stint_cols])
+    facts = F.struct(*[F.col(c) for c in dict.fromkeys([*stint_cols, code])])
     skip = {spell, *provenance, *stint_cols, *carry_exclude, *min_cols}
     carried = [c for c in stints.columns if c not in skip]
-    aggs = [
-        F.count(F.lit(1)).alias("n_stints"),
-        ordered_concat(F.col(code), order).alias("detention_facility_codes_all"),
-        *[F.min(c).alias(c) for c in min_cols],
-        F.min_by(facts, order).alias("_first"),
-        F.max_by(facts, F.when(length.isNotNull(), F.struct(length.alias("l"), order.alias("o")))).alias("_longest"),
-        F.max_by(facts, order).alias("_last"),
-    ]
+    # Each stint's order and facts are shuffled once; the sequence and the first, longest and last stint are read off the list.
+    aggs = [F.collect_list(F.struct(order.alias("o"), stint_length(start, end, censor_at).alias("l"), facts.alias("f"))).alias("_stints"),
+            *[F.min(c).alias(c) for c in min_cols]]
     if carried:
         aggs.append(F.max_by(F.struct(*[F.col(c) for c in carried]), order).alias("_carry"))
-    spells = stints.groupBy(spell).agg(*aggs)
+    spells = stints.groupBy(spell).agg(*aggs).withColumn("_stints", F.array_sort("_stints"))
+    timed = F.filter("_stints", lambda x: x["l"].isNotNull())
+    spells = spells.withColumns({
+        "_first": F.get("_stints", F.lit(0))["f"],
+        "_longest": F.array_max(F.transform(timed, lambda x: F.struct(x["l"].alias("l"), x["o"].alias("o"), x["f"].alias("f"))))["f"],
+        "_last": F.element_at("_stints", -1)["f"],
+    })
+    codes = F.transform("_stints", lambda x: x["f"][code])
     cols = [F.col(spell)]
     cols += [F.col(f"_carry.{c}").alias(c) for c in carried]
-    cols += [F.col("n_stints"), F.col("detention_facility_codes_all")]
+    cols += [F.size("_stints").cast("long").alias("n_stints"),
+             F.when(~F.exists(codes, lambda x: x.isNull()), F.array_join(codes, "; ")).alias("detention_facility_codes_all")]
     cols += [F.col(c) for c in min_cols]
     for tag in ("first", "longest", "last"):
         cols += [F.col(f"_{tag}.{c}").alias(f"{c}_{tag}") for c in stint_cols]

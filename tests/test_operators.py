@@ -187,3 +187,20 @@ def test_serial_dates_follow_the_workbook_epoch(spark):
                                 spreadsheet_time(F.lit("1.5"), F.lit(True)).alias("b")).first()
     assert got["a"] == dt.datetime(1899, 12, 31, 12, 0, 0)
     assert got["b"] == dt.datetime(1904, 1, 2, 12, 0, 0)
+
+
+def test_stays_shuffle_the_order_of_a_stint_twice_at_most(spark):
+    from custodia.operators.spells import rollup_spells
+
+    stints = spark.createDataFrame(
+        [("s", "p", 1, "2024-01-01 00:00:00", "2024-01-03 00:00:00", "A", "x"), ("s", "p", 2, "2024-01-03 00:00:00", "2024-01-09 00:00:00", "B", None),
+         ("s", "p", 3, "2024-01-09 00:00:00", "2024-01-10 00:00:00", "A", None), ("t", "p", 4, None, None, None, "y")],
+        "stay string, person string, row int, start string, end string, code string, note string")
+    stints = stints.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("start", "end")})
+    out = rollup_spells(stints, "stay", "person", "start", "end", ["row"], ["code"], carry_exclude=["start", "end"], code="code", min_cols=[])
+    found = {r["stay"]: (r["note"], r["n_stints"], r["n_stays"], r["detention_facility_codes_all"], r["code_first"], r["code_longest"], r["code_last"])
+             for r in out.collect()}
+    assert found == {"s": (None, 3, 2, "A; B; A", "A", "B", "A"), "t": ("y", 1, 2, None, None, None, None)}
+    narrow = rollup_spells(stints.drop("person", "note"), "stay", "person", "start", "end", ["row"], ["code"], carry_exclude=["start", "end"], code="code")
+    plan = narrow._jdf.queryExecution().executedPlan().toString()
+    assert "partial_collect_list" in plan and "partial_m" not in plan
