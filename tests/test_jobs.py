@@ -467,3 +467,14 @@ def test_sheets_are_cut_from_sorted_files(spark):
         sizes.append((len(numbers), r["rows"]))
     assert sizes == [(4_000, 4_000), (4_000, 4_000), (1_000, 1_000)] and found == list(range(8_999, -1, -1))
     assert write_sheets(rows.limit(0), tempfile.mkdtemp(prefix="custodia-sheets-"), [F.col("n")]).collect() == []
+
+
+def test_linking_carries_only_the_columns_asked_for(spark, sf001):
+    from custodia.plans import linkage
+
+    narrow, whole = linkage.published_inputs(spark, sf001, ["gender"]), linkage.published_inputs(spark, sf001)
+    assert "case_status" in whole[0].columns and "case_status" in whole[1].columns
+    assert "case_status" not in narrow[0].columns and "case_status" not in narrow[1].columns
+    keys = ["file_original_arrest", "sheet_original_arrest", "row_original_arrest", "stay_ID", "gender"]
+    a, b = (linkage.link_frame(*tables).select(keys) for tables in (narrow, whole))
+    assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
