@@ -7,6 +7,7 @@ import os
 import re
 import random
 import tempfile
+import threading
 import zipfile
 
 import pyarrow.ipc as ipc
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custodia.operators import quality as q
-from custodia.plans import arrests, detention, publish, rules, sheets
+from custodia.plans import arrests, detention, publish, releases, rules, sheets
 from custodia.sources.tables import read_table
 from custodia.streaming.jobs import arrest_episode_stream, same_day_encounter_stream
 
@@ -407,6 +408,21 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert "IsNotNull(anonymized_identifier)" in candidates
 
 
+def test_independent_tables_are_made_at_the_same_time(spark, data_dir, monkeypatch):
+    together = threading.Barrier(2, timeout=60)
+
+    def meeting(build):
+        def met(raw):
+            together.wait()  # fails if the other table is made before or after
+            return build(raw)
+        return met
+
+    for name in ("build_arrests_frame", "build_encounters_frame"):
+        monkeypatch.setattr(releases, name, meeting(getattr(releases, name)))
+    manifest = publish.refresh_release_outputs(spark, os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="custodia-together-"))
+    assert {r["table_name"] for r in manifest.collect()} == set(publish.TABLE_FORMATS)
+
+
 def test_a_table_that_breaks_a_rule_is_not_published(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="custodia-gate-")
