@@ -48,7 +48,7 @@ def flag_first_last_longest(stints: DataFrame, spell: str, start: str, end: str,
     })
 
 
-def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: str, provenance,
+def rollup_spells(stints: DataFrame, spell: str, entity: str | None, start: str, end: str, provenance,
                   stint_cols, carry_exclude=(), min_cols=(), code: str = "detention_facility_code",
                   censor_at: str = CENSOR_AT, carry_last: bool = True) -> DataFrame:
     """One row per spell.
@@ -58,7 +58,7 @@ def rollup_spells(stints: DataFrame, spell: str, entity: str, start: str, end: s
     ``stint_cols``/``carry_exclude`` takes the last stint's value, nulls included (or the
     lowest-bond survivor's values when the caller has already filtered); and ``stint_cols``
     of the first, longest and last stint with suffixes ``_first``, ``_longest``, ``_last``.
-    ``n_stays`` counts the entity's distinct spells.
+    ``n_stays`` counts the entity's distinct spells; it is left out without an ``entity``.
     """
     order = order_struct(*stint_order(start, end, provenance))
     facts = F.struct(*[F.col(c) for c in dict.fromkeys([*stint_cols, code])])

@@ -70,9 +70,17 @@ def gather_bookings(stints: DataFrame, person: str = PERSON) -> DataFrame:
     return stints.withColumn(GATHERED, key).repartition(GATHERED)
 
 
+def gather_stays(stints: DataFrame, person: str = PERSON) -> DataFrame:
+    """Bring together the stints of each stay, with the key ``GATHERED`` of their bookings.
+
+    Exact copies and same-day rebookings are of one stay, so neither the windows that look for them nor the roll-up needs a
+    shuffle of its own.  Stints without a stay_ID would all meet in one task, so leave them out first."""
+    return stints.repartition("stay_ID").withColumn(GATHERED, F.xxhash64(person, "detention_facility_code", F.to_date("book_in_date_time")))
+
+
 def gathered(stints: DataFrame) -> list[str]:
-    """The key of :func:`gather_bookings`, if there is one: a number that differs between most bookings, so that sorting by
-    it first is quick."""
+    """The key of :func:`gather_bookings` or :func:`gather_stays`, if there is one: a number that differs between most bookings,
+    so that sorting by it first is quick."""
     return [c for c in stints.columns if c == GATHERED]
 
 
@@ -97,7 +105,7 @@ def dedupe_order(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in DEDUPE_ORDER if c in df.columns] + [F.col(p) for p in PROVENANCE]
 
 
-def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
+def with_duplicate_flags(stints: DataFrame, person: str = PERSON, packed: bool = True) -> DataFrame:
     """Two-stage flags for known persons (rows are kept):
 
     1. among rows equal on everything but provenance and the raw bond columns, all but the
@@ -107,16 +115,18 @@ def with_duplicate_flags(stints: DataFrame, person: str = PERSON) -> DataFrame:
 
     ``duplicate_drop_row`` is either flag and ``duplicate_likely`` equals it; for unknown
     persons the three flags are false and ``duplicate_likely`` is null.  Each stage is one window on
-    fine-grained keys.
+    fine-grained keys.  With ``packed`` the last one leaves rows of a person together, which packs them well where they are
+    written; without it gathered rows are hardly sorted again.
     """
     known = F.col(person).isNotNull()
     ignore = set(PROVENANCE) | set(BOND_COLUMNS) | {"stay_ID", "stint_ID", *MINIMA.values()}
-    group1 = gathered(stints) + [c for c in stints.columns if c not in {*ignore, GATHERED}]
+    # Person and book-in of the stay make its key, which tells nothing apart here, but names what :func:`gather_stays` deals by.
+    group1 = [*gathered(stints), *(["stay_ID"] if gathered(stints) else []), *[c for c in stints.columns if c not in {*ignore, GATHERED}]]
     order = dedupe_order(stints)
     flagged = flag_not_kept(stints, group1, order, "duplicate_likely_bond", _identity(), where=known)
     survivor = known & ~F.col("duplicate_likely_bond")
-    # The last window leaves rows of a person together, which packs them well.
-    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID"), *gathered(stints)]
+    group2 = [F.col(person), F.col("detention_facility_code"), F.to_date("book_in_date_time"), F.col("stay_ID")]
+    group2 = [*group2, *gathered(stints)] if packed else [*gathered(stints), *group2]
     flagged = flag_not_kept(flagged, group2, order, "duplicate_likely_sameday", _identity(), last=True,
                             where=survivor)
     drop = F.col("duplicate_likely_bond") | F.col("duplicate_likely_sameday")
@@ -245,15 +255,17 @@ def longest_stint_per_stay(spark: SparkSession, root: str) -> DataFrame:
     return s.select("stay_ID", "longest_stint", *PROVENANCE)
 
 
-def rollup(stints: DataFrame, censor_at: str = CENSOR_AT, person: str = PERSON, with_minima: bool = True) -> DataFrame:
+def rollup(stints: DataFrame, censor_at: str = CENSOR_AT, person: str = PERSON, with_minima: bool = True,
+           count_stays: bool = True) -> DataFrame:
     """Stay rows from surviving stints: counts, code sequence, bond minima over the stay,
-    the last stint's person-level values and the first, longest and last stint facts."""
+    the last stint's person-level values and the first, longest and last stint facts.
+    Without ``count_stays`` there is no ``n_stays``, for which stays are written and read again."""
     present_bonds = [c for c in BOND_COLUMNS if c in stints.columns]
     present_lowest = [m for m in MINIMA.values() if m in stints.columns]
     drop = [c for c in stints.columns if c.startswith("duplicate_") or c in LOCATION]
     s = stints.drop(*drop).withColumnRenamed(person, "unique_identifier")
     return rollup_spells(
-        s, "stay_ID", "unique_identifier", "book_in_date_time", "book_out_date_time", PROVENANCE,
+        s, "stay_ID", "unique_identifier" if count_stays else None, "book_in_date_time", "book_out_date_time", PROVENANCE,
         stint_cols=[c for c in STINT_FACTS if c in s.columns], carry_exclude=STINT_ONLY,
         min_cols=(present_bonds + present_lowest) if with_minima else (), censor_at=censor_at,
     )
@@ -264,10 +276,18 @@ def stay_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rollup(_stay_rows(spark, root))
 
 
+STAY_TIMES = [PERSON, "stay_ID", "detention_facility_code", "book_in_date_time", "book_out_date_time", "stay_release_reason", *PROVENANCE]
+
+
 def stay_times(spark: SparkSession, root: str) -> DataFrame:
     """The stays of :func:`stay_rollup` with only their times, facilities and release reason, so that reports on these carry nothing else."""
-    return rollup(_stay_rows(spark, root).select(
-        PERSON, "stay_ID", "detention_facility_code", "book_in_date_time", "book_out_date_time", "stay_release_reason", *PROVENANCE))
+    return rollup(_stay_rows(spark, root).select(*STAY_TIMES))
+
+
+def keyed_stay_times(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of :func:`stay_times` that have a ``stay_ID``, without ``n_stays``, from one shuffle of the stints."""
+    stints = _raw_stints(spark, root).where(F.col(PERSON).isNotNull() & F.col("stay_ID").isNotNull())
+    return rollup(with_duplicate_flags(gather_stays(stints), packed=False).where(~F.col("duplicate_drop_row")).select(*STAY_TIMES), count_stays=False)
 
 
 def stay_facility_sequence(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ POPULATION_FROM = "2023-10-01"
 
 def known_stays(spark: SparkSession, root: str) -> DataFrame:
     """Stays with a key: person, first book-in, last book-out and the last stint's release reason."""
-    return det.stay_times(spark, root).where(F.col("stay_ID").isNotNull()).select(
+    return det.keyed_stay_times(spark, root).select(
         "stay_ID", "unique_identifier", F.col("book_in_date_time_first").alias("started"),
         F.col("book_out_date_time_last").alias("ended"), "stay_release_reason")
 

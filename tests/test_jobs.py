@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from custodia.operators import quality as q
-from custodia.plans import arrests, detention, publish, releases, rules, sheets
+from custodia.plans import arrests, detention, histories, publish, releases, rules, sheets
 from custodia.sources.tables import read_table
 from custodia.streaming.jobs import arrest_episode_stream, same_day_encounter_stream
 
@@ -494,3 +494,17 @@ def test_linking_carries_only_the_columns_asked_for(spark, sf001):
     keys = ["file_original_arrest", "sheet_original_arrest", "row_original_arrest", "stay_ID", "gender"]
     a, b = (linkage.link_frame(*tables).select(keys) for tables in (narrow, whole))
     assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
+
+
+def test_stays_with_a_key_come_from_one_shuffle(spark, data_dir):
+    stays = histories.known_stays(spark, os.path.join(data_dir, "sf0.001"))
+    plan = stays._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(stay_ID"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stays_with_a_key_are_those_of_the_rollup(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    stays = detention.keyed_stay_times(spark, root)
+    rolled_up = detention.stay_rollup(spark, root).where("stay_ID is not null").select(*stays.columns)
+    assert stays.count() == rolled_up.count() and stays.exceptAll(rolled_up).count() == 0
