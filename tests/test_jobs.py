@@ -508,3 +508,15 @@ def test_stays_with_a_key_are_those_of_the_rollup(spark, data_dir, folder):
     stays = detention.keyed_stay_times(spark, root)
     rolled_up = detention.stay_rollup(spark, root).where("stay_ID is not null").select(*stays.columns)
     assert stays.count() == rolled_up.count() and stays.exceptAll(rolled_up).count() == 0
+
+
+def test_stints_of_a_person_and_month_are_dealt_to_one_task(spark):
+    times = [dt.datetime(2024, 3, day, 8) for day in range(1, 21)]
+    rows = [("p1", t, f"F{t.day}", f"p1_{t}_F{t.day}", "f", "s", t.day) for t in times]
+    stints = spark.createDataFrame(rows, "anonymized_identifier string, book_in_date_time timestamp_ntz, detention_facility_code string, "
+                                         "stint_ID string, file_original string, sheet_original string, row_original int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which would join such small partitions
+    try:
+        assert detention.gather_bookings(stints).select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
