@@ -496,6 +496,18 @@ def test_linking_carries_only_the_columns_asked_for(spark, sf001):
     assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
 
 
+def test_stays_are_counted_where_they_are_linked(spark, odd):
+    from custodia.plans import linkage
+
+    arrests, stays = linkage.published_inputs(spark, odd)
+    counts = stays.groupBy("unique_identifier").agg(F.count("stay_ID").alias("n_stays"))
+    assert "n_stays" not in stays.columns
+    a, b = linkage.link_frame(arrests, stays), linkage.link_frame(arrests, stays.join(counts, "unique_identifier"))
+    assert a.columns == b.columns and a.where("n_stays > 1").count() > 0
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
+    assert a.where("has_detention_stay <> (n_stays is not null)").count() == 0
+
+
 def test_stays_with_a_key_come_from_one_shuffle(spark, data_dir):
     stays = histories.known_stays(spark, os.path.join(data_dir, "sf0.001"))
     plan = stays._jdf.queryExecution().executedPlan().toString()
