build_stints: profile only the columns that the first rows leave open

Symptom: before build_stints cleans the release, it reads every column of every stint to find blank columns and dates without a time, and tests each text cell with two patterns.
Evidence: with sf0.1's stints, tasks took 3,011 seconds for each GB of input, 2,167 of them JVM CPU. With ten times as many stints, profiling them was a full scan of 42 of the 583 CPU seconds of build_arrest_stays (event log).
Fix: one informative cell, or one time of day, settles a column. The first 1,000 rows are looked at first, and only the columns that they leave open are read in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2587 -> 2863 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.81 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 562 -> 562 MB; at 6 GB of input CPU 11806 -> 8412 s, shuffle 41.44 -> 41.44 GB, spill 0.00 -> 0.00 GB, read 18.76 -> 16.20 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 830 -> 830 MB; with hot keys, at 1 GB of input CPU 3068 -> 2382 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.80 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 562 -> 562 MB.

@@ -62,6 +62,15 @@ def profile(df: DataFrame) -> Profile:
     return Profile(informative, non_midnight)
 
 
+def open_columns(df: DataFrame, first_rows: int) -> list[str]:
+    """The columns of which the first rows don't tell how they are cleaned.
+
+    One informative cell keeps a column, and one time of day keeps its timestamps, so columns that have them need no look at the other rows."""
+    tells = [~is_midnight(F.col(f.name)) if _is_timestamp(f) else ~is_uninformative(F.col(f.name), _is_string(f)) for f in df.schema.fields]
+    rows = df.select(F.array(*tells)).take(first_rows)
+    return [c for i, c in enumerate(df.columns) if not any(row[0][i] for row in rows)]
+
+
 def drop_blank_columns(df: DataFrame, protect=(), prof: Profile | None = None) -> DataFrame:
     """Drop every column whose cells are all null, blank, ``NA`` or redacted."""
     prof = prof or profile(df)
@@ -91,11 +100,13 @@ def null_sentinels(df: DataFrame, markers=EXACT_MARKERS) -> DataFrame:
 
 
 def clean_release(df: DataFrame, protect=(), null_exact_markers: bool = True,
-                  never_narrow=()) -> DataFrame:
+                  never_narrow=(), first_rows: int = 0) -> DataFrame:
     """Drop uninformative columns and narrow all-midnight timestamps with one profiling job,
     then (optionally) null the exact markers.  ``protect`` columns are never dropped and
-    ``never_narrow`` columns stay timestamps."""
-    prof = profile(df)
+    ``never_narrow`` columns stay timestamps.  With ``first_rows``, for a table whose first rows are quickly read, that job
+    reads only the columns that these rows leave open."""
+    unsettled = open_columns(df, first_rows) if first_rows else df.columns
+    prof = profile(df.select(*unsettled)) if unsettled else Profile({}, {})
     out = drop_blank_columns(df, protect, prof)
     out = narrow_timestamps(out, prof, never_narrow)
     if null_exact_markers:

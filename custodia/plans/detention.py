@@ -40,6 +40,8 @@ STINT_FACTS = ["detention_facility", "detention_facility_code", "book_in_date_ti
 STINT_ONLY = ["detention_release_reason", "book_in_site", "book_in_aor", "stint_ID"]
 LOCATION = ["city", "state", "county"]
 GATHERED, DEALT = "_gathered", "_dealt"
+# So many stints show of most columns that they are informative.
+FIRST_ROWS = 1_000
 
 
 # ---------------------------------------------------------------- keys, minima, flags
@@ -308,7 +310,7 @@ def stints_per_stay_counts(spark: SparkSession, root: str) -> DataFrame:
 def build_stints_frame(stints: DataFrame, facilities: DataFrame) -> DataFrame:
     """The published stint table from raw stints and the facility dimension (stored order)."""
     cleaned = clean_release(stints, protect=PROVENANCE + [PERSON, "book_in_date_time", "stay_book_in_date_time",
-                                                          "detention_facility_code"])
+                                                          "detention_facility_code"], first_rows=FIRST_ROWS)
     cleaned = truncate_to_int(cleaned, ["birth_year"])
     keyed = with_keys(cleaned)
     flagged = with_minima_and_flags(keyed)

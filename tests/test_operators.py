@@ -204,3 +204,20 @@ def test_stays_shuffle_the_order_of_a_stint_twice_at_most(spark):
     narrow = rollup_spells(stints.drop("person", "note"), "stay", "person", "start", "end", ["row"], ["code"], carry_exclude=["start", "end"], code="code")
     plan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "partial_collect_list" in plan and "partial_m" not in plan
+
+
+def test_first_rows_settle_only_what_one_cell_can(spark):
+    from custodia.operators.clean import clean_release, open_columns
+
+    # Rows made up for the test: blank, redacted, null and midnight cells at first, and others that only the last row has.
+    late = "if(id = 99, {}, {})"
+    rows = spark.range(0, 100, 1, 4).selectExpr(
+        "id", "'x' as told", "'b(6), b(7)c' as redacted", "cast(null as double) as missing", late.format("'x'", "' NA '") + " as late_text",
+        "timestamp_ntz'2024-01-01 08:00:00' as timed", "if(id = 0, null, timestamp_ntz'2024-01-01 00:00:00') as day",
+        late.format("timestamp_ntz'2024-01-01 08:00:00'", "timestamp_ntz'2024-01-01 00:00:00'") + " as late_time",
+        "cast(null as timestamp_ntz) as no_time", late.format("1", "null") + " as late_number")
+    assert open_columns(rows, 10) == ["redacted", "missing", "late_text", "day", "late_time", "no_time", "late_number"]
+    assert open_columns(rows.limit(0), 10) == rows.columns
+    for df in (rows, rows.limit(0), rows.select("id", "told")):
+        whole, quick = clean_release(df, protect=["no_time"]), clean_release(df, protect=["no_time"], first_rows=10)
+        assert quick.schema == whole.schema and quick.collect() == whole.collect()
