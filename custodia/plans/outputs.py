@@ -45,7 +45,11 @@ def publish(df: DataFrame, base: str, name: str, formats=FORMATS, order: list[Co
 def write_copies(table: DataFrame, base: str, name: str, formats=FORMATS, order: list[Column] | None = None,
                  sheet_rows: int = 1_000_000) -> list[tuple]:
     """Make the other formats of ``table``, the written ``base/<name>.parquet``; gives the rows of the manifest of :func:`publish`."""
-    entries = [(name, "parquet", os.path.join(base, f"{name}.parquet"), table.count())]
+    return [(name, "parquet", os.path.join(base, f"{name}.parquet"), table.count()), *_write_others(table, base, name, formats, order, sheet_rows)]
+
+
+def _write_others(table: DataFrame, base: str, name: str, formats: Sequence[str], order: list[Column] | None, sheet_rows: int = 1_000_000) -> list[tuple]:
+    entries = []
     if "arrow" in formats:
         for r in write_arrow_ipc(table, os.path.join(base, f"{name}.arrow")).collect():
             entries.append((name, "arrow", r["path"], r["rows"]))
@@ -57,8 +61,12 @@ def write_copies(table: DataFrame, base: str, name: str, formats=FORMATS, order:
     return entries
 
 
-def published(df: DataFrame, name: str, formats: Sequence[str] = (), order: Sequence[str] = (), out: str | None = None, **grading) -> DataFrame:
-    """``df`` as written by :func:`publish` into a new run folder under ``out`` (the checkpoint folder by default)."""
+def published(df: DataFrame, name: str, formats: Sequence[str] = (), order: Sequence[str] = (), out: str | None = None,
+              rules: Sequence[q.Rule] = (), **grading) -> DataFrame:
+    """``df`` as :func:`publish` writes it, in a new run folder under ``out`` (the checkpoint folder by default).
+
+    There is no manifest, so the written rows aren't read again to be counted."""
     run = new_run_folder(out or scratch_dir(df.sparkSession, name))
-    publish(df, run, name, formats, [F.col(c).asc_nulls_last() for c in order] or None, **grading)
-    return df.sparkSession.read.parquet(os.path.join(run, f"{name}.parquet"))
+    table = q.write_graded(df, os.path.join(run, f"{name}.parquet"), rules, **grading)
+    _write_others(table, run, name, formats, [F.col(c).asc_nulls_last() for c in order] or None)
+    return table

@@ -63,6 +63,19 @@ def test_row_rules_are_counted_while_writing(spark):
     assert seen.value == 50
 
 
+def test_a_built_table_is_not_read_again_to_be_counted(spark, monkeypatch, tmp_path):
+    rows = spark.range(5)
+
+    def count(_):
+        raise AssertionError("counted")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "count", count)
+        table = published(rows, "plain", ("sheets",), ["id"], str(tmp_path))
+    assert sorted(table.collect()) == sorted(rows.collect())
+    assert len(list(tmp_path.glob("run=*/plain.xlsx/*.xlsx"))) == 1
+
+
 def test_outputs_of_the_jobs_can_be_read_back(spark, sf001, tmp_path):
     from custodia.sources.xlsx import read_workbooks
 
